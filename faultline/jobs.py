@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators.calendar import build_calendar
-from faultline.plans import views
+from faultline.plans import dashboard, findings, views
 from faultline.sources.export import read_table
 
 
@@ -47,3 +47,114 @@ def vw_engineer_visit_performance(spark: SparkSession, export_dir: str) -> DataF
 def vw_repeat_fault_rate(spark: SparkSession, export_dir: str) -> DataFrame:
     """Repeat fault rate and resolution hours by customer region and type."""
     return views.vw_repeat_fault_rate(*_tables(spark, export_dir, "fact_fault_tickets", "dim_customers"))
+
+
+# --- dashboard datasets ----------------------------------------------------------
+
+def sla_kpis(spark: SparkSession, export_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """Headline SLA figures: orders, breaches, mean of group breach rates, pooled rate."""
+    return dashboard.sla_kpis(*_tables(spark, export_dir, "fact_orders", "dim_customers"), regions)
+
+
+def sla_compliance_by_region(spark: SparkSession, export_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """SLA compliance % per customer region."""
+    return dashboard.sla_compliance_by_region(*_tables(spark, export_dir, "fact_orders", "dim_customers"), regions)
+
+
+def orders_vs_breaches_by_type(spark: SparkSession, export_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """Orders and SLA breaches per order type."""
+    return dashboard.orders_vs_breaches_by_type(
+        *_tables(spark, export_dir, "fact_orders", "dim_customers"), regions
+    )
+
+
+def engineer_scorecard(spark: SparkSession, export_dir: str, teams: list[str] | None = None) -> DataFrame:
+    """Engineer scorecard: tickets, mean resolution hours and repeat faults."""
+    return dashboard.engineer_scorecard(*_tables(spark, export_dir, "fact_fault_tickets", "dim_engineers"), teams)
+
+
+def visit_completion_by_engineer(spark: SparkSession, export_dir: str, teams: list[str] | None = None) -> DataFrame:
+    """Visit completion rate per engineer name, region and team."""
+    return dashboard.visit_completion_by_engineer(
+        *_tables(spark, export_dir, "fact_engineer_visits", "dim_engineers"), teams
+    )
+
+
+def order_trend_by_type(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Monthly order trend per order type with a year-month label."""
+    return dashboard.order_trend_by_type(*_tables(spark, export_dir, "fact_orders", "dim_date"))
+
+
+def repeat_rate_by_region(spark: SparkSession, export_dir: str, customer_types: list[str] | None = None) -> DataFrame:
+    """Pooled repeat fault rate per customer region."""
+    return dashboard.repeat_rate_by_region(
+        *_tables(spark, export_dir, "fact_fault_tickets", "dim_customers"), customer_types
+    )
+
+
+def faults_by_customer_type(spark: SparkSession, export_dir: str, customer_types: list[str] | None = None) -> DataFrame:
+    """Fault tickets per customer type."""
+    return dashboard.faults_by_customer_type(
+        *_tables(spark, export_dir, "fact_fault_tickets", "dim_customers"), customer_types
+    )
+
+
+PAGE_INPUTS = {
+    1: ("fact_orders", "dim_customers"),
+    2: ("fact_fault_tickets", "fact_engineer_visits", "dim_engineers"),
+    3: ("fact_orders", "fact_fault_tickets", "dim_customers", "dim_date"),
+}
+
+
+def dashboard_page(spark: SparkSession, export_dir: str, page: int = 1, selection: list[str] | None = None) -> DataFrame:
+    """All visuals of one dashboard page under one slicer selection, one row per
+    visual row: page, visual name and the row as JSON."""
+    names = PAGE_INPUTS[page]
+    tables = dict(zip(names, _tables(spark, export_dir, *names)))
+    return dashboard.page_rows(page, dashboard.dashboard_page(tables, page, selection))
+
+
+# --- findings ------------------------------------------------------------------------
+
+def worst_sla_region(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The customer region with the highest pooled SLA breach rate."""
+    return findings.worst_sla_region(*_tables(spark, export_dir, "fact_orders", "dim_customers"))
+
+
+def best_sla_order_type(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The order type with the highest SLA compliance among Completed orders."""
+    return findings.best_sla_order_type(*_tables(spark, export_dir, "fact_orders"))
+
+
+def overall_resolution_hours(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Exact mean fault resolution time over all tickets."""
+    return findings.overall_resolution_hours(*_tables(spark, export_dir, "fact_fault_tickets"))
+
+
+def overall_breach_rate(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Share of Completed orders that breached their SLA."""
+    return findings.overall_breach_rate(*_tables(spark, export_dir, "fact_orders", "dim_customers"))
+
+
+def fault_share_by_customer_type(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each customer type's share of all fault tickets."""
+    return findings.fault_share_by_customer_type(*_tables(spark, export_dir, "fact_fault_tickets", "dim_customers"))
+
+
+def approx_faulty_customers_by_region(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Estimated distinct customers reporting faults per customer region."""
+    return findings.approx_faulty_customers_by_region(
+        *_tables(spark, export_dir, "fact_fault_tickets", "dim_customers")
+    )
+
+
+def resolution_hours_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile resolution hours per fault type."""
+    return findings.resolution_hours_quantiles(*_tables(spark, export_dir, "fact_fault_tickets"))
+
+
+def engineer_combined_scorecard(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Fault handling and visit performance per engineer name, region and team."""
+    return findings.engineer_combined_scorecard(
+        *_tables(spark, export_dir, "fact_fault_tickets", "fact_engineer_visits", "dim_engineers")
+    )
