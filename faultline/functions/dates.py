@@ -15,6 +15,6 @@ def date_key(day: Column | str) -> Column:
 def day_of_key(key: Column | str) -> Column:
     """The date named by a yyyymmdd key; NULL when the key names no real day."""
     k = F.col(key) if isinstance(key, str) else key
-    day = F.try_to_date(k.cast("string"), F.lit("yyyyMMdd"))
+    day = F.try_to_date(k.cast("string"), "yyyyMMdd")
     # The round trip rejects texts the parser would accept loosely.
     return F.when(date_key(day) == k, day)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators.calendar import build_calendar
+from faultline.operators import rederive
 from faultline.plans import dashboard, findings, views
 from faultline.sources.export import read_table
 
@@ -158,3 +159,20 @@ def engineer_combined_scorecard(spark: SparkSession, export_dir: str) -> DataFra
     return findings.engineer_combined_scorecard(
         *_tables(spark, export_dir, "fact_fault_tickets", "fact_engineer_visits", "dim_engineers")
     )
+
+
+# --- re-derived columns ----------------------------------------------------------------
+
+def sla_evaluation(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each order's completion days and SLA breach re-derived from status, target and days."""
+    return rederive.rederive_sla(*_tables(spark, export_dir, "fact_orders"))
+
+
+def ticket_resolved_day(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each ticket's resolved day key from its reported day and resolution hours."""
+    return rederive.rederive_resolved_day(*_tables(spark, export_dir, "fact_fault_tickets"))
+
+
+def repeat_fault_flag(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each customer's tickets numbered in ticket order; later ones flagged as repeats."""
+    return rederive.flag_repeat_faults(*_tables(spark, export_dir, "fact_fault_tickets"))
