@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.operators.calendar import build_calendar
 from faultline.operators import rederive
 from faultline.plans import dashboard, findings, views
-from faultline.sources.export import read_table
+from faultline.plans import refresh
+from faultline.sources.export import describe_columns, read_table
+from faultline.sources.warehouse import Warehouse, default_location, stable_name
 
 
 def _tables(spark: SparkSession, export_dir: str, *names: str) -> list[DataFrame]:
@@ -176,3 +178,97 @@ def ticket_resolved_day(spark: SparkSession, export_dir: str) -> DataFrame:
 def repeat_fault_flag(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each customer's tickets numbered in ticket order; later ones flagged as repeats."""
     return rederive.flag_repeat_faults(*_tables(spark, export_dir, "fact_fault_tickets"))
+
+
+# --- loading and publishing -------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, job: str, export_dir: str) -> Warehouse:
+    """The job's own warehouse in the session's shared storage, one per export."""
+    tag = stable_name(export_dir)
+    return Warehouse(spark, default_location(spark, f"{job}/{tag}"), database=f"faultline_{job}_{tag}")
+
+
+def table_scan(spark: SparkSession, export_dir: str, name: str = "fact_orders") -> DataFrame:
+    """Every row of one export table, read with its declared schema."""
+    return read_table(spark, export_dir, name)
+
+
+def schema_columns(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each export table's stored columns and Spark types, to validate a load."""
+    return describe_columns(spark, export_dir)
+
+
+def load_overwrite(spark: SparkSession, export_dir: str, name: str = "fact_orders") -> DataFrame:
+    """Replace one warehouse table with an export table's rows; report rows written."""
+    warehouse = _warehouse(spark, "load", export_dir)
+    return warehouse.load(name, read_table(spark, export_dir, name))
+
+
+def warehouse_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load all seven warehouse tables from the export; report rows per table."""
+    warehouse = _warehouse(spark, "refresh", export_dir)
+    return warehouse.refresh(refresh.source_tables(spark, export_dir))
+
+
+def published_views(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the warehouse from the export and publish the five views; report rows per view."""
+    warehouse = _warehouse(spark, "publish", export_dir)
+    warehouse.refresh(refresh.source_tables(spark, export_dir))
+    return warehouse.publish_views()
+
+
+def reporting_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the warehouse, publish the views and write every dashboard dataset."""
+    warehouse = _warehouse(spark, "reporting", export_dir)
+    return refresh.reporting_refresh(warehouse, refresh.source_tables(spark, export_dir))
+
+
+# DuckDB SQL stating the results of the loading and publishing jobs over the
+# export tables registered under their names; tests compare the jobs with these.
+TABLE_SCAN_DUCKDB = "SELECT * FROM fact_orders"
+
+SCHEMA_COLUMNS_DUCKDB = """
+SELECT table_name, column_name, CAST(ordinal_position AS BIGINT) AS ordinal_position,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END
+         AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('dim_customers', 'dim_engineers', 'dim_exchanges', 'fact_orders',
+                     'fact_fault_tickets', 'fact_engineer_visits')"""
+
+LOAD_OVERWRITE_DUCKDB = "SELECT 'fact_orders' AS table_name, count(*) AS row_count FROM fact_orders"
+
+_TABLE_COUNTS_DUCKDB = """
+SELECT 'dim_date' AS name, CAST(731 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'dim_engineers', count(*) FROM dim_engineers
+UNION ALL SELECT 'dim_exchanges', count(*) FROM dim_exchanges
+UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
+UNION ALL SELECT 'fact_fault_tickets', count(*) FROM fact_fault_tickets
+UNION ALL SELECT 'fact_engineer_visits', count(*) FROM fact_engineer_visits"""
+
+WAREHOUSE_REFRESH_DUCKDB = f"SELECT name AS table_name, row_count FROM ({_TABLE_COUNTS_DUCKDB})"
+
+_VIEW_COUNTS_DUCKDB = f"""
+SELECT 'vw_sla_compliance' AS name, count(*) AS row_count FROM ({views.SLA_COMPLIANCE_DUCKDB})
+UNION ALL SELECT 'vw_engineer_fault_performance', count(*) FROM ({views.ENGINEER_FAULT_PERFORMANCE_DUCKDB})
+UNION ALL SELECT 'vw_monthly_order_trend', count(*) FROM ({views.MONTHLY_ORDER_TREND_DUCKDB})
+UNION ALL SELECT 'vw_engineer_visit_performance', count(*) FROM ({views.ENGINEER_VISIT_PERFORMANCE_DUCKDB})
+UNION ALL SELECT 'vw_repeat_fault_rate', count(*) FROM ({views.REPEAT_FAULT_RATE_DUCKDB})"""
+
+PUBLISHED_VIEWS_DUCKDB = f"SELECT name AS view_name, row_count FROM ({_VIEW_COUNTS_DUCKDB})"
+
+_DATASET_COUNTS_DUCKDB = f"""
+SELECT 'sla_kpis' AS name, count(*) AS row_count FROM ({dashboard.SLA_KPIS_DUCKDB})
+UNION ALL SELECT 'sla_compliance_by_region', count(*) FROM ({dashboard.SLA_COMPLIANCE_BY_REGION_DUCKDB})
+UNION ALL SELECT 'orders_vs_breaches_by_type', count(*) FROM ({dashboard.ORDERS_VS_BREACHES_BY_TYPE_DUCKDB})
+UNION ALL SELECT 'engineer_scorecard', count(*) FROM ({dashboard.ENGINEER_SCORECARD_DUCKDB})
+UNION ALL SELECT 'visit_completion_by_engineer', count(*) FROM ({dashboard.VISIT_COMPLETION_BY_ENGINEER_DUCKDB})
+UNION ALL SELECT 'order_trend_by_type', count(*) FROM ({dashboard.ORDER_TREND_BY_TYPE_DUCKDB})
+UNION ALL SELECT 'repeat_rate_by_region', count(*) FROM ({dashboard.REPEAT_RATE_BY_REGION_DUCKDB})
+UNION ALL SELECT 'faults_by_customer_type', count(*) FROM ({dashboard.FAULTS_BY_CUSTOMER_TYPE_DUCKDB})"""
+
+REPORTING_REFRESH_DUCKDB = f"""
+SELECT name AS object_name, 'table' AS kind, row_count FROM ({_TABLE_COUNTS_DUCKDB})
+UNION ALL SELECT name, 'view', row_count FROM ({_VIEW_COUNTS_DUCKDB})
+UNION ALL SELECT name, 'dataset', row_count FROM ({_DATASET_COUNTS_DUCKDB})"""
