@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators.calendar import build_calendar
-from faultline.operators import rederive
+from faultline.operators import quality, rederive
 from faultline.plans import dashboard, findings, views
 from faultline.plans import refresh
-from faultline.sources.export import describe_columns, read_table
+from faultline.sources.export import describe_columns, read_export, read_table
 from faultline.sources.warehouse import Warehouse, default_location, stable_name
 
 
@@ -223,6 +223,19 @@ def reporting_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
     return refresh.reporting_refresh(warehouse, refresh.source_tables(spark, export_dir))
 
 
+# --- data quality ----------------------------------------------------------------------
+
+def key_integrity(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Orphan references, repeated keys, visits without exactly one parent and day
+    keys outside the reporting calendar, as twenty counts."""
+    return quality.key_integrity(read_export(spark, export_dir), build_calendar(spark))
+
+
+def domain_check(spark: SparkSession, export_dir: str) -> DataFrame:
+    """NULL and out-of-domain values of each categorical or bounded column."""
+    return quality.domain_check(read_export(spark, export_dir))
+
+
 # DuckDB SQL stating the results of the loading and publishing jobs over the
 # export tables registered under their names; tests compare the jobs with these.
 TABLE_SCAN_DUCKDB = "SELECT * FROM fact_orders"
