@@ -15,8 +15,9 @@ from faultline.operators.calendar import build_calendar
 from faultline.operators import quality, rederive
 from faultline.plans import dashboard, findings, views
 from faultline.plans import refresh
-from faultline.sources.export import describe_columns, read_export, read_table
+from faultline.sources.export import describe_columns, read_export, read_table, table_path
 from faultline.sources.warehouse import Warehouse, default_location, stable_name
+from faultline.streaming.rollups import IncrementalView, fact_stream
 
 
 def _tables(spark: SparkSession, export_dir: str, *names: str) -> list[DataFrame]:
@@ -236,6 +237,63 @@ def domain_check(spark: SparkSession, export_dir: str) -> DataFrame:
     return quality.domain_check(read_export(spark, export_dir))
 
 
+# --- incremental views over fact streams ------------------------------------------------
+
+STREAMED_VIEWS = {
+    "sla_compliance_stream": (views.SLA_COMPLIANCE, "fact_orders", "dim_customers"),
+    "monthly_order_trend_stream": (views.MONTHLY_ORDER_TREND, "fact_orders", "dim_date"),
+    "engineer_visit_performance_stream": (views.ENGINEER_VISIT_PERFORMANCE, "fact_engineer_visits", "dim_engineers"),
+    "repeat_fault_rate_stream": (views.REPEAT_FAULT_RATE, "fact_fault_tickets", "dim_customers"),
+    "engineer_fault_performance_stream": (views.ENGINEER_FAULT_PERFORMANCE, "fact_fault_tickets", "dim_engineers"),
+}
+
+
+def incremental_view(spark: SparkSession, export_dir: str, name: str) -> IncrementalView:
+    """The incremental view `name` over the export's fact stream, with its checkpoint
+    and rollup store in the session's shared storage."""
+    view, fact, dimension = STREAMED_VIEWS[name]
+    tag = stable_name(export_dir)
+    base = default_location(spark, f"streams/{name}/{tag}")
+    store = Warehouse(spark, f"{base}/store", database=f"faultline_{name}_{tag}")
+    def load(session: SparkSession) -> DataFrame:
+        return _tables(session, export_dir, dimension)[0]
+
+    return IncrementalView(view, fact, {dimension: load}, store, f"{base}/checkpoint")
+
+
+def run_incremental_view(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
+    """Process every fact row not yet seen by stream `name`, then return its current result."""
+    inc = incremental_view(spark, export_dir, name)
+    source = fact_stream(spark, table_path(export_dir, inc.fact), inc.fact)
+    inc.start(source, available_now=True).awaitTermination()
+    return inc.result(spark)
+
+
+def sla_compliance_stream(spark: SparkSession, export_dir: str) -> DataFrame:
+    """vw_sla_compliance kept current while order rows arrive."""
+    return run_incremental_view(spark, export_dir, "sla_compliance_stream")
+
+
+def monthly_order_trend_stream(spark: SparkSession, export_dir: str) -> DataFrame:
+    """vw_monthly_order_trend kept current while order rows arrive."""
+    return run_incremental_view(spark, export_dir, "monthly_order_trend_stream")
+
+
+def engineer_visit_performance_stream(spark: SparkSession, export_dir: str) -> DataFrame:
+    """vw_engineer_visit_performance kept current while visit rows arrive."""
+    return run_incremental_view(spark, export_dir, "engineer_visit_performance_stream")
+
+
+def repeat_fault_rate_stream(spark: SparkSession, export_dir: str) -> DataFrame:
+    """vw_repeat_fault_rate kept current while ticket rows arrive."""
+    return run_incremental_view(spark, export_dir, "repeat_fault_rate_stream")
+
+
+def engineer_fault_performance_stream(spark: SparkSession, export_dir: str) -> DataFrame:
+    """vw_engineer_fault_performance kept current while ticket rows arrive."""
+    return run_incremental_view(spark, export_dir, "engineer_fault_performance_stream")
+
+
 # DuckDB SQL stating the results of the loading and publishing jobs over the
 # export tables registered under their names; tests compare the jobs with these.
 TABLE_SCAN_DUCKDB = "SELECT * FROM fact_orders"

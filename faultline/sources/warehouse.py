@@ -113,8 +113,22 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame) -> int:
-        """Write `df` as the next version of `name`, register it, and return the rows written.
+    def is_committed(self, name: str, version: int) -> bool:
+        """Whether `version` of `name` has committed."""
+        return (version, True) in self._versions(name)
+
+    def latest_before(self, name: str, version: int) -> int | None:
+        """Newest committed version of `name` below `version`."""
+        committed = [v for v, ok in self._versions(name) if ok and v < version]
+        return committed[-1] if committed else None
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """Content of one committed version of `name`."""
+        return self.spark.read.parquet(self._version_path(name, version))
+
+    def write(self, name: str, df: DataFrame, version: int | None = None) -> int:
+        """Write `df` as the next version of `name` (or as the given version, which
+        must not exist yet), register it, and return the rows written.
 
         Declared tables must match their schema exactly (names and types); the
         rows are written as given, nothing cleaned. Returns after the write commits.
@@ -123,8 +137,9 @@ class Warehouse:
         if declared is not None:
             check_schema(df.schema, declared, f"load of {name}")
             df = df.select(*declared.fieldNames())
-        existing = self._versions(name)
-        version = (existing[-1][0] if existing else 0) + 1
+        if version is None:
+            existing = self._versions(name)
+            version = (existing[-1][0] if existing else 0) + 1
         observation = Observation(f"rows_{name}_{version}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(self._version_path(name, version))
