@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators.calendar import build_calendar
-from faultline.operators import quality, rederive
+from faultline.functions import dialect
+from faultline.operators import hierarchy, quality, rederive
 from faultline.plans import dashboard, findings, views
 from faultline.plans import refresh
 from faultline.sources.export import describe_columns, read_export, read_table, table_path
@@ -294,6 +295,18 @@ def engineer_fault_performance_stream(spark: SparkSession, export_dir: str) -> D
     return run_incremental_view(spark, export_dir, "engineer_fault_performance_stream")
 
 
+# --- notes mapped to Spark -------------------------------------------------------------
+
+def hierarchy_walk(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The service network walked from the root through regions to exchanges and customers."""
+    return hierarchy.network_hierarchy(*_tables(spark, export_dir, "dim_exchanges", "dim_customers"))
+
+
+def dialect_expressions(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Null defaults, NULLIF, DECODE, year-month labels and casts over the orders."""
+    return dialect.order_expressions(*_tables(spark, export_dir, "fact_orders"))
+
+
 # DuckDB SQL stating the results of the loading and publishing jobs over the
 # export tables registered under their names; tests compare the jobs with these.
 TABLE_SCAN_DUCKDB = "SELECT * FROM fact_orders"
