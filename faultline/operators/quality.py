@@ -1,8 +1,8 @@
 """Checks that report problems in delivered tables without rejecting or changing rows.
 
 Both checks count fact rows (repeated rows count each time). References are
-first reduced to one row per distinct value with its row count, so an
-anti-join against the parent works on distinct keys, not on every fact row,
+first reduced to one row per distinct value with its row count, so the
+anti-join against the parents works on distinct keys, not on every fact row,
 and a hot key is folded by the map-side aggregate before any shuffle.
 """
 
@@ -39,45 +39,74 @@ DAY_KEYS = (
 RESULT_SCHEMA = "check string, table_name string, column_name string, problem_rows bigint"
 
 
-def _row(check: str, table: str, column: str, count: Column) -> list[Column]:
-    return [
-        F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.coalesce(count, F.lit(0)).cast("bigint").alias("problem_rows"),
-    ]
-
-
-def _value_counts(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-
-
-def orphan_rows(fact: DataFrame, column: str, parent: DataFrame, parent_key: str) -> Column | DataFrame:
-    """Fact rows whose non-NULL `column` has no equal key in the parent, as one count."""
-    keys = parent.select(F.col(parent_key).alias(column))
-    return _value_counts(fact, column).join(keys, column, "left_anti").agg(F.sum("n").alias("n"))
+def _stack(df: DataFrame, table: str, check: str, columns: list[str]) -> DataFrame:
+    """One row per non-NULL cell of `columns`: (check, table_name, column_name, value as text)."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ])).alias("cell")
+    return df.select(cells).select(
+        F.lit(check).alias("check"), F.lit(table).alias("table_name"), "cell.column_name", "cell.value"
+    ).filter(F.col("value").isNotNull())
 
 
 def key_integrity(tables: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
     """Twenty counts: orphan references (9), repeated keys (6 tables), visits with
-    both or neither parent (1) and day keys naming no calendar day (4)."""
-    parts = []
+    both or neither parent (1) and day keys naming no calendar day (4).
+
+    All references and day keys are unpivoted into one stream of
+    (check, table, column, value) and counted per distinct value in a single
+    aggregation (hot values fold in the map-side partial aggregate); the
+    distinct values are then matched against every known key in one anti-join.
+    Each table is scanned once for these checks.
+    """
+    spark = calendar.sparkSession
+    references = {}
     for fact, column, parent in REFERENCES:
-        counted = orphan_rows(tables[fact], column, tables[parent], KEYS[parent])
-        parts.append(counted.select(*_row("orphan", fact, column, F.col("n"))))
-    for table in SOURCE_TABLES:
-        key = KEYS[table]
-        per_key = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_key.agg(*_row("repeated_key", table, key, F.sum("n") - F.count(key))))
+        references.setdefault(fact, []).append(column)
+    day_keys = {}
+    for fact, column in DAY_KEYS:
+        day_keys.setdefault(fact, []).append(column)
+    cells = [_stack(tables[fact], fact, "orphan", cols) for fact, cols in references.items()]
+    cells += [_stack(tables[fact], fact, "outside_calendar", cols) for fact, cols in day_keys.items()]
+    value_counts = reduce(DataFrame.unionByName, cells).groupBy(
+        "check", "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    known = [
+        tables[parent].select(F.lit(fact).alias("table_name"), F.lit(column).alias("column_name"),
+                              F.col(KEYS[parent]).alias("value"))
+        for fact, column, parent in REFERENCES
+    ]
+    day_ids = calendar.select(F.col("date_id").cast("string").alias("value"))
+    known += [day_ids.select(F.lit(fact).alias("table_name"), F.lit(column).alias("column_name"), "value")
+              for fact, column in DAY_KEYS]
+    unknown = value_counts.join(reduce(DataFrame.unionByName, known),
+                                ["table_name", "column_name", "value"], "left_anti")
+    problems = unknown.groupBy("check", "table_name", "column_name").agg(F.sum("n").alias("n"))
+
+    keys = reduce(DataFrame.unionByName, [
+        tables[t].select(F.lit(t).alias("table_name"), F.lit(KEYS[t]).alias("column_name"),
+                         F.col(KEYS[t]).alias("value"))
+        for t in SOURCE_TABLES
+    ])
+    repeated = keys.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "table_name", "column_name").agg((F.sum("n") - F.count("value")).alias("n")).withColumn(
+        "check", F.lit("repeated_key"))
+
     visits = tables["fact_engineer_visits"]
     both_or_neither = F.col("order_id").isNull() == F.col("ticket_id").isNull()
-    parts.append(visits.agg(*_row("parent_count", "fact_engineer_visits", "order_id,ticket_id",
-                                  F.count_if(both_or_neither))))
-    # The calendar's size is fixed by its date range, so it is broadcast.
-    days = F.broadcast(calendar.select("date_id"))
-    for fact, column in DAY_KEYS:
-        outside = _value_counts(tables[fact], column).join(
-            days, F.col(column) == F.col("date_id"), "left_anti").agg(F.sum("n").alias("n"))
-        parts.append(outside.select(*_row("outside_calendar", fact, column, F.col("n"))))
-    return reduce(DataFrame.unionByName, parts)
+    parents = visits.agg(F.count_if(both_or_neither).alias("n")).select(
+        F.lit("parent_count").alias("check"), F.lit("fact_engineer_visits").alias("table_name"),
+        F.lit("order_id,ticket_id").alias("column_name"), "n")
+
+    found = problems.unionByName(repeated).unionByName(parents)
+    checks = ([("orphan", f, c) for f, c, _ in REFERENCES]
+              + [("repeated_key", t, KEYS[t]) for t in SOURCE_TABLES]
+              + [("parent_count", "fact_engineer_visits", "order_id,ticket_id")]
+              + [("outside_calendar", f, c) for f, c in DAY_KEYS])
+    # Every check appears, with 0 when nothing was found; the list holds 20 rows.
+    listed = spark.createDataFrame(checks, "check string, table_name string, column_name string")
+    return listed.join(found, ["check", "table_name", "column_name"], "left").select(
+        "check", "table_name", "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("problem_rows"))
 
 
 def _in_domain(column: str, domain: tuple) -> Column:
