@@ -17,9 +17,31 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Stored schemas already read, by path and a fingerprint of the stored files.
+_SCHEMAS: dict[tuple[str, tuple[int, ...]], T.StructType] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Bytes, files and modification time of the data under `path`; any rewrite changes it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(jpath)
+    if not status.isDirectory():
+        return (status.getLen(), 1, status.getModificationTime())
+    summary = fs.getContentSummary(jpath)
+    return (summary.getLength(), summary.getFileCount(), status.getModificationTime())
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema of stored Parquet data, read from file footers only."""
-    return spark.read.parquet(path).schema
+    """Schema of stored Parquet data, read from file footers.
+
+    Reading footers runs a small Spark job, so the schema is remembered for as
+    long as the stored files keep the same size, count and modification time.
+    """
+    key = (path, _fingerprint(spark, path))
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return _SCHEMAS[key]
 
 
 def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -131,3 +131,13 @@ def test_schema_listing_names_spark_types(spark):
     assert rows[("fact_orders", "order_date_id")] == (5, "bigint")
     assert rows[("fact_fault_tickets", "resolution_time_hours")] == (8, "double")
     assert rows[("fact_orders", "sla_breached")] == (10, "boolean")
+
+
+def test_rewritten_table_is_checked_again(spark):
+    folder = tempfile.mkdtemp(prefix="export-", dir="/tmp")
+    path = f"{folder}/fact_orders.parquet"
+    orders(spark, 3).write.parquet(path)
+    assert read_table(spark, folder, "fact_orders").count() == 3
+    orders(spark, 3).withColumn("sla_target_days", F.lit("two")).write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "fact_orders")
