@@ -165,6 +165,12 @@ def engineer_combined_scorecard(spark: SparkSession, export_dir: str) -> DataFra
     )
 
 
+
+def exchange_fault_rate(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Faults, repeat rate and mean resolution hours per exchange."""
+    return findings.exchange_fault_rate(*_tables(spark, export_dir, "fact_fault_tickets", "dim_exchanges"))
+
+
 # --- re-derived columns ----------------------------------------------------------------
 
 def sla_evaluation(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -238,6 +244,12 @@ def domain_check(spark: SparkSession, export_dir: str) -> DataFrame:
     return quality.domain_check(read_export(spark, export_dir))
 
 
+
+def sla_flag_audit(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Delivered SLA breach flags against the SLA rule, per order status."""
+    return quality.sla_flag_audit(*_tables(spark, export_dir, "fact_orders"))
+
+
 # --- incremental views over fact streams ------------------------------------------------
 
 STREAMED_VIEWS = {

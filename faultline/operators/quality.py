@@ -134,6 +134,25 @@ def domain_check(tables: dict[str, DataFrame], checked: dict[str, dict[str, tupl
     return reduce(DataFrame.unionByName, parts).select("c.*")
 
 
+def sla_flag_audit(orders: DataFrame) -> DataFrame:
+    """Delivered breach flags against the SLA rule, per order status (exact text,
+    NULL a value): rows, rows flagged breached as delivered, rows breached by the
+    rule, and rows where the two differ (a NULL on one side only counts as a
+    difference)."""
+    from faultline.operators.builders import with_sla
+
+    ruled = with_sla(
+        orders.select("status", "sla_target_days", F.col("actual_completion_days").alias("elapsed_days"),
+                      F.col("sla_breached").alias("delivered"))
+    )
+    return ruled.groupBy("status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("delivered")).alias("delivered_breaches"),
+        F.count_if(F.col("sla_breached")).alias("rule_breaches"),
+        F.count_if(~F.col("delivered").eqNullSafe(F.col("sla_breached"))).alias("disagreeing_orders"),
+    )
+
+
 KEY_INTEGRITY_DUCKDB = """
 WITH calendar AS (
   SELECT CAST(strftime(CAST(range AS DATE), '%Y%m%d') AS BIGINT) AS date_id
@@ -213,3 +232,12 @@ UNION ALL SELECT 'fact_engineer_visits', 'travel_time_minutes', count(*) FILTER
 UNION ALL SELECT 'fact_engineer_visits', 'visit_outcome', count(*) FILTER (WHERE visit_outcome IS NULL),
        count(*) FILTER (WHERE visit_outcome NOT IN ('Fixed', 'Parts Needed', 'Customer No Show', 'Access Issue'))
   FROM fact_engineer_visits"""
+
+SLA_FLAG_AUDIT_DUCKDB = """
+SELECT status, count(*) AS orders, count(*) FILTER (WHERE sla_breached) AS delivered_breaches,
+       count(*) FILTER (WHERE ruled) AS rule_breaches,
+       count(*) FILTER (WHERE sla_breached IS DISTINCT FROM ruled) AS disagreeing_orders
+FROM (SELECT status, sla_breached,
+             CASE WHEN status = 'Completed' THEN actual_completion_days > sla_target_days ELSE false END AS ruled
+      FROM fact_orders)
+GROUP BY status"""

@@ -136,6 +136,34 @@ def engineer_combined_scorecard(tickets: DataFrame, visits: DataFrame, engineers
     )
 
 
+def exchange_fault_rate(tickets: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Fault tickets, repeat faults, repeat rate and exact mean resolution hours per
+    exchange named on the tickets (with its name and region; orphans keep their id
+    and get NULL attributes, tickets without an exchange form the NULL row).
+
+    Tickets are aggregated per exchange_id before the join, so the join reads one
+    row per exchange.
+    """
+    per_exchange = tickets.groupBy("exchange_id").agg(
+        F.count(F.lit(1)).alias("total_faults"),
+        F.count_if(F.col("repeat_fault")).alias("repeat_faults"),
+        F.sum(tenths("resolution_time_hours")).alias("hours_tenths"),
+        F.count("resolution_time_hours").alias("hours_count"),
+    )
+    named = exchanges.select("exchange_id", "exchange_name", F.col("region").alias("exchange_region"))
+    joined = per_exchange.join(named, "exchange_id", "left")
+    return joined.groupBy("exchange_id", "exchange_name", "exchange_region").agg(
+        F.sum("total_faults").cast("bigint").alias("total_faults"),
+        F.sum("repeat_faults").cast("bigint").alias("repeat_faults"),
+        F.sum("hours_tenths").alias("hours_tenths"),
+        F.sum("hours_count").alias("hours_count"),
+    ).select(
+        "exchange_id", "exchange_name", "exchange_region", "total_faults", "repeat_faults",
+        pct("repeat_faults", "total_faults").alias("repeat_fault_rate_pct"),
+        exact_mean("hours_tenths", "hours_count", 1, 1).alias("avg_resolution_hours"),
+    )
+
+
 # DuckDB SQL stating each finding over the export tables registered under
 # their names; tests compare the Spark results with these.
 WORST_SLA_REGION_DUCKDB = """
@@ -201,3 +229,16 @@ FROM f FULL OUTER JOIN v
   ON f.engineer_name IS NOT DISTINCT FROM v.engineer_name
  AND f.region IS NOT DISTINCT FROM v.region
  AND f.team IS NOT DISTINCT FROM v.team"""
+
+EXCHANGE_FAULT_RATE_DUCKDB = """
+SELECT exchange_id, exchange_name, exchange_region, total_faults, repeat_faults,
+       round(CAST(repeat_faults AS DOUBLE) / total_faults * 100, 2) AS repeat_fault_rate_pct,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 10 END
+         AS avg_resolution_hours
+FROM (
+  SELECT t.exchange_id, x.exchange_name, x.region AS exchange_region, count(*) AS total_faults,
+         count(*) FILTER (WHERE t.repeat_fault) AS repeat_faults,
+         CAST(sum(CAST(round(t.resolution_time_hours * 10) AS BIGINT)) AS BIGINT) AS s,
+         count(t.resolution_time_hours) AS n
+  FROM fact_fault_tickets t LEFT JOIN dim_exchanges x ON t.exchange_id = x.exchange_id
+  GROUP BY t.exchange_id, x.exchange_name, x.region)"""

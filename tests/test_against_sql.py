@@ -52,6 +52,8 @@ CASES = {
                                           views.ENGINEER_FAULT_PERFORMANCE_DUCKDB),
     "hierarchy_walk": (jobs.hierarchy_walk, hierarchy.NETWORK_HIERARCHY_DUCKDB),
     "dialect_expressions": (jobs.dialect_expressions, dialect.ORDER_EXPRESSIONS_DUCKDB),
+    "exchange_fault_rate": (jobs.exchange_fault_rate, findings.EXCHANGE_FAULT_RATE_DUCKDB),
+    "sla_flag_audit": (jobs.sla_flag_audit, quality.SLA_FLAG_AUDIT_DUCKDB),
 }
 
 
