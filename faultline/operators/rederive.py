@@ -39,7 +39,9 @@ def flag_repeat_faults(tickets: DataFrame) -> DataFrame:
     customer's tickets in ticket-number order (the integer after 'TCK', not text
     order; NULL customer_id is one group) and repeat_fault = occurrence > 1.
     Dates and the stored flag play no part."""
-    distinct_tickets = tickets.groupBy("ticket_id").agg(F.min("customer_id").alias("customer_id"))
+    # Rows sharing a ticket_id are copies of one ticket, so distinct pairs give one row
+    # per ticket (a hash aggregate on the two keys, no sort).
+    distinct_tickets = tickets.select("ticket_id", "customer_id").distinct()
     numbered = with_repeat_fault(
         distinct_tickets.withColumn("ticket_no", key_number("TCK", "ticket_id")),
         key="customer_id", order_by="ticket_no", tiebreak="ticket_id",
@@ -68,4 +70,4 @@ FROM (
          row_number() OVER (PARTITION BY customer_id
                             ORDER BY CAST(substr(ticket_id, 4) AS BIGINT) ASC NULLS LAST, ticket_id)
            AS occurrence
-  FROM (SELECT ticket_id, min(customer_id) AS customer_id FROM fact_fault_tickets GROUP BY ticket_id))"""
+  FROM (SELECT DISTINCT ticket_id, customer_id FROM fact_fault_tickets))"""
