@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.measures import exact_mean, pct, units
 from faultline.plans import views
+from faultline.sources.warehouse import checkpoint_dir
 
 
 def slice_by(df: DataFrame, column: str, selected: Sequence[str] | None) -> DataFrame:
@@ -56,30 +57,42 @@ def kpis_from_view(v1: DataFrame) -> DataFrame:
     )
 
 
+def kpis_from_rollup(rollup: DataFrame) -> DataFrame:
+    """KPI cards from the SLA rollup (one row per region and order type)."""
+    return kpis_from_view(views.SLA_COMPLIANCE.finish_frame(rollup.sparkSession, rollup))
+
+
+def compliance_by_region_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Compliance % per region from the SLA rollup."""
+    return (
+        rollup.groupBy("region")
+        .agg(_sum0("total_orders"), _sum0("completed_orders"), _sum0("compliant_orders"))
+        .withColumn("sla_compliance_pct", pct("compliant_orders", "completed_orders"))
+    )
+
+
+def orders_vs_breaches_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Orders and breaches per order type from the SLA rollup."""
+    return rollup.groupBy("order_type").agg(_sum0("total_orders"), _sum0("sla_breached_count"))
+
+
 def sla_kpis(orders: DataFrame, customers: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
     """One row of headline SLA figures, optionally for selected customer regions."""
-    v1 = slice_by(views.vw_sla_compliance(orders, customers), "region", regions)
-    return kpis_from_view(v1)
+    return kpis_from_rollup(slice_by(_sla_rollup(orders, customers), "region", regions))
 
 
 def sla_compliance_by_region(
     orders: DataFrame, customers: DataFrame, regions: Sequence[str] | None = None
 ) -> DataFrame:
     """Compliance % per customer region: Completed and not breached over Completed."""
-    rollup = slice_by(_sla_rollup(orders, customers), "region", regions)
-    return (
-        rollup.groupBy("region")
-        .agg(_sum0("total_orders"), _sum0("completed_orders"), _sum0("compliant_orders"))
-        .withColumn("sla_compliance_pct", pct("compliant_orders", "completed_orders"))
-    )
+    return compliance_by_region_from_rollup(slice_by(_sla_rollup(orders, customers), "region", regions))
 
 
 def orders_vs_breaches_by_type(
     orders: DataFrame, customers: DataFrame, regions: Sequence[str] | None = None
 ) -> DataFrame:
     """Orders and SLA breaches (any status) per order type."""
-    rollup = slice_by(_sla_rollup(orders, customers), "region", regions)
-    return rollup.groupBy("order_type").agg(_sum0("total_orders"), _sum0("sla_breached_count"))
+    return orders_vs_breaches_from_rollup(slice_by(_sla_rollup(orders, customers), "region", regions))
 
 
 # --- page 2: engineer performance --------------------------------------------
@@ -118,11 +131,8 @@ def _fault_rollup(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def repeat_rate_by_region(
-    tickets: DataFrame, customers: DataFrame, customer_types: Sequence[str] | None = None
-) -> DataFrame:
-    """Faults, repeat faults and the pooled repeat rate per customer region."""
-    rollup = slice_by(_fault_rollup(tickets, customers), "customer_type", customer_types)
+def repeat_rate_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Pooled repeat rate per region from the fault rollup (one row per region and type)."""
     return (
         rollup.groupBy("region")
         .agg(_sum0("total_faults"), _sum0("repeat_faults"))
@@ -130,12 +140,23 @@ def repeat_rate_by_region(
     )
 
 
+def faults_by_type_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Fault tickets per customer type from the fault rollup."""
+    return rollup.groupBy("customer_type").agg(_sum0("total_faults"))
+
+
+def repeat_rate_by_region(
+    tickets: DataFrame, customers: DataFrame, customer_types: Sequence[str] | None = None
+) -> DataFrame:
+    """Faults, repeat faults and the pooled repeat rate per customer region."""
+    return repeat_rate_from_rollup(slice_by(_fault_rollup(tickets, customers), "customer_type", customer_types))
+
+
 def faults_by_customer_type(
     tickets: DataFrame, customers: DataFrame, customer_types: Sequence[str] | None = None
 ) -> DataFrame:
     """Fault tickets per customer type."""
-    rollup = slice_by(_fault_rollup(tickets, customers), "customer_type", customer_types)
-    return rollup.groupBy("customer_type").agg(_sum0("total_faults"))
+    return faults_by_type_from_rollup(slice_by(_fault_rollup(tickets, customers), "customer_type", customer_types))
 
 
 # --- whole pages ----------------------------------------------------------------
@@ -147,18 +168,31 @@ PAGES = {
 }
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage, checkpointing it to the session's
+    checkpoint folder (shared storage on a cluster), so that several visuals can
+    read one small result without recomputing it from the facts."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def dashboard_page(tables: dict[str, DataFrame], page: int, selection: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """The visuals of one page (1, 2 or 3) under one slicer selection, by visual name.
 
     `tables` holds fact_orders, fact_fault_tickets, fact_engineer_visits,
-    dim_customers, dim_engineers and dim_date as needed by the page.
+    dim_customers, dim_engineers and dim_date as needed by the page. Visuals of
+    one page that share a rollup read it once: it is computed and checkpointed
+    first (one row per group), so each fact table is scanned once per page.
     """
     t = tables
     if page == 1:
+        rollup = materialize(slice_by(_sla_rollup(t["fact_orders"], t["dim_customers"]), "region", selection))
         return {
-            "sla_kpis": sla_kpis(t["fact_orders"], t["dim_customers"], selection),
-            "sla_compliance_by_region": sla_compliance_by_region(t["fact_orders"], t["dim_customers"], selection),
-            "orders_vs_breaches_by_type": orders_vs_breaches_by_type(t["fact_orders"], t["dim_customers"], selection),
+            "sla_kpis": kpis_from_rollup(rollup),
+            "sla_compliance_by_region": compliance_by_region_from_rollup(rollup),
+            "orders_vs_breaches_by_type": orders_vs_breaches_from_rollup(rollup),
         }
     if page == 2:
         return {
@@ -168,12 +202,13 @@ def dashboard_page(tables: dict[str, DataFrame], page: int, selection: Sequence[
             ),
         }
     if page == 3:
+        faults = materialize(
+            slice_by(_fault_rollup(t["fact_fault_tickets"], t["dim_customers"]), "customer_type", selection)
+        )
         return {
             "order_trend_by_type": order_trend_by_type(t["fact_orders"], t["dim_date"]),
-            "repeat_rate_by_region": repeat_rate_by_region(t["fact_fault_tickets"], t["dim_customers"], selection),
-            "faults_by_customer_type": faults_by_customer_type(
-                t["fact_fault_tickets"], t["dim_customers"], selection
-            ),
+            "repeat_rate_by_region": repeat_rate_from_rollup(faults),
+            "faults_by_customer_type": faults_by_type_from_rollup(faults),
         }
     raise ValueError(f"no dashboard page {page}; pages are 1, 2 and 3")
 
