@@ -198,15 +198,19 @@ class Warehouse:
         counts = [(name, self.write(name, tables[name])) for name in (*DIMENSIONS, *FACTS)]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
+    def define_views(self) -> list[str]:
+        """Create or replace the five analytical views over the loaded tables; their names."""
+        names = {name: self.table_name(name) for name in WAREHOUSE_TABLES}
+        for view in VIEWS.values():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(view.name)} AS {view.sql_over(names)}")
+        return list(VIEWS)
+
     def publish_views(self) -> DataFrame:
         """Create or replace the five analytical views over the loaded tables.
 
         One row per view (view_name, row_count) with the rows it returns now.
         """
-        names = {name: self.table_name(name) for name in WAREHOUSE_TABLES}
-        for view in VIEWS.values():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(view.name)} AS {view.sql_over(names)}")
-        counts = [(name, self.spark.table(self.table_name(name)).count()) for name in VIEWS]
+        counts = [(name, self.spark.table(self.table_name(name)).count()) for name in self.define_views()]
         return self.spark.createDataFrame(counts, "view_name string, row_count bigint")
 
     def upsert(self, name: str, delivery: DataFrame, key: str) -> DataFrame:

@@ -112,6 +112,9 @@ def test_reporting_refresh_writes_twenty_objects(spark):
     assert counts["sla_kpis"] == 1
     assert wh.read("sla_kpis").count() == 1
     assert counts["fact_orders"] == read_table(spark, export, "fact_orders").count()
+    for view in ("vw_sla_compliance", "vw_engineer_fault_performance", "vw_monthly_order_trend",
+                 "vw_engineer_visit_performance", "vw_repeat_fault_rate"):
+        assert counts[view] == spark.table(wh.table_name(view)).count(), view
 
 
 def test_read_table_fails_on_missing_column_or_other_type(spark):
