@@ -54,3 +54,17 @@ def occurrence_number(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_order", "_block", "_local", "_key", "_blk", "_offset")
     )
+
+
+def number_rows(
+    df: DataFrame, order_by: Column | str, tiebreak: str, name: str = "row_number", block: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """ROW_NUMBER() over the whole DataFrame (the ROWNUM of other dialects): 1, 2, 3 ...
+    ascending by the integer `order_by` (NULLs last), then by `tiebreak`.
+
+    `Window.orderBy` without a partition would sort every row in one task; here
+    rows are numbered per block of `order_by` values and offset by the counts of
+    earlier blocks, so the work spreads over as many tasks as there are blocks.
+    """
+    keyed = df.withColumn("_everything", F.lit(0))
+    return occurrence_number(keyed, "_everything", order_by, tiebreak, name, block).drop("_everything")

@@ -135,3 +135,13 @@ def test_exact_mean_rounds_half_away_from_zero(spark):
 def test_pct_is_null_for_zero_denominator(spark):
     df = spark.createDataFrame([(23, 160), (1, 0), (2, 3)], "a bigint, b bigint")
     assert [r[0] for r in df.select(pct("a", "b")).collect()] == [14.37, None, 66.67]
+
+
+def test_number_rows_matches_a_global_row_number(spark):
+    from faultline.operators.windows import number_rows
+
+    values = [(n % 97, f"r{n}") for n in range(400)] + [(None, "z1"), (None, "z0")]
+    df = spark.createDataFrame(values, "v bigint, tag string")
+    got = {r.tag: r.row_number for r in number_rows(df, "v", "tag", block=8).collect()}
+    expected = sorted(values, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
+    assert got == {tag: i for i, (_, tag) in enumerate(expected, start=1)}
