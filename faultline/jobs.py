@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators.calendar import build_calendar
 from faultline.functions import dialect
 from faultline.operators import hierarchy, quality, rederive
-from faultline.plans import dashboard, findings, views
-from faultline.plans import refresh
+from faultline.operators.calendar import build_calendar
+from faultline.plans import dashboard, findings, refresh, views
 from faultline.sources.export import describe_columns, read_export, read_table, table_path
 from faultline.sources.warehouse import Warehouse, default_location, stable_name
 from faultline.streaming.rollups import IncrementalView, fact_stream

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.sources.warehouse import materialize
+
 NETWORK_ROOT = "United Kingdom"
 
 _WALK = """
@@ -47,8 +49,12 @@ def network_edges(exchanges: DataFrame, customers: DataFrame, root: str = NETWOR
 
 
 def network_hierarchy(exchanges: DataFrame, customers: DataFrame) -> DataFrame:
-    """The network walked from the root down to exchanges and customers."""
-    return walk_down(network_edges(exchanges, customers))
+    """The network walked from the root down to exchanges and customers.
+
+    The edge table is computed once and checkpointed, since every step of the
+    recursion reads it again.
+    """
+    return walk_down(materialize(network_edges(exchanges, customers)))
 
 
 NETWORK_HIERARCHY_DUCKDB = """

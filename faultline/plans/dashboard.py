@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.measures import exact_mean, pct, units
 from faultline.plans import views
-from faultline.sources.warehouse import checkpoint_dir
+from faultline.sources.warehouse import materialize
 
 
 def slice_by(df: DataFrame, column: str, selected: Sequence[str] | None) -> DataFrame:
@@ -168,16 +168,6 @@ PAGES = {
 }
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage, checkpointing it to the session's
-    checkpoint folder (shared storage on a cluster), so that several visuals can
-    read one small result without recomputing it from the facts."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def dashboard_page(tables: dict[str, DataFrame], page: int, selection: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """The visuals of one page (1, 2 or 3) under one slicer selection, by visual name.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.operators.calendar import build_calendar
 from faultline.plans import dashboard, views
 from faultline.sources.export import read_export
-from faultline.sources.warehouse import Warehouse
+from faultline.sources.warehouse import Warehouse, materialize
 
 
 def source_tables(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
@@ -30,9 +30,9 @@ def reporting_refresh(warehouse: Warehouse, tables: dict[str, DataFrame]) -> Dat
     loaded = [(r.table_name, "table", r.row_count) for r in warehouse.refresh(tables).collect()]
     warehouse.define_views()
     read = warehouse.read
-    sla = dashboard.materialize(views.SLA_COMPLIANCE.rollup_frame(
+    sla = materialize(views.SLA_COMPLIANCE.rollup_frame(
         spark, fact_orders=read("fact_orders"), dim_customers=read("dim_customers")))
-    faults = dashboard.materialize(views.REPEAT_FAULT_RATE.rollup_frame(
+    faults = materialize(views.REPEAT_FAULT_RATE.rollup_frame(
         spark, fact_fault_tickets=read("fact_fault_tickets"), dim_customers=read("dim_customers")))
     datasets = {
         "sla_kpis": dashboard.kpis_from_rollup(sla),

@@ -59,6 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage, checkpointing it to the session's
+    checkpoint folder (shared storage on a cluster), so that later steps read the
+    stored result instead of recomputing it."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def stable_name(*parts: str) -> str:
     """A short, stable folder name for a combination of inputs."""
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
