@@ -59,8 +59,8 @@ SELECT order_id,
        nullif(status, 'Completed') AS open_status,
        CASE WHEN order_type = 'New Connection' THEN 'NC' WHEN order_type = 'Repair' THEN 'RP'
             WHEN order_type = 'Upgrade' THEN 'UP' ELSE 'OTHER' END AS order_type_code,
-       strftime(CAST(try_strptime(CAST(order_date_id AS VARCHAR), '%Y%m%d') AS DATE), '%Y-%m') AS year_month,
+       strftime(order_day, '%Y-%m') AS year_month,
        CAST(sla_target_days AS VARCHAR) AS sla_target_text,
        CAST(actual_completion_days AS DOUBLE) AS completion_days_double,
-       CAST(try_strptime(CAST(order_date_id AS VARCHAR), '%Y%m%d') AS DATE) AS order_date
-FROM fact_orders"""
+       order_day AS order_date
+FROM (SELECT *, (CASE WHEN strftime(try_strptime(CAST(order_date_id AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(order_date_id AS VARCHAR) THEN CAST(try_strptime(CAST(order_date_id AS VARCHAR), '%Y%m%d') AS DATE) END) AS order_day FROM fact_orders)"""

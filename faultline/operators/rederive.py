@@ -58,10 +58,9 @@ FROM fact_orders"""
 
 TICKET_RESOLVED_DAY_DUCKDB = """
 SELECT ticket_id, reported_date_id, resolution_time_hours,
-       CAST(strftime(CAST(try_strptime(CAST(reported_date_id AS VARCHAR), '%Y%m%d') AS DATE)
-                     + CAST(floor(resolution_time_hours / 24) AS INTEGER), '%Y%m%d') AS BIGINT)
+       CAST(strftime(reported_day + CAST(floor(resolution_time_hours / 24) AS INTEGER), '%Y%m%d') AS BIGINT)
          AS resolved_date_id
-FROM fact_fault_tickets"""
+FROM (SELECT *, (CASE WHEN strftime(try_strptime(CAST(reported_date_id AS VARCHAR), '%Y%m%d'), '%Y%m%d') = CAST(reported_date_id AS VARCHAR) THEN CAST(try_strptime(CAST(reported_date_id AS VARCHAR), '%Y%m%d') AS DATE) END) AS reported_day FROM fact_fault_tickets)"""
 
 REPEAT_FAULT_FLAG_DUCKDB = """
 SELECT ticket_id, customer_id, occurrence, occurrence > 1 AS repeat_fault
