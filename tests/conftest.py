@@ -46,6 +46,14 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def random_exports(spark) -> list[str]:
+    """Two random exports full of odd rows (see tests/random_data.py)."""
+    from tests.random_data import write_export
+
+    return [write_export(spark, seed) for seed in (3, 17)]
+
+
 def duck(export_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the export's tables registered under their own names."""
     con = duckdb.connect()

@@ -12,6 +12,15 @@ from tests.conftest import duck, export_dirs
 
 @pytest.mark.parametrize("export_dir", export_dirs())
 def test_distinct_customer_estimates_within_tolerance(spark, export_dir):
+    check_distinct_customers(spark, export_dir)
+
+
+def test_distinct_customer_estimates_on_random_exports(spark, random_exports):
+    for folder in random_exports:
+        check_distinct_customers(spark, folder)
+
+
+def check_distinct_customers(spark, export_dir):
     got = {r.region: (r.ticket_rows, r.estimated_customers)
            for r in jobs.approx_faulty_customers_by_region(spark, export_dir).collect()}
     exact = duck(export_dir).sql("""
@@ -28,6 +37,15 @@ def test_distinct_customer_estimates_within_tolerance(spark, export_dir):
 
 @pytest.mark.parametrize("export_dir", export_dirs())
 def test_quantiles_are_values_near_the_exact_rank(spark, export_dir):
+    check_quantiles(spark, export_dir)
+
+
+def test_quantiles_on_random_exports(spark, random_exports):
+    for folder in random_exports:
+        check_quantiles(spark, folder)
+
+
+def check_quantiles(spark, export_dir):
     got = {r.fault_type: r for r in jobs.resolution_hours_quantiles(spark, export_dir).collect()}
     con = duck(export_dir)
     groups = con.sql("SELECT DISTINCT fault_type FROM fact_fault_tickets").fetchall()
