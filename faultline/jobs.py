@@ -249,6 +249,12 @@ def sla_flag_audit(spark: SparkSession, export_dir: str) -> DataFrame:
     return quality.sla_flag_audit(*_tables(spark, export_dir, "fact_orders"))
 
 
+
+def repeat_flag_audit(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Delivered repeat-fault flags against each customer's ticket order."""
+    return quality.repeat_flag_audit(*_tables(spark, export_dir, "fact_fault_tickets"))
+
+
 # --- incremental views over fact streams ------------------------------------------------
 
 STREAMED_VIEWS = {

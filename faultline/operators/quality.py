@@ -153,6 +153,30 @@ def sla_flag_audit(orders: DataFrame) -> DataFrame:
     )
 
 
+def repeat_flag_audit(tickets: DataFrame) -> DataFrame:
+    """Delivered repeat-fault flags against each customer's ticket order, one row:
+    distinct tickets, tickets flagged as repeats, flags on a customer's first ticket
+    (a contradiction), later tickets (second and after, in ticket-number order),
+    later tickets left unflagged (allowed: the source flags only some of them) and
+    NULL flags. Copies of a ticket count once."""
+    from faultline.functions.keys import key_number
+    from faultline.operators.windows import occurrence_number
+
+    distinct_tickets = tickets.select("ticket_id", "customer_id", F.col("repeat_fault").alias("delivered")).distinct()
+    numbered = occurrence_number(
+        distinct_tickets.withColumn("ticket_no", key_number("TCK", "ticket_id")), "customer_id", "ticket_no",
+        "ticket_id")
+    first, delivered = F.col("occurrence") == 1, F.col("delivered")
+    return numbered.agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(delivered).alias("flagged_repeats"),
+        F.count_if(first & delivered).alias("flagged_first_tickets"),
+        F.count_if(~first).alias("later_tickets"),
+        F.count_if(~first & ~delivered).alias("unflagged_later_tickets"),
+        F.count_if(delivered.isNull()).alias("null_flags"),
+    )
+
+
 KEY_INTEGRITY_DUCKDB = """
 WITH calendar AS (
   SELECT CAST(strftime(CAST(range AS DATE), '%Y%m%d') AS BIGINT) AS date_id
@@ -241,3 +265,16 @@ FROM (SELECT status, sla_breached,
              CASE WHEN status = 'Completed' THEN actual_completion_days > sla_target_days ELSE false END AS ruled
       FROM fact_orders)
 GROUP BY status"""
+
+REPEAT_FLAG_AUDIT_DUCKDB = """
+SELECT count(*) AS tickets,
+       count(*) FILTER (WHERE delivered) AS flagged_repeats,
+       count(*) FILTER (WHERE occurrence = 1 AND delivered) AS flagged_first_tickets,
+       count(*) FILTER (WHERE occurrence > 1) AS later_tickets,
+       count(*) FILTER (WHERE occurrence > 1 AND NOT delivered) AS unflagged_later_tickets,
+       count(*) FILTER (WHERE delivered IS NULL) AS null_flags
+FROM (
+  SELECT delivered,
+         row_number() OVER (PARTITION BY customer_id
+                            ORDER BY TRY_CAST(substr(ticket_id, 4) AS BIGINT) ASC NULLS LAST, ticket_id) AS occurrence
+  FROM (SELECT DISTINCT ticket_id, customer_id, repeat_fault AS delivered FROM fact_fault_tickets))"""

@@ -54,6 +54,7 @@ CASES = {
     "dialect_expressions": (jobs.dialect_expressions, dialect.ORDER_EXPRESSIONS_DUCKDB),
     "exchange_fault_rate": (jobs.exchange_fault_rate, findings.EXCHANGE_FAULT_RATE_DUCKDB),
     "sla_flag_audit": (jobs.sla_flag_audit, quality.SLA_FLAG_AUDIT_DUCKDB),
+    "repeat_flag_audit": (jobs.repeat_flag_audit, quality.REPEAT_FLAG_AUDIT_DUCKDB),
 }
 
 

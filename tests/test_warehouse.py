@@ -144,3 +144,14 @@ def test_rewritten_table_is_checked_again(spark):
     orders(spark, 3).withColumn("sla_target_days", F.lit("two")).write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, folder, "fact_orders")
+
+
+def test_catalog_resyncs_from_storage(spark):
+    wh = new_warehouse(spark, "t_sync_a")
+    wh.load("fact_orders", orders(spark, 4))
+    wh.load("fact_orders", orders(spark, 6))
+    # Another catalog database over the same storage, as a new session would see it.
+    other = Warehouse(spark, wh.location, database="t_sync_b")
+    other.sync_catalog()
+    assert spark.table("t_sync_b.fact_orders").count() == 6
+    assert other.current_version("fact_orders") == 2
