@@ -11,6 +11,7 @@
 | COUNTIF, SUM(CASE ...)    | `F.count_if`                            |
 | ROWNUM, ROW_NUMBER() OVER() | `F.row_number()` over an explicit order |
 | CAST to text, number, date | `Column.cast`                          |
+| SYSDATE, CURRENT_DATE()   | `F.current_date()` (the session's time zone) |
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def year_month(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def days_since(day: Column) -> Column:
+    """Whole days from `day` to today (CURRENT_DATE), e.g. the age of an open order."""
+    return F.datediff(F.current_date(), day)
+
+
 # Short codes of the order types.
 ORDER_TYPE_CODES = ("New Connection", "NC", "Repair", "RP", "Upgrade", "UP")
 

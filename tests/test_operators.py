@@ -145,3 +145,12 @@ def test_number_rows_matches_a_global_row_number(spark):
     got = {r.tag: r.row_number for r in number_rows(df, "v", "tag", block=8).collect()}
     expected = sorted(values, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert got == {tag: i for i, (_, tag) in enumerate(expected, start=1)}
+
+
+def test_days_since_counts_from_today(spark):
+    from faultline.functions.dialect import days_since
+
+    row = spark.range(1).select(
+        days_since(F.date_sub(F.current_date(), 3)).alias("three"), days_since(F.current_date()).alias("zero")
+    ).first()
+    assert (row.three, row.zero) == (3, 0)
