@@ -104,9 +104,9 @@ def key_integrity(tables: dict[str, DataFrame], calendar: DataFrame) -> DataFram
               + [("parent_count", "fact_engineer_visits", "order_id,ticket_id")]
               + [("outside_calendar", f, c) for f, c in DAY_KEYS])
     # Every check appears, with 0 when nothing was found; the list holds 20 rows.
-    listed = spark.createDataFrame(checks, "check string, table_name string, column_name string")
-    return listed.join(found, ["check", "table_name", "column_name"], "left").select(
-        "check", "table_name", "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("problem_rows"))
+    listed = spark.createDataFrame([(*c, 0) for c in checks], "check string, table_name string, column_name string, n bigint")
+    return listed.unionByName(found.select("check", "table_name", "column_name", F.col("n").cast("bigint"))).groupBy(
+        "check", "table_name", "column_name").agg(F.sum("n").cast("bigint").alias("problem_rows"))
 
 
 def _in_domain(column: str, domain: tuple) -> Column:
