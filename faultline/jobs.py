@@ -271,7 +271,7 @@ def incremental_view(spark: SparkSession, export_dir: str, name: str) -> Increme
     and rollup store in the session's shared storage."""
     view, fact, dimension = STREAMED_VIEWS[name]
     tag = stable_name(export_dir)
-    base = default_location(spark, f"streams/{name}/{tag}")
+    base = default_location(spark, f"incremental/{name}/{tag}")
     store = Warehouse(spark, f"{base}/store", database=f"faultline_{name}_{tag}")
     def load(session: SparkSession) -> DataFrame:
         return _tables(session, export_dir, dimension)[0]

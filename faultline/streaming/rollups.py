@@ -3,13 +3,14 @@
 Each micro-batch of new fact rows is rolled up with the view's own definition
 (pre-aggregated by join key, joined to the whole dimension, grouped), then
 merged into the running rollup: counts and sums add, minima and maxima combine.
-The merged rollup is small (one row per output group) and is written as a new
-committed version named after the batch id. The published columns (rates,
+The merged rollup is small (one row per output group) and is written as the
+store's next committed version. The published columns (rates,
 exact means, running totals) are computed from the newest rollup on read.
 
 Exactly-once: Structured Streaming's checkpoint records which files each batch
-read, and a batch whose rollup version has already committed is skipped when
-it is replayed after a restart, so rows are neither lost nor counted twice.
+read, and every stored rollup carries the id of the last batch merged into it,
+so a batch replayed after a restart is recognised and skipped; rows are
+neither lost nor counted twice.
 No watermark is used and nothing is dropped: a late row adds to its group.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultline.plans.views import ViewDefinition
@@ -25,6 +27,7 @@ from faultline.schemas import WAREHOUSE_TABLES
 from faultline.sources.warehouse import Warehouse
 
 ROLLUP = "rollup"
+BATCH = "applied_batch"
 
 
 def fact_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,16 +58,25 @@ class IncrementalView:
         self.store, self.checkpoint = store, checkpoint
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the rollup; a batch already applied is skipped."""
-        version = batch_id + 1
-        if self.store.is_committed(ROLLUP, version):
-            return
+        """Merge one micro-batch into the rollup; a batch already applied is skipped.
+
+        Each merged rollup is written as the store's next version with the batch
+        id in every row, so a replayed batch finds its id already stored. A write
+        that stopped midway leaves an uncommitted folder that is never read, and
+        the replay simply writes the next version.
+        """
         spark = batch.sparkSession
+        previous = self.store.current_version(ROLLUP)
+        if previous is not None:
+            stored = self.store.read_version(ROLLUP, previous)
+            last = stored.agg(F.max(BATCH)).first()[0]
+            if last is not None and last >= batch_id:
+                return
         delta = self.view.rollup_frame(spark, **{self.fact: batch}, **self._dimensions(spark))
-        previous = self.store.latest_before(ROLLUP, version)
         if previous is not None:
-            delta = delta.unionByName(self.store.read_version(ROLLUP, previous))
-        self.store.write(ROLLUP, self.view.merge(delta), version=version)
+            delta = delta.unionByName(stored.drop(BATCH))
+        merged = self.view.merge(delta).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        self.store.write(ROLLUP, merged)
 
     def start(self, source: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -82,7 +94,7 @@ class IncrementalView:
             empty = spark.createDataFrame([], WAREHOUSE_TABLES[self.fact])
             rollup = self.view.rollup_frame(spark, **{self.fact: empty}, **self._dimensions(spark))
         else:
-            rollup = self.store.read_version(ROLLUP, version)
+            rollup = self.store.read_version(ROLLUP, version).drop(BATCH)
         return self.view.finish_frame(spark, rollup)
 
     def _dimensions(self, spark: SparkSession) -> dict[str, DataFrame]:

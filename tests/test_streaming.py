@@ -84,3 +84,23 @@ def test_empty_stream_has_no_rows_and_full_schema(spark):
     result = inc.result(spark)
     assert result.collect() == []
     assert tuple(result.columns) == views.REPEAT_FAULT_RATE.columns
+
+
+def test_replay_after_a_write_that_stopped_midway(spark):
+    from pathlib import Path
+
+    export = str(data_dir() / "sf0.001")
+    work = tempfile.mkdtemp(prefix="stopped-", dir="/tmp")
+    store = Warehouse(spark, f"{work}/store", database="t_stopped")
+    inc = IncrementalView(views.REPEAT_FAULT_RATE, "fact_fault_tickets",
+                          {"dim_customers": lambda s: read_table(s, export, "dim_customers")},
+                          store, f"{work}/checkpoint")
+    batch = read_table(spark, export, "fact_fault_tickets")
+    inc.apply_batch(batch, 0)
+    # The next batch's write stopped before committing: its folder has no commit marker.
+    Path(store.location, "rollup", "v000000002").mkdir(parents=True)
+    inc.apply_batch(batch, 1)
+    once = views.REPEAT_FAULT_RATE.frame(spark, fact_fault_tickets=batch,
+                                         dim_customers=read_table(spark, export, "dim_customers"))
+    total = sum(r.total_faults for r in inc.result(spark).collect())
+    assert total == 2 * sum(r.total_faults for r in once.collect())
