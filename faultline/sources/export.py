@@ -21,9 +21,14 @@ def table_path(location: str, name: str) -> str:
 _SCHEMAS: dict[tuple[str, tuple[int, ...]], T.StructType] = {}
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
-    """Bytes, files and modification time of the data under `path`; any rewrite changes it."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _fingerprint(spark: SparkSession, path: str) -> tuple[int, ...] | None:
+    """Bytes, files and modification time of the data under `path`; any rewrite
+    changes it. None when the session has no JVM gateway (Spark Connect)."""
+    try:
+        jvm = spark._jvm
+    except AttributeError:
+        return None
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     status = fs.getFileStatus(jpath)
     if not status.isDirectory():
@@ -38,7 +43,10 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     Reading footers runs a small Spark job, so the schema is remembered for as
     long as the stored files keep the same size, count and modification time.
     """
-    key = (path, _fingerprint(spark, path))
+    fingerprint = _fingerprint(spark, path)
+    if fingerprint is None:
+        return spark.read.parquet(path).schema
+    key = (path, fingerprint)
     if key not in _SCHEMAS:
         _SCHEMAS[key] = spark.read.parquet(path).schema
     return _SCHEMAS[key]
