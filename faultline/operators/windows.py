@@ -68,3 +68,17 @@ def number_rows(
     """
     keyed = df.withColumn("_everything", F.lit(0))
     return occurrence_number(keyed, "_everything", order_by, tiebreak, name, block).drop("_everything")
+
+
+def running_total(
+    df: DataFrame, value: str, partition_by: list[str], order_by: list[str], name: str = "running_total"
+) -> DataFrame:
+    """Add the cumulative sum of `value` within each `partition_by` group, in
+    `order_by` order with NULLs first; rows that tie on the order count together
+    (the SQL default frame). Meant for aggregated rows, such as one row per month."""
+    window = (
+        Window.partitionBy(*partition_by)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return df.withColumn(name, F.sum(value).over(window))

@@ -154,3 +154,14 @@ def test_days_since_counts_from_today(spark):
         days_since(F.date_sub(F.current_date(), 3)).alias("three"), days_since(F.current_date()).alias("zero")
     ).first()
     assert (row.three, row.zero) == (3, 0)
+
+
+def test_running_total_matches_the_monthly_trend(spark):
+    from faultline.operators.windows import running_total
+    from faultline.plans import views
+    from tests.edge_data import edge_tables
+
+    t = edge_tables(spark)
+    trend = views.vw_monthly_order_trend(t["fact_orders"], t["dim_date"])
+    again = running_total(trend.drop("running_total"), "monthly_orders", ["order_type"], ["year", "month"])
+    assert sorted(again.collect()) == sorted(trend.collect())
