@@ -159,9 +159,10 @@ def test_days_since_counts_from_today(spark):
 def test_running_total_matches_the_monthly_trend(spark):
     from faultline.operators.windows import running_total
     from faultline.plans import views
+    from tests.conftest import normalise
     from tests.edge_data import edge_tables
 
     t = edge_tables(spark)
     trend = views.vw_monthly_order_trend(t["fact_orders"], t["dim_date"])
     again = running_total(trend.drop("running_total"), "monthly_orders", ["order_type"], ["year", "month"])
-    assert sorted(again.collect()) == sorted(trend.collect())
+    assert normalise(again.collect()) == normalise(trend.collect())
