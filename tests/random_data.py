@@ -41,7 +41,8 @@ def with_copies(rng: random.Random, rows: list[tuple], p=0.05) -> list[tuple]:
     return rows + [r for r in rows if rng.random() < p]
 
 
-def make_export(seed: int) -> str:
+def make_export(seed: int, hot: float = 0.0) -> dict[str, list[tuple]]:
+    """Rows of the six tables; with `hot`, that share of references points at key 1."""
     rng = random.Random(seed)
     customers = with_copies(rng, [
         (f"CUST{i:05d}", maybe(rng, f"Name {i % 9}"), maybe(rng, rng.choice(REGIONS)), maybe(rng, "AB1 2CD"),
@@ -54,7 +55,9 @@ def make_export(seed: int) -> str:
 
     def ref(prefix, width, top):
         roll = rng.random()
-        return None if roll < 0.05 else f"{prefix}{rng.randint(1, top):0{width}d}"
+        if roll < 0.05:
+            return None
+        return f"{prefix}{1 if roll < 0.05 + hot else rng.randint(1, top):0{width}d}"
 
     orders = with_copies(rng, [
         (f"ORD{i:06d}", ref("CUST", 5, 45), ref("EXC", 3, 7), ref("ENG", 4, 14), day_key(rng),
@@ -80,9 +83,9 @@ def make_export(seed: int) -> str:
             "fact_orders": orders, "fact_fault_tickets": tickets, "fact_engineer_visits": visits}
 
 
-def write_export(spark: SparkSession, seed: int) -> str:
+def write_export(spark: SparkSession, seed: int, hot: float = 0.0) -> str:
     """A folder holding one random export (seeded, so reproducible)."""
     folder = tempfile.mkdtemp(prefix=f"random-export-{seed}-", dir="/tmp")
-    for name, rows in make_export(seed).items():
+    for name, rows in make_export(seed, hot).items():
         spark.createDataFrame(rows, SOURCE_TABLES[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
