@@ -132,9 +132,9 @@ class Warehouse:
         committed = [v for v, ok in self._versions(name) if ok and v < version]
         return committed[-1] if committed else None
 
-    def read_version(self, name: str, version: int) -> DataFrame:
-        """Content of one committed version of `name`."""
-        return self.spark.read.parquet(self._version_path(name, version))
+    def read_version(self, name: str, version: int, session: SparkSession | None = None) -> DataFrame:
+        """Content of one committed version of `name`, read in `session` (default: the warehouse's)."""
+        return (session or self.spark).read.parquet(self._version_path(name, version))
 
     def write(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Write `df` as the next version of `name` (or as the given version, which

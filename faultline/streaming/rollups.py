@@ -68,7 +68,7 @@ class IncrementalView:
         spark = batch.sparkSession
         previous = self.store.current_version(ROLLUP)
         if previous is not None:
-            stored = self.store.read_version(ROLLUP, previous)
+            stored = self.store.read_version(ROLLUP, previous, session=spark)
             last = stored.agg(F.max(BATCH)).first()[0]
             if last is not None and last >= batch_id:
                 return
@@ -94,7 +94,7 @@ class IncrementalView:
             empty = spark.createDataFrame([], WAREHOUSE_TABLES[self.fact])
             rollup = self.view.rollup_frame(spark, **{self.fact: empty}, **self._dimensions(spark))
         else:
-            rollup = self.store.read_version(ROLLUP, version).drop(BATCH)
+            rollup = self.store.read_version(ROLLUP, version, session=spark).drop(BATCH)
         return self.view.finish_frame(spark, rollup)
 
     def _dimensions(self, spark: SparkSession) -> dict[str, DataFrame]:
