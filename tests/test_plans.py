@@ -35,9 +35,14 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_only_the_calendar_is_broadcast_by_hint(spark):
     export = str(data_dir() / "sf0.001")
-    trend = jobs.vw_monthly_order_trend(spark, export)
-    text = trend._jdf.queryExecution().optimizedPlan().toString()
-    assert "BROADCAST" in text.upper()
+
+    def hinted(df) -> bool:
+        return "BROADCAST" in df._jdf.queryExecution().optimizedPlan().toString().upper()
+
+    assert hinted(jobs.vw_monthly_order_trend(spark, export))
+    for job in (jobs.vw_sla_compliance, jobs.vw_engineer_fault_performance, jobs.vw_engineer_visit_performance,
+                jobs.vw_repeat_fault_rate, jobs.approx_faulty_customers_by_region, jobs.exchange_fault_rate):
+        assert not hinted(job(spark, export)), job.__name__
 
 
 def test_facts_are_aggregated_before_the_dimension_join(spark):
