@@ -80,11 +80,14 @@ class IncrementalView:
 
     def start(self, source: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
-        """Start the stream: all available rows then stop (the default), or every
-        `processing_time` interval until stopped."""
+        """Start the stream: every `processing_time` interval until stopped when
+        given; else all available rows then stop (the default), or, with
+        `available_now=False`, one micro-batch after another until stopped."""
         writer = source.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
-            availableNow=available_now)
+        if processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        elif available_now:
+            writer = writer.trigger(availableNow=True)
         return writer.start()
 
     def result(self, spark: SparkSession) -> DataFrame:

@@ -104,3 +104,21 @@ def test_replay_after_a_write_that_stopped_midway(spark):
                                          dim_customers=read_table(spark, export, "dim_customers"))
     total = sum(r.total_faults for r in inc.result(spark).collect())
     assert total == 2 * sum(r.total_faults for r in once.collect())
+
+
+def test_continuous_stream_keeps_running_until_stopped(spark):
+    export = str(data_dir() / "sf0.001")
+    work = tempfile.mkdtemp(prefix="continuous-", dir="/tmp")
+    inc = IncrementalView(views.ENGINEER_VISIT_PERFORMANCE, "fact_engineer_visits",
+                          {"dim_engineers": lambda s: read_table(s, export, "dim_engineers")},
+                          Warehouse(spark, f"{work}/store", database="t_continuous"), f"{work}/checkpoint")
+    query = inc.start(fact_stream(spark, f"{export}/fact_engineer_visits.parquet", "fact_engineer_visits"),
+                      available_now=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    expected = views.vw_engineer_visit_performance(read_table(spark, export, "fact_engineer_visits"),
+                                                   read_table(spark, export, "dim_engineers"))
+    assert normalise(inc.result(spark).collect()) == normalise(expected.collect())
