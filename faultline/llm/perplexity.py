@@ -148,7 +148,8 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.999, k
     threshold, and every document with text is accepted.
     """
     ids = trusted_ids.select(F.col(key).alias(key)).distinct()
-    models = fit(docs.select(key, text, lang).join(ids, key, "left_semi"), text, lang)
+    # Merging sorts text by key at every size; the ids are too many to send everywhere.
+    models = fit(docs.select(key, text, lang).join(ids.hint("merge"), key, "left_semi"), text, lang)
     seen = add_perplexity(docs.select(key, text, lang), models, text, lang)
     limits = {
         row["model"]: row["threshold"]

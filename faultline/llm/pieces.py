@@ -30,7 +30,7 @@ CHECK_EVERY = 64
 class PieceCodec:
     """Encodes and decodes with the pieces and scores of a public vocabulary file."""
 
-    def __init__(self, model_file: str, limit: int = 800_000):
+    def __init__(self, model_file: str, limit: int = 600_000):
         sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
         pieces, scores, self.bytes = {}, [], {}
         self.text_of: list[bytes] = []
