@@ -69,7 +69,7 @@ def document_toxicity(spark: SparkSession, corpus: str) -> DataFrame:
     docs = read(spark, corpus, "documents").select("doc_id", "text")
     table = perplexity.fit(docs.withColumn("lang", F.lit(None).cast("string")))[None]
     labels = read(spark, corpus, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"), table)
+    model = toxicity.fit(docs, labels, table)
     return toxicity.score(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.batches import WordTable, map_texts, slices
 from faultline.llm.perplexity import SPACE, SYMBOLS, symbol_classes
+from faultline.sources.warehouse import materialize
 
 # Letters that digits and signs are commonly written for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -105,11 +106,12 @@ def written_words(text: str) -> list[str]:
     return _SPACED.sub(lambda m: re.sub(r"[ .\-_*]", "", m[0]), text.lower()).split()
 
 
-def features_of(word: str) -> list[int]:
+def features_of(word: str) -> tuple[int, ...]:
     """The restored word and its beginnings of four, five and six letters, hashed."""
     if not word:
-        return []
-    return [zlib.crc32(f.encode()) % FEATURES for f in (word, *(f"{word[:n]}*" for n in (4, 5, 6) if len(word) > n))]
+        return ()
+    beginnings = (f"{word[:n]}*" for n in (4, 5, 6) if len(word) > n)
+    return tuple(zlib.crc32(f.encode("utf-8", "replace")) % FEATURES for f in (word, *beginnings))
 
 
 @dataclass
@@ -121,62 +123,77 @@ class ToxicityModel:
     intercept: float
 
 
-def _document_features(channel: Channel, known: dict[str, list[int]], text: str) -> np.ndarray:
-    found = []
-    for word in written_words(text):
-        if word not in known:
-            if len(known) > 500_000:
-                known.clear()
-            known[word] = features_of(channel.restore(word))
-        found += known[word]
-    return np.array(found, np.int64)
+class _Known(dict):
+    """What `describe` says of each word, asked once per word and kept for a while."""
 
+    def __init__(self, describe: Callable[[str], tuple[int, ...]], limit: int = 500_000):
+        super().__init__()
+        self.describe, self.limit = describe, limit
 
-def fit(labelled: DataFrame, table: np.ndarray, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
-    """Learn from `labelled`, whose column `label` is 1 for a toxic text and 0 for others.
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= self.limit:
+            self.clear()
+        found = self[word] = self.describe(word)
+        return found
+
+
+def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text", label: str = "toxic",
+        key: str = "doc_id") -> ToxicityModel:
+    """Learn from the `docs` that `labels` marks, with 1 for a toxic text and 0 for others.
 
-    Rows with a null text or label are left out. Without both labels present, every
-    text scores the share of toxic ones (a half if there are no rows).
+    Rows with a null text or label are left out. Features are chosen from all labelled
+    documents, the regression is fitted on at most MOST_FITTED of them. Without both
+    labels present, every text scores the share of toxic ones (a half if there are none).
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).dropna(
-        subset=["text", "label"])
-    shared = labelled.sparkSession.sparkContext.broadcast(table)
+    marked = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        channel, known = Channel(shared.value), {}
+        channel = Channel(shared.value)
+        known = _Known(lambda word: features_of(channel.restore(word)))
         counts = np.zeros((2, FEATURES + 1), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 for value, toxic in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
-                    counts[int(toxic == 1), np.unique(_document_features(channel, known, value))] += 1
-                    counts[int(toxic == 1), FEATURES] += 1
+                    found = {FEATURES}.union(*map(known.__getitem__, set(written_words(value))))
+                    counts[int(toxic == 1), np.fromiter(found, np.int64)] += 1
         used = np.flatnonzero(counts.sum(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[1, used]), pa.array(counts[0, used])],
                                          ["feature", "toxic", "clean"])
 
-    counts = rows.mapInArrow(present, "feature long, toxic long, clean long").groupBy("feature").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # The last feature is in every document. Merging works alike for any number of labels.
+    counts = materialize(
+        texts.join(marked.hint("merge"), "key").select("text", "label")
+        .mapInArrow(present, "feature long, toxic long, clean long").groupBy("feature")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     total = counts.where(F.col("feature") == FEATURES).first()
     if total is None or not total.toxic or not total.clean:
         share = 0.5 if total is None else total.toxic / (total.toxic + total.clean)
-        return ToxicityModel(table, {}, float(np.clip(np.log(share / (1 - share)), -20, 20)) if 0 < share < 1 else 40 * share - 20)
+        return ToxicityModel(table, {}, {0.0: -20.0, 0.5: 0.0, 1.0: 20.0}[share])
     expected = (F.col("toxic") + F.col("clean")) * (total.toxic / (total.toxic + total.clean))
     telling = counts.where(F.col("feature") != FEATURES).orderBy(
         F.desc((F.col("toxic") - expected) / F.sqrt(expected + 1)), "feature").limit(SELECTED)
     chosen = [r.feature for r in telling.select("feature").collect()]
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        channel, known = Channel(shared.value), {}
+        channel, column = Channel(shared.value), {f: i for i, f in enumerate(chosen)}
+        known = _Known(lambda word: tuple(column[f] for f in features_of(channel.restore(word)) if f in column))
         for batch in batches:
             for part in slices(batch, "text"):
                 counted = []
                 for value in part.column("text").to_pylist():
-                    found = np.bincount(_document_features(channel, known, value), minlength=FEATURES)[chosen]
+                    found = np.zeros(len(chosen), np.int64)
+                    for columns in filter(None, map(known.__getitem__, written_words(value))):
+                        found[[*columns]] += 1
                     counted.append(np.minimum(found, 255).astype(np.uint8).tobytes())
                 yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), pa.array(counted)], ["label", "found"])
 
-    sample = rows.join(rows.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(MOST_FITTED), "key", "left_semi")
-    fitted = sample.mapInArrow(occurrences, "label int, found binary").toPandas()
+    sample = marked.orderBy(F.xxhash64("key"), "key", "label").limit(MOST_FITTED)
+    fitted = texts.join(F.broadcast(sample), "key").select("text", "label").mapInArrow(
+        occurrences, "label int, found binary").toPandas()
+    if fitted.empty:
+        return ToxicityModel(table, {}, float(np.log(total.toxic / total.clean)))
     x = np.frombuffer(b"".join(fitted["found"]), np.uint8).reshape(-1, len(chosen))
     weights, intercept = logistic_regression(x, (fitted["label"] == 1).to_numpy(np.float64))
     return ToxicityModel(table, dict(zip(chosen, weights.tolist())), intercept)
