@@ -56,7 +56,7 @@ class Channel:
         core = word.strip(_EDGES)
         if core.isalpha() and not _stretched(core):
             return core
-        return "".join(c for c in self._search(word) if c.isalpha()) if any(map(_may_be_letter, word)) else ""
+        return "".join(c for c in self._search(word.rstrip("!?.,;:")) if c.isalpha()) if any(map(_may_be_letter, word)) else ""
 
     def _search(self, word: str) -> str:
         # Best cost and spelling for each pair of last symbols.
