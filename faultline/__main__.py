@@ -4,6 +4,8 @@
         Load the seven tables, publish the views and write the dashboard datasets.
     python -m faultline report NAME EXPORT_DIR OUTPUT_DIR
         Write one report (any job in faultline.jobs, e.g. vw_sla_compliance) as Parquet.
+        --page 2 chooses a page of dashboard_page, and --select London --select Wales the
+        regions, teams or customer types of a report that has a slicer.
     python -m faultline stream NAME EXPORT_DIR [--every "1 minute"]
         Bring an incremental view (e.g. sla_compliance_stream) up to date, or keep it current.
     python -m faultline list
@@ -48,6 +50,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     p_report.add_argument("name")
     p_report.add_argument("export_dir")
     p_report.add_argument("output_dir")
+    p_report.add_argument("--page", type=int, choices=(1, 2, 3))
+    p_report.add_argument("--select", action="append", metavar="VALUE", help="slicer value; repeat for several")
     p_stream = commands.add_parser("stream", help="run an incremental view")
     p_stream.add_argument("name", choices=sorted(jobs.STREAMED_VIEWS))
     p_stream.add_argument("export_dir")
@@ -67,7 +71,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         available = reports()
         if args.name not in available:
             parser.error(f"unknown report {args.name}; see `faultline list`")
-        available[args.name](spark, args.export_dir).write.mode("errorifexists").parquet(args.output_dir)
+        job = available[args.name]
+        accepted = inspect.signature(job).parameters
+        slicer = next((p for p in ("selection", "regions", "teams", "customer_types") if p in accepted), "selection")
+        options = {k: v for k, v in (("page", args.page), (slicer, args.select)) if v is not None}
+        if unknown := options.keys() - accepted.keys():
+            parser.error(f"report {args.name} has no {' or '.join(sorted(unknown))}")
+        job(spark, args.export_dir, **options).write.mode("errorifexists").parquet(args.output_dir)
     elif args.command == "stream":
         inc = jobs.incremental_view(spark, args.export_dir, args.name)
         _, fact, _ = jobs.STREAMED_VIEWS[args.name]

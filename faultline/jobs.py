@@ -9,12 +9,14 @@ write (loads, refreshes, streams) take their target from the session (see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.functions import dialect
 from faultline.operators import hierarchy, quality, rederive
-from faultline.operators.calendar import build_calendar
-from faultline.plans import dashboard, findings, refresh, views
+from faultline.operators.calendar import REPORTING_END, REPORTING_START, build_calendar
+from faultline.plans import dashboard, findings, operations, refresh, views
 from faultline.sources.export import describe_columns, read_export, read_table, table_path
 from faultline.sources.warehouse import Warehouse, default_location, stable_name
 from faultline.streaming.rollups import IncrementalView, fact_stream
@@ -26,31 +28,37 @@ def _tables(spark: SparkSession, export_dir: str, *names: str) -> list[DataFrame
 
 # --- published views ---------------------------------------------------------
 
+def _published(name: str, view: DataFrame) -> DataFrame:
+    """`view`, which the session's SQL can from now on read under `name`."""
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def vw_sla_compliance(spark: SparkSession, export_dir: str) -> DataFrame:
     """SLA breach and compliance rates by customer region and order type."""
-    return views.vw_sla_compliance(*_tables(spark, export_dir, "fact_orders", "dim_customers"))
+    return _published("vw_sla_compliance", views.vw_sla_compliance(*_tables(spark, export_dir, "fact_orders", "dim_customers")))
 
 
 def vw_engineer_fault_performance(spark: SparkSession, export_dir: str) -> DataFrame:
     """Tickets, resolution hours and repeats per engineer name, region and team."""
-    return views.vw_engineer_fault_performance(*_tables(spark, export_dir, "fact_fault_tickets", "dim_engineers"))
+    return _published("vw_engineer_fault_performance", views.vw_engineer_fault_performance(*_tables(spark, export_dir, "fact_fault_tickets", "dim_engineers")))
 
 
 def vw_monthly_order_trend(spark: SparkSession, export_dir: str) -> DataFrame:
     """Monthly orders per type over the 2024-2025 calendar with running totals."""
-    return views.vw_monthly_order_trend(*_tables(spark, export_dir, "fact_orders", "dim_date"))
+    return _published("vw_monthly_order_trend", views.vw_monthly_order_trend(*_tables(spark, export_dir, "fact_orders", "dim_date")))
 
 
 def vw_engineer_visit_performance(spark: SparkSession, export_dir: str) -> DataFrame:
     """Visit counts, completion rate and travel time per engineer name, region and team."""
-    return views.vw_engineer_visit_performance(
+    return _published("vw_engineer_visit_performance", views.vw_engineer_visit_performance(
         *_tables(spark, export_dir, "fact_engineer_visits", "dim_engineers")
-    )
+    ))
 
 
 def vw_repeat_fault_rate(spark: SparkSession, export_dir: str) -> DataFrame:
     """Repeat fault rate and resolution hours by customer region and type."""
-    return views.vw_repeat_fault_rate(*_tables(spark, export_dir, "fact_fault_tickets", "dim_customers"))
+    return _published("vw_repeat_fault_rate", views.vw_repeat_fault_rate(*_tables(spark, export_dir, "fact_fault_tickets", "dim_customers")))
 
 
 # --- dashboard datasets ----------------------------------------------------------
@@ -118,6 +126,16 @@ def dashboard_page(spark: SparkSession, export_dir: str, page: int = 1, selectio
     return dashboard.page_rows(page, dashboard.dashboard_page(tables, page, selection))
 
 
+def engineer_page(spark: SparkSession, export_dir: str, selection: list[str] | None = None) -> DataFrame:
+    """The engineer performance page, for all teams or the selected ones."""
+    return dashboard_page(spark, export_dir, 2, selection)
+
+
+def fault_page(spark: SparkSession, export_dir: str, selection: list[str] | None = None) -> DataFrame:
+    """The fault analysis page, for all customer types or the selected ones."""
+    return dashboard_page(spark, export_dir, 3, selection)
+
+
 # --- findings ------------------------------------------------------------------------
 
 def worst_sla_region(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -170,6 +188,30 @@ def exchange_fault_rate(spark: SparkSession, export_dir: str) -> DataFrame:
     return findings.exchange_fault_rate(*_tables(spark, export_dir, "fact_fault_tickets", "dim_exchanges"))
 
 
+# --- work lists and trends ---------------------------------------------------------------
+
+def overdue_orders(spark: SparkSession, export_dir: str, as_of: dt.date = REPORTING_END) -> DataFrame:
+    """Pending orders past their SLA target on a day."""
+    return operations.overdue_orders(*_tables(spark, export_dir, "fact_orders", "dim_customers"), as_of)
+
+
+def first_visit_fix_rate(spark: SparkSession, export_dir: str) -> DataFrame:
+    """How often work is fixed on the first day an engineer completes a visit for it."""
+    return operations.first_visit_fix_rate(
+        *_tables(spark, export_dir, "fact_engineer_visits", "fact_orders", "fact_fault_tickets"))
+
+
+def fault_backlog_by_day(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Faults reported, resolved and open on each calendar day per customer region."""
+    return operations.fault_backlog_by_day(*_tables(spark, export_dir, "fact_fault_tickets", "dim_customers", "dim_date"))
+
+
+def calendar_dimension(spark: SparkSession, export_dir: str, first: dt.date = REPORTING_START,
+                       last: dt.date = REPORTING_END) -> DataFrame:
+    """The reporting calendar, with the number of orders on each day."""
+    return operations.calendar_with_orders(build_calendar(spark, first, last), *_tables(spark, export_dir, "fact_orders"))
+
+
 # --- re-derived columns ----------------------------------------------------------------
 
 def sla_evaluation(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -272,7 +314,8 @@ def incremental_view(spark: SparkSession, export_dir: str, name: str) -> Increme
     view, fact, dimension = STREAMED_VIEWS[name]
     tag = stable_name(export_dir)
     base = default_location(spark, f"incremental/{name}/{tag}")
-    store = Warehouse(spark, f"{base}/store", database=f"faultline_{name}_{tag}")
+    store = Warehouse(spark, f"{base}/store", database=f"faultline_{name}_{tag}", keep=3)
+
     def load(session: SparkSession) -> DataFrame:
         return _tables(session, export_dir, dimension)[0]
 

@@ -143,10 +143,19 @@ def with_repeat_fault(df: DataFrame, key: str, order_by: Column | str, tiebreak:
 
 
 def build_tickets(raw: DataFrame) -> DataFrame:
-    """fact_fault_tickets from raw ticket rows. The repeat flag numbers each
-    customer's tickets by ticket number and applies the optional repeat_gate."""
-    gate = F.col("repeat_gate") if "repeat_gate" in raw.columns else None
-    flagged = with_repeat_fault(raw, "customer_no", "ticket_no", "ticket_no", gate)
+    """fact_fault_tickets from raw ticket rows.
+
+    Hours are rounded to one decimal before the resolved day is taken from them. A
+    ticket is a repeat fault unless its number is its customer's lowest (customers
+    without a number count as one); copies share their flag. The optional repeat_gate
+    of the raw rows must hold as well.
+    """
+    first = raw.groupBy("customer_no").agg(F.min("ticket_no").alias("_first_no")).withColumnRenamed("customer_no", "_customer_no")
+    repeat = ~F.coalesce(F.col("ticket_no") == F.col("_first_no"), F.lit(False))
+    if "repeat_gate" in raw.columns:
+        repeat &= F.col("repeat_gate")
+    rounded = raw.withColumn("resolution_time_hours", F.round(F.col("resolution_time_hours").cast("double"), 1))
+    flagged = rounded.join(first, F.col("customer_no").eqNullSafe(F.col("_customer_no")))
     return flagged.select(
         ticket_key("ticket_no").alias("ticket_id"),
         customer_key("customer_no").alias("customer_id"),
@@ -154,9 +163,8 @@ def build_tickets(raw: DataFrame) -> DataFrame:
         engineer_key("engineer_no").alias("engineer_id"),
         date_key("reported_date").alias("reported_date_id"),
         date_key(resolved_day("reported_date", "resolution_time_hours")).alias("resolved_date_id"),
-        "fault_type",
-        F.col("resolution_time_hours").cast("double").alias("resolution_time_hours"),
-        "repeat_fault",
+        "fault_type", "resolution_time_hours",
+        repeat.alias("repeat_fault"),
     ).to(FACT_FAULT_TICKETS)
 
 

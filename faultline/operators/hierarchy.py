@@ -1,8 +1,8 @@
-"""Walking a parent-child hierarchy top-down with a recursive query.
+"""Walking the service network top-down with a recursive query.
 
-Spark evaluates `WITH RECURSIVE` as a loop of joins between the rows found at
-the previous depth and the edge table, so each level is one distributed join;
-the number of iterations is the depth of the hierarchy, not its size.
+Only inner nodes take part in the recursion, a loop of joins with one step per
+level. Exchanges and customers, by far the most nodes, are attached to their
+regions by one ordinary join.
 """
 
 from __future__ import annotations
@@ -13,63 +13,57 @@ from pyspark.sql import functions as F
 from faultline.sources.warehouse import materialize
 
 NETWORK_ROOT = "United Kingdom"
+NO_REGION = "No region"
 
+# LIMIT ALL lifts the number of rows that a recursion may return by default.
 _WALK = """
 WITH RECURSIVE walk(node_id, node_kind, parent_id, depth, path) AS (
   SELECT node_id, node_kind, parent_id, CAST(0 AS BIGINT), node_id
   FROM {edges} WHERE parent_id IS NULL
   UNION ALL
   SELECT e.node_id, e.node_kind, e.parent_id, w.depth + 1, concat(w.path, ' / ', e.node_id)
-  FROM walk AS w JOIN {edges} AS e ON e.parent_id = w.node_id
+  FROM walk AS w JOIN {edges} AS e ON e.parent_id = w.node_id AND e.parent_kind = w.node_kind
 )
-SELECT node_id, node_kind, parent_id, depth, path FROM walk"""
+SELECT node_id, node_kind, parent_id, depth, path FROM walk LIMIT ALL"""
 
 
 def walk_down(edges: DataFrame) -> DataFrame:
     """Every node reachable from a root, with its depth (roots are 0) and the path
-    of node ids from its root. `edges` has parent_id, node_id and node_kind; rows
-    with a NULL parent_id are the roots."""
+    of node ids from its root. `edges` has parent_kind, parent_id, node_kind and
+    node_id; a node is known by its kind and id together, and rows with a NULL
+    parent_id are the roots."""
     return edges.sparkSession.sql(_WALK, edges=edges)
 
 
-def network_edges(exchanges: DataFrame, customers: DataFrame, root: str = NETWORK_ROOT) -> DataFrame:
-    """The service network as parent-child edges: the root, its regions (as found on
-    exchanges and customers, text compared exactly), and under each region its
-    exchanges and customers. Customers without a region have no parent and are left
-    out; repeated rows give one edge."""
-    region_children = exchanges.select(
-        F.col("region").alias("parent_id"), F.col("exchange_id").alias("node_id"), F.lit("exchange").alias("node_kind")
-    ).unionByName(customers.select(
-        F.col("region").alias("parent_id"), F.col("customer_id").alias("node_id"), F.lit("customer").alias("node_kind")
-    )).filter(F.col("parent_id").isNotNull() & F.col("node_id").isNotNull())
-    regions = region_children.select(
-        F.lit(root).alias("parent_id"), F.col("parent_id").alias("node_id"), F.lit("region").alias("node_kind"))
-    top = exchanges.sparkSession.createDataFrame([(None, root, "network")], "parent_id string, node_id string, node_kind string")
-    return top.unionByName(regions).unionByName(region_children).distinct()
+def network_hierarchy(exchanges: DataFrame, customers: DataFrame, root: str = NETWORK_ROOT) -> DataFrame:
+    """The network from the root over its regions (as found on exchanges and
+    customers, text compared exactly) to exchanges and customers.
 
-
-def network_hierarchy(exchanges: DataFrame, customers: DataFrame) -> DataFrame:
-    """The network walked from the root down to exchanges and customers.
-
-    The edge table is computed once and checkpointed, since every step of the
-    recursion reads it again.
+    Those without a region hang under a node of their own kind, 'unassigned'.
+    Repeated rows give one node.
     """
-    return walk_down(materialize(network_edges(exchanges, customers)))
+    leaves = exchanges.select("region", F.lit("exchange").alias("kind"), F.col("exchange_id").alias("leaf")).unionByName(
+        customers.select("region", F.lit("customer").alias("kind"), F.col("customer_id").alias("leaf"))).distinct()
+    region_id, region_kind = F.coalesce("region", F.lit(NO_REGION)), F.when(F.col("region").isNull(), "unassigned").otherwise("region")
+    regions = leaves.select("region").distinct().select(
+        F.lit("network").alias("parent_kind"), F.lit(root).alias("parent_id"), region_kind.alias("node_kind"), region_id.alias("node_id"))
+    top = exchanges.sparkSession.createDataFrame(
+        [(None, None, "network", root)], "parent_kind string, parent_id string, node_kind string, node_id string")
+    inner = walk_down(materialize(top.unionByName(regions)))
+    attached = leaves.withColumns({"node_id": region_id, "node_kind": region_kind}).join(
+        inner.select("node_id", "node_kind", "depth", "path"), ["node_id", "node_kind"])
+    return inner.unionByName(attached.select(
+        F.col("leaf").alias("node_id"), F.col("kind").alias("node_kind"), F.col("node_id").alias("parent_id"),
+        (F.col("depth") + 1).alias("depth"), F.concat("path", F.lit(" / "), F.col("leaf")).alias("path")))
 
 
 NETWORK_HIERARCHY_DUCKDB = """
-WITH RECURSIVE edges AS (
-  SELECT DISTINCT * FROM (
-    SELECT CAST(NULL AS VARCHAR) AS parent_id, 'United Kingdom' AS node_id, 'network' AS node_kind
-    UNION ALL SELECT 'United Kingdom', region, 'region' FROM dim_exchanges WHERE region IS NOT NULL
-    UNION ALL SELECT 'United Kingdom', region, 'region' FROM dim_customers
-      WHERE region IS NOT NULL AND customer_id IS NOT NULL
-    UNION ALL SELECT region, exchange_id, 'exchange' FROM dim_exchanges WHERE region IS NOT NULL
-    UNION ALL SELECT region, customer_id, 'customer' FROM dim_customers
-      WHERE region IS NOT NULL AND customer_id IS NOT NULL)),
-walk(node_id, node_kind, parent_id, depth, path) AS (
-  SELECT node_id, node_kind, parent_id, CAST(0 AS BIGINT), node_id FROM edges WHERE parent_id IS NULL
-  UNION ALL
-  SELECT e.node_id, e.node_kind, e.parent_id, w.depth + 1, w.path || ' / ' || e.node_id
-  FROM walk w JOIN edges e ON e.parent_id = w.node_id)
-SELECT * FROM walk"""
+WITH leaves AS (
+  SELECT DISTINCT region, 'exchange' AS kind, exchange_id AS leaf FROM dim_exchanges
+  UNION ALL SELECT DISTINCT region, 'customer', customer_id FROM dim_customers)
+SELECT 'United Kingdom' AS node_id, 'network' AS node_kind, CAST(NULL AS VARCHAR) AS parent_id,
+       CAST(0 AS BIGINT) AS depth, 'United Kingdom' AS path
+UNION ALL SELECT DISTINCT coalesce(region, 'No region'), CASE WHEN region IS NULL THEN 'unassigned' ELSE 'region' END,
+       'United Kingdom', 1, 'United Kingdom / ' || coalesce(region, 'No region') FROM leaves
+UNION ALL SELECT leaf, kind, coalesce(region, 'No region'), 2,
+       'United Kingdom / ' || coalesce(region, 'No region') || ' / ' || leaf FROM leaves"""

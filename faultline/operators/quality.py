@@ -1,9 +1,7 @@
 """Checks that report problems in delivered tables without rejecting or changing rows.
 
-Both checks count fact rows (repeated rows count each time). References are
-first reduced to one row per distinct value with its row count, so the
-anti-join against the parents works on distinct keys, not on every fact row,
-and a hot key is folded by the map-side aggregate before any shuffle.
+Both checks count fact rows (repeated rows count each time). Values are counted by
+map-side aggregation before any shuffle, so a hot key costs one row per task.
 """
 
 from __future__ import annotations
@@ -39,74 +37,60 @@ DAY_KEYS = (
 RESULT_SCHEMA = "check string, table_name string, column_name string, problem_rows bigint"
 
 
-def _stack(df: DataFrame, table: str, check: str, columns: list[str]) -> DataFrame:
-    """One row per non-NULL cell of `columns`: (check, table_name, column_name, value as text)."""
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("cell")
-    return df.select(cells).select(
-        F.lit(check).alias("check"), F.lit(table).alias("table_name"), "cell.column_name", "cell.value"
-    ).filter(F.col("value").isNotNull())
+CALENDAR = "dim_date"
+BY_KEY = "key"
+
+
+def _cells(table: DataFrame, name: str) -> DataFrame:
+    """Every value of `table` that the checks compare: (parent, role, value as text).
+
+    The table's own key has the role 'key' under its own name. A reference, and a day
+    key, has its column's name under the table it refers to, and is left out if NULL.
+    A visit without exactly one parent gives one cell without a value.
+    """
+    def cell(parent: str, role: str, value: Column) -> Column:
+        return F.struct(F.lit(parent).alias("parent"), F.lit(role).alias("role"), value.cast("string").alias("value"))
+
+    refers = [(parent, column) for fact, column, parent in REFERENCES if fact == name]
+    refers += [(CALENDAR, column) for fact, column in DAY_KEYS if fact == name]
+    cells = [cell(name, BY_KEY, F.col(KEYS[name]))]
+    cells += [F.when(F.col(column).isNotNull(), cell(parent, f"{name}.{column}", F.col(column))) for parent, column in refers]
+    if name == "fact_engineer_visits":
+        cells.append(F.when(F.col("order_id").isNull() == F.col("ticket_id").isNull(), cell("", PARENT_COUNT, F.lit(None))))
+    return table.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*")
+
+
+PARENT_COUNT = "parent_count"
 
 
 def key_integrity(tables: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
-    """Twenty counts: orphan references (9), repeated keys (6 tables), visits with
-    both or neither parent (1) and day keys naming no calendar day (4).
-
-    All references and day keys are unpivoted into one stream of
-    (check, table, column, value) and counted per distinct value in a single
-    aggregation (hot values fold in the map-side partial aggregate); the
-    distinct values are then matched against every known key in one anti-join.
-    Each table is scanned once for these checks.
+    """Twenty counts of problem rows: orphan references, repeated keys, visits
+    without exactly one parent, and day keys outside `calendar`.
+
+    Reports problems only; no row is rejected or changed. NULL is never an orphan.
+
+    Each table is read once. All keys and references to them meet in one aggregation
+    by (parent, value), which counts how often every column holds the value: a
+    reference whose value no key has is an orphan, and surplus keys are repeats.
     """
-    spark = calendar.sparkSession
-    references = {}
-    for fact, column, parent in REFERENCES:
-        references.setdefault(fact, []).append(column)
-    day_keys = {}
-    for fact, column in DAY_KEYS:
-        day_keys.setdefault(fact, []).append(column)
-    cells = [_stack(tables[fact], fact, "orphan", cols) for fact, cols in references.items()]
-    cells += [_stack(tables[fact], fact, "outside_calendar", cols) for fact, cols in day_keys.items()]
-    value_counts = reduce(DataFrame.unionByName, cells).groupBy(
-        "check", "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-
-    known = [
-        tables[parent].select(F.lit(fact).alias("table_name"), F.lit(column).alias("column_name"),
-                              F.col(KEYS[parent]).alias("value"))
-        for fact, column, parent in REFERENCES
-    ]
-    day_ids = calendar.select(F.col("date_id").cast("string").alias("value"))
-    known += [day_ids.select(F.lit(fact).alias("table_name"), F.lit(column).alias("column_name"), "value")
-              for fact, column in DAY_KEYS]
-    unknown = value_counts.join(reduce(DataFrame.unionByName, known),
-                                ["table_name", "column_name", "value"], "left_anti")
-    problems = unknown.groupBy("check", "table_name", "column_name").agg(F.sum("n").alias("n"))
-
-    keys = reduce(DataFrame.unionByName, [
-        tables[t].select(F.lit(t).alias("table_name"), F.lit(KEYS[t]).alias("column_name"),
-                         F.col(KEYS[t]).alias("value"))
-        for t in SOURCE_TABLES
-    ])
-    repeated = keys.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "table_name", "column_name").agg((F.sum("n") - F.count("value")).alias("n")).withColumn(
-        "check", F.lit("repeated_key"))
-
-    visits = tables["fact_engineer_visits"]
-    both_or_neither = F.col("order_id").isNull() == F.col("ticket_id").isNull()
-    parents = visits.agg(F.count_if(both_or_neither).alias("n")).select(
-        F.lit("parent_count").alias("check"), F.lit("fact_engineer_visits").alias("table_name"),
-        F.lit("order_id,ticket_id").alias("column_name"), "n")
-
-    found = problems.unionByName(repeated).unionByName(parents)
-    checks = ([("orphan", f, c) for f, c, _ in REFERENCES]
-              + [("repeated_key", t, KEYS[t]) for t in SOURCE_TABLES]
-              + [("parent_count", "fact_engineer_visits", "order_id,ticket_id")]
-              + [("outside_calendar", f, c) for f, c in DAY_KEYS])
-    # Every check appears, with 0 when nothing was found; the list holds 20 rows.
-    listed = spark.createDataFrame([(*c, 0) for c in checks], "check string, table_name string, column_name string, n bigint")
-    return listed.unionByName(found.select("check", "table_name", "column_name", F.col("n").cast("bigint"))).groupBy(
-        "check", "table_name", "column_name").agg(F.sum("n").cast("bigint").alias("problem_rows"))
+    cells = reduce(DataFrame.unionByName, [_cells(df, name) for name, df in {**tables, CALENDAR: calendar}.items()
+                                           if name in SOURCE_TABLES or name == CALENDAR])
+    roles = [f"{fact}.{column}" for fact, column, _ in REFERENCES] + [f"{fact}.{column}" for fact, column in DAY_KEYS]
+    counted = cells.groupBy("parent", "value").agg(
+        *[F.count_if(F.col("role") == role).alias(role) for role in (BY_KEY, PARENT_COUNT, *roles)])
+    unknown, surplus = F.col(BY_KEY) == 0, F.col(BY_KEY) - F.when(F.col("value").isNull(), 0).otherwise(1)
+
+    def result(check: str, table: str, column: str, rows: Column) -> tuple[str, str, str, Column]:
+        return check, table, column, F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+
+    checks = [result("orphan", f, c, F.when(unknown, F.col(f"`{f}.{c}`"))) for f, c, _ in REFERENCES]
+    checks += [result("repeated_key", t, KEYS[t], F.when((F.col("parent") == t) & ~unknown, surplus)) for t in SOURCE_TABLES]
+    checks.append(result(PARENT_COUNT, "fact_engineer_visits", "order_id,ticket_id", F.col(PARENT_COUNT)))
+    checks += [result("outside_calendar", f, c, F.when(unknown, F.col(f"`{f}.{c}`"))) for f, c in DAY_KEYS]
+    totals = counted.agg(*[rows.alias(f"n{i}") for i, (*_, rows) in enumerate(checks)])
+    rows = [F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.col(f"n{i}").alias("problem_rows")) for i, (check, table, column, _) in enumerate(checks)]
+    return totals.select(F.explode(F.array(*rows)).alias("row")).select("row.*")
 
 
 def _in_domain(column: str, domain: tuple) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 20
+UNORDERED = (1 << 63) - 1
+"""Block of rows without an ordering value, behind all others."""
 
 
 def occurrence_number(
@@ -30,29 +32,25 @@ def occurrence_number(
     `block` bounds the rows a single window partition can hold when order_by
     values are distinct.
     """
-    order_col = F.col(order_by) if isinstance(order_by, str) else order_by
-    staged = df.withColumn("_order", order_col.cast("bigint")).withColumn(
-        "_block", F.floor(F.col("_order") / F.lit(block)).cast("bigint")
-    )
-    local = staged.withColumn(
-        "_local",
-        F.row_number().over(
-            Window.partitionBy(key, "_block").orderBy(F.col("_order").asc_nulls_last(), F.col(tiebreak))
-        ),
-    )
-    counts = staged.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(key).orderBy(F.col("_block").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        F.col(key).alias("_key"), F.col("_block").alias("_blk"),
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    cond = F.col(key).eqNullSafe(F.col("_key")) & F.col("_block").eqNullSafe(F.col("_blk"))
+    # Group and block as columns that are never NULL: window and join then ask for the
+    # same distribution, and the rows are shuffled once.
+    order_col = (F.col(order_by) if isinstance(order_by, str) else order_by).cast("bigint")
+    split = ["_keyless", "_key", "_block"]
+    staged = df.withColumns({
+        "_order": order_col,
+        "_keyless": F.col(key).isNull(),
+        "_key": F.coalesce(F.col(key).cast("string"), F.lit("")),
+        "_block": F.coalesce(F.floor(order_col / F.lit(block)).cast("bigint"), F.lit(UNORDERED)),
+    })
+    counts = staged.groupBy(*split).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_keyless", "_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*split, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*split).orderBy(F.col("_order").asc_nulls_last(), F.col(tiebreak))
     return (
-        local.join(offsets, cond, "inner")
+        staged.withColumn("_local", F.row_number().over(within))
+        .join(offsets, split)
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_order", "_block", "_local", "_key", "_blk", "_offset")
+        .select(*[c for c in df.columns if c != name], name)
     )
 
 

@@ -6,8 +6,14 @@ or of another type fails the read instead of being inferred or cast.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultline.schemas import SOURCE_TABLES, WAREHOUSE_TABLES, SchemaMismatch, schema_problems
 
@@ -52,16 +58,60 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     return _SCHEMAS[key]
 
 
+def _missing_or_wrong(stored: T.StructType, declared: T.StructType) -> list[str]:
+    return [p for p in schema_problems(stored, declared) if not p.startswith("undeclared")]
+
+
+# Part-file problems already looked for, by path, a fingerprint of the files and the schema.
+_CHECKED: dict[tuple, list[str]] = {}
+UNREADABLE = "unreadable"
+
+
+def part_file_problems(spark: SparkSession, path: str, declared: T.StructType) -> list[str]:
+    """Problems of single part files, which Spark would read as NULL columns.
+
+    Spark takes a table's schema from one of its files. Here the footers of all of
+    them are read, by tasks that return only what is wrong.
+    """
+    key = (path, _fingerprint(spark, path), declared.json())
+    if key[1] is None or key not in _CHECKED:
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for file in batch.column("file").to_pylist():
+                    try:
+                        filesystem, name = FileSystem.from_uri(file)
+                    except (pa.ArrowException, OSError, NotImplementedError):
+                        found.append((file, UNREADABLE))
+                        continue
+                    stored = from_arrow_schema(pq.read_schema(name, filesystem=filesystem))
+                    found += [(file, p) for p in _missing_or_wrong(stored, declared)]
+                yield pa.RecordBatch.from_pylist([{"file": f, "problem": p} for f, p in found],
+                                                 pa.schema([("file", pa.string()), ("problem", pa.string())]))
+
+        problems = []
+        if len(files) > 1:
+            listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+            for file, problem in listed.mapInArrow(check, "file string, problem string").collect():
+                # A store that only Spark can open: its own reader tells the schema.
+                found = _missing_or_wrong(spark.read.parquet(file).schema, declared) if problem == UNREADABLE else [problem]
+                problems += [f"{file}: {p}" for p in found]
+        _CHECKED[key] = problems
+    return _CHECKED[key]
+
+
 def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Every row of table `name` with its declared column names, order and types.
 
-    Raises SchemaMismatch when a declared column is missing from the stored data
+    Raises SchemaMismatch when a declared column is missing from any stored file
     or is stored with another type. Extra stored columns are not read.
     """
     declared = schema or WAREHOUSE_TABLES[name]
     path = table_path(location, name)
     stored = stored_schema(spark, path)
-    problems = [p for p in schema_problems(stored, declared) if not p.startswith("undeclared")]
+    problems = _missing_or_wrong(stored, declared) or part_file_problems(spark, path, declared)
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     return spark.read.schema(declared).parquet(path)

@@ -10,7 +10,8 @@ newest committed version, so:
 * a rerun after a stop simply writes the next version;
 * a merge can read the current version while writing the next.
 
-Earlier versions stay in place as history; expiring them is left to the
+Earlier versions stay in place as history. A warehouse opened with `keep` removes
+those beyond that number which it wrote itself; expiring others is left to the
 storage's retention policy.
 
 Each committed version is also registered in the Spark catalog as an external
@@ -22,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import tempfile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,24 +39,17 @@ def default_location(spark: SparkSession, name: str) -> str:
     """A folder for warehouse `name` in the session's shared storage.
 
     Uses `faultline.warehouse.dir` when set, else the session's checkpoint folder
-    (`spark.checkpoint.dir`), which a cluster points at shared storage. A local
-    session with neither gets a fresh temporary folder.
+    (see `checkpoint_dir`).
     """
     base = spark.conf.get("faultline.warehouse.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/faultline/{name}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new temporary folder only for a
-    local session that has none."""
+    """The session's checkpoint folder (`spark.checkpoint.dir`), or where that is unset,
+    a folder in its warehouse (`spark.sql.warehouse.dir`). A cluster shares both."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    folder = tempfile.mkdtemp(prefix="faultline-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -75,9 +68,16 @@ def stable_name(*parts: str) -> str:
 
 
 class Warehouse:
-    """Versioned tables under `location`, registered in catalog database `database`."""
+    """Versioned tables under `location`, registered in catalog database `database`.
 
-    def __init__(self, spark: SparkSession, location: str, database: str = "faultline"):
+    `keep` is the number of versions left of those that this object writes to a
+    table; by default all of them stay.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str = "faultline", keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("at least the newest version of a table must be kept")
+        self.keep, self._written = keep, {}
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = database
@@ -90,22 +90,17 @@ class Warehouse:
 
     # --- storage -----------------------------------------------------------
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
+    def _versions(self, name: str) -> list[int]:
+        """Versions of `name`, committed or not, from the newest down."""
         root = self._Path(f"{self.location}/{name}")
         if not self._fs.exists(root):
             return []
-        out = []
-        for status in self._fs.listStatus(root):
-            match = _VERSION.match(status.getPath().getName())
-            if status.isDirectory() and match:
-                committed = self._fs.exists(self._Path(status.getPath(), COMMIT_MARKER))
-                out.append((int(match.group(1)), committed))
-        return sorted(out)
+        found = (_VERSION.match(s.getPath().getName()) for s in self._fs.listStatus(root) if s.isDirectory())
+        return sorted((int(m.group(1)) for m in found if m), reverse=True)
 
     def current_version(self, name: str) -> int | None:
         """Newest committed version of `name`, or None when it was never loaded."""
-        committed = [v for v, ok in self._versions(name) if ok]
-        return committed[-1] if committed else None
+        return next((v for v in self._versions(name) if self.is_committed(name, v)), None)
 
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.location}/{name}/v{version:09d}"
@@ -125,12 +120,11 @@ class Warehouse:
 
     def is_committed(self, name: str, version: int) -> bool:
         """Whether `version` of `name` has committed."""
-        return (version, True) in self._versions(name)
+        return self._fs.exists(self._Path(self._version_path(name, version), COMMIT_MARKER))
 
     def latest_before(self, name: str, version: int) -> int | None:
         """Newest committed version of `name` below `version`."""
-        committed = [v for v, ok in self._versions(name) if ok and v < version]
-        return committed[-1] if committed else None
+        return next((v for v in self._versions(name) if v < version and self.is_committed(name, v)), None)
 
     def read_version(self, name: str, version: int, session: SparkSession | None = None) -> DataFrame:
         """Content of one committed version of `name`, read in `session` (default: the warehouse's)."""
@@ -149,16 +143,32 @@ class Warehouse:
             df = df.select(*declared.fieldNames())
         if version is None:
             existing = self._versions(name)
-            version = (existing[-1][0] if existing else 0) + 1
+            version = (existing[0] if existing else 0) + 1
         observation = Observation(f"rows_{name}_{version}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(self._version_path(name, version))
         self._register(name, version, declared or df.schema)
+        self._expire(name, version)
         return int(observation.get["rows"])
 
+    def _expire(self, name: str, version: int) -> None:
+        """Remove the oldest versions that this object wrote, beyond the number to keep."""
+        written = self._written.setdefault(name, [])
+        written.append(version)
+        while self.keep is not None and len(written) > self.keep:
+            self._fs.delete(self._Path(self._version_path(name, written.pop(0))), True)
+
     def _register(self, name: str, version: int, schema: T.StructType) -> None:
+        """Point the table's catalog entry at `version`. An entry with the same columns is
+        changed in one step, so the table can be read throughout."""
         qualified = f"`{self.database}`.`{name}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if self.spark.catalog.tableExists(qualified):
+            columns = [(f.name, f.dataType) for f in self.spark.table(qualified).schema]
+            if columns == [(f.name, f.dataType) for f in schema]:
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{self._version_path(name, version)}'")
+                self.spark.catalog.refreshTable(qualified)
+                return
+            self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(
             f"{self.database}.{name}", path=self._version_path(name, version), source="parquet", schema=schema
         )
@@ -237,18 +247,9 @@ class Warehouse:
         if declared is not None:
             check_schema(delivery.schema, declared, f"delivery for {name}")
         loaded = self.read(name)
-        columns = loaded.columns
-        incoming = one_row_per_key(delivery.select(*columns), key)
-        delivered_keys = incoming.select(F.col(key).alias("_delivered"))
-        kept = one_row_per_key(loaded, key).join(
-            delivered_keys, F.col(key).eqNullSafe(F.col("_delivered")), "left_anti"
-        )
-        self.write(name, incoming.unionByName(kept))
+        both = loaded.withColumn("_delivered", F.lit(False)).unionByName(
+            delivery.select(*loaded.columns).withColumn("_delivered", F.lit(True)))
+        others = [c for c in loaded.columns if c != key]
+        best = both.groupBy(key).agg(F.max(F.struct("_delivered", *others)).alias("_row"))
+        self.write(name, best.select(*[F.col(c) if c == key else F.col(f"_row.{c}").alias(c) for c in loaded.columns]))
         return self.read(name)
-
-
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per `key` value (NULL is one value): the greatest row of the key."""
-    others = [c for c in df.columns if c != key]
-    best = df.groupBy(key).agg(F.max(F.struct(*others)).alias("_row"))
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
