@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import cache
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -48,7 +49,7 @@ class WordEncoder:
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.limit:
             self.known = {}
-        self._learn([*{w for found in words for w in found if w not in self.known}])
+        self._learn([*set().union(*words).difference(self.known)])
         get = self.known.__getitem__
         end = np.array([END], "<u4").tobytes()
         return [np.frombuffer(b"".join([*map(get, found), end]), "<u4") for found in words]
@@ -58,7 +59,11 @@ class WordEncoder:
         self.known[""] = b""
         cores = [*map(_core, words)]
         new = {*cores, ",", "."} - self.known.keys()
-        letters = [w for w in new if w.isalpha()]
+        # Plain Latin letters need no normalising, so the tokenizer's model can take them.
+        plain = [w for w in new if w.isascii() and w.isalpha()]
+        tokenize = self.tokenizer.model.tokenize
+        self.known.update((w, pack(f"<{len(found)}I", *[t.id for t in found])) for w in plain if (found := tokenize(w)))
+        letters = [w for w in new if w.isalpha() and not w.isascii()]
         for k in range(0, len(letters), 1000):
             self._learn_letters(letters[k:k + 1000])
         self._learn_each([w for w in new if w not in self.known])
