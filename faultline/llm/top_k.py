@@ -95,11 +95,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     pivots = {r.dimensions: np.frombuffer(r.first).reshape(-1, r.dimensions)
               for r in sample.groupBy("dimensions").agg(F.min("first").alias("first")).collect() if r.dimensions}
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    # Every query goes to every part of the vectors, and each part is one task's.
-    parts = F.sequence(F.lit(0), F.lit(blocks.rdd.getNumPartitions() - 1))
+    # Every query goes to every part of the vectors. The number of tasks is fixed, as Spark
+    # would join small partitions that take long to search.
+    count = max(1, blocks.rdd.getNumPartitions())
+    parts, tasks = F.sequence(F.lit(0), F.lit(count - 1)), (2 * count, "dimensions", "part")
     sent = queries.select("dimensions", F.explode(parts).alias("part"), F.col("keys").alias("query_keys"),
                           F.col("components").alias("query_components"))
-    pairs = sent.join(blocks.withColumn("part", F.spark_partition_id()), ["dimensions", "part"])
+    pairs = sent.repartition(*tasks).join(
+        blocks.withColumn("part", F.spark_partition_id()).repartition(*tasks), ["dimensions", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
