@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.functions import dialect
 from faultline.operators import hierarchy, quality, rederive
 from faultline.operators.calendar import REPORTING_END, REPORTING_START, build_calendar
-from faultline.plans import dashboard, findings, operations, refresh, views
+from faultline.plans import dashboard, extract, findings, operations, refresh, standard, views
 from faultline.sources.export import describe_columns, read_export, read_table, table_path
 from faultline.sources.warehouse import Warehouse, default_location, stable_name
 from faultline.streaming.rollups import IncrementalView, fact_stream
@@ -272,6 +272,20 @@ def reporting_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
     return refresh.reporting_refresh(warehouse, refresh.source_tables(spark, export_dir))
 
 
+def standardised_load(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the six tables with one row per key and standard category values; report what
+    became of each delivered value."""
+    warehouse = _warehouse(spark, "standard", export_dir)
+    return standard.standardised_load(warehouse, read_export(spark, export_dir))
+
+
+def dashboard_extract(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write all visuals of the dashboard under every slicer value as one table, and read it."""
+    warehouse = _warehouse(spark, "extract", export_dir)
+    warehouse.write("dashboard_extract", extract.dashboard_extract(refresh.source_tables(spark, export_dir)))
+    return warehouse.read("dashboard_extract")
+
+
 # --- data quality ----------------------------------------------------------------------
 
 def key_integrity(spark: SparkSession, export_dir: str) -> DataFrame:

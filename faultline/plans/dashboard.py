@@ -44,10 +44,11 @@ def _sla_rollup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return views.SLA_COMPLIANCE.rollup_frame(orders.sparkSession, fact_orders=orders, dim_customers=customers)
 
 
-def kpis_from_view(v1: DataFrame) -> DataFrame:
+def kpis_from_view(v1: DataFrame, *by: str) -> DataFrame:
     """KPI cards from rows of vw_sla_compliance: total orders, breaches, the mean of
-    the per-group breach rates (exact, from their 2-decimal values) and the pooled rate."""
-    return v1.agg(
+    the per-group breach rates (exact, from their 2-decimal values) and the pooled rate.
+    One row, or one per value of the columns `by`."""
+    return v1.groupBy(*by).agg(
         F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce(F.sum("sla_breached_count"), F.lit(0)).cast("bigint").alias("sla_breaches"),
         exact_mean(F.sum(units("sla_breach_pct", 2)), F.count("sla_breach_pct"), 2, 2).alias(
@@ -62,18 +63,18 @@ def kpis_from_rollup(rollup: DataFrame) -> DataFrame:
     return kpis_from_view(views.SLA_COMPLIANCE.finish_frame(rollup.sparkSession, rollup))
 
 
-def compliance_by_region_from_rollup(rollup: DataFrame) -> DataFrame:
-    """Compliance % per region from the SLA rollup."""
+def compliance_by_region_from_rollup(rollup: DataFrame, *by: str) -> DataFrame:
+    """Compliance % per region (and value of the columns `by`) from the SLA rollup."""
     return (
-        rollup.groupBy("region")
+        rollup.groupBy(*by, "region")
         .agg(_sum0("total_orders"), _sum0("completed_orders"), _sum0("compliant_orders"))
         .withColumn("sla_compliance_pct", pct("compliant_orders", "completed_orders"))
     )
 
 
-def orders_vs_breaches_from_rollup(rollup: DataFrame) -> DataFrame:
-    """Orders and breaches per order type from the SLA rollup."""
-    return rollup.groupBy("order_type").agg(_sum0("total_orders"), _sum0("sla_breached_count"))
+def orders_vs_breaches_from_rollup(rollup: DataFrame, *by: str) -> DataFrame:
+    """Orders and breaches per order type (and value of the columns `by`) from the SLA rollup."""
+    return rollup.groupBy(*by, "order_type").agg(_sum0("total_orders"), _sum0("sla_breached_count"))
 
 
 def sla_kpis(orders: DataFrame, customers: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
@@ -131,18 +132,19 @@ def _fault_rollup(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def repeat_rate_from_rollup(rollup: DataFrame) -> DataFrame:
-    """Pooled repeat rate per region from the fault rollup (one row per region and type)."""
+def repeat_rate_from_rollup(rollup: DataFrame, *by: str) -> DataFrame:
+    """Pooled repeat rate per region (and value of the columns `by`) from the fault rollup,
+    which has one row per region and customer type."""
     return (
-        rollup.groupBy("region")
+        rollup.groupBy(*by, "region")
         .agg(_sum0("total_faults"), _sum0("repeat_faults"))
         .withColumn("repeat_fault_rate_pct", pct("repeat_faults", "total_faults"))
     )
 
 
-def faults_by_type_from_rollup(rollup: DataFrame) -> DataFrame:
-    """Fault tickets per customer type from the fault rollup."""
-    return rollup.groupBy("customer_type").agg(_sum0("total_faults"))
+def faults_by_type_from_rollup(rollup: DataFrame, *by: str) -> DataFrame:
+    """Fault tickets per customer type (and value of the columns `by`) from the fault rollup."""
+    return rollup.groupBy(*by, "customer_type").agg(_sum0("total_faults"))
 
 
 def repeat_rate_by_region(

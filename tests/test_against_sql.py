@@ -7,7 +7,7 @@ import pytest
 from faultline import jobs
 from faultline.functions import dialect
 from faultline.operators import hierarchy, quality, rederive
-from faultline.plans import dashboard, findings, views
+from faultline.plans import dashboard, findings, operations, standard, views
 from tests.conftest import assert_matches_sql, export_dirs
 
 CASES = {
@@ -55,6 +55,11 @@ CASES = {
     "exchange_fault_rate": (jobs.exchange_fault_rate, findings.EXCHANGE_FAULT_RATE_DUCKDB),
     "sla_flag_audit": (jobs.sla_flag_audit, quality.SLA_FLAG_AUDIT_DUCKDB),
     "repeat_flag_audit": (jobs.repeat_flag_audit, quality.REPEAT_FLAG_AUDIT_DUCKDB),
+    "overdue_orders": (jobs.overdue_orders, operations.OVERDUE_ORDERS_DUCKDB),
+    "first_visit_fix_rate": (jobs.first_visit_fix_rate, operations.FIRST_VISIT_FIX_RATE_DUCKDB),
+    "fault_backlog_by_day": (jobs.fault_backlog_by_day, operations.FAULT_BACKLOG_BY_DAY_DUCKDB),
+    "calendar_dimension": (jobs.calendar_dimension, operations.CALENDAR_DIMENSION_DUCKDB),
+    "standardised_load": (jobs.standardised_load, standard.STANDARDISED_LOAD_DUCKDB),
 }
 
 
