@@ -1,163 +1,227 @@
 """Document quality by perplexity under a Kneser-Ney model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model over a fixed
-alphabet of character classes, one per language. Every trusted document counts.
-Trigram counts are summed in shards by language and trigram; the classes bound
-the table at SYMBOLS ** 3 probabilities per language, small enough to send to
-every task whatever the size of the corpus. A document is rejected when its
-perplexity is above a quantile of the trusted documents in its own language.
+The model is an interpolated modified Kneser-Ney model of five character classes in
+a row, one per language, from all trusted documents. Its table of n-grams grows with
+that text, so it is never held in one place: counts are summed in shards, and
+documents meet their n-grams' weights in a join.
+
+Written as weights, the model is a sum. The log probability of a symbol is that of
+the shorter context, plus a weight for the context it backs off from, plus one for the
+n-gram if it was seen; an n-gram without a weight adds nothing. Contexts up to three
+symbols have a table of fixed size. Longer n-grams are looked up in a table of fixed
+size that holds the commonest, and only those it lacks are joined.
+
+Texts are read as rings, the end leading over a space to the start. Every n-gram is
+then also a context, as often as it occurs.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.batches import map_texts, slices
-
-SYMBOLS = 64
-SPACE = 0
-_PUNCTUATION = ".,'\"-:;!?()/"
+from faultline.llm.batches import held_out, map_texts, slices
+from faultline.llm.letters import SYMBOLS, discounts, kneser_ney, symbol_classes
+from faultline.sources.warehouse import materialize
+
+ORDER = 5
+SLOTS = 2_097_143
+"""Places in the table of common n-grams, a prime number. An n-gram has one place, and
+the commonest of those that share it is kept there."""
+STEP = 1 << 20
+"""Characters of a text that are looked up at once."""
+SALTS = 16
+"""Parts that the rows of one n-gram are dealt into when they are joined."""
 LEAST_TRUSTED = 100_000
-"""Trigrams of trusted text a language needs for a model of its own. Others share
+"""Characters of trusted text a language needs for a model of its own. Others share
 one model of all trusted text."""
 
 
-@cache
-def symbol_classes() -> np.ndarray:
-    """Class of every code point: white space 0, the letters a-z 1 to 26 in either
-    case, other letters spread over 27 to 46, digits 47, common punctuation marks
-    one class each, all else spread over 60 to 63."""
-    table = 60 + np.arange(0x110000, dtype=np.int64) % 4
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))
-        if kind[0] in "LM":
-            lower = ord(chr(code).lower()[0])
-            table[code] = lower - 96 if 97 <= lower <= 122 else 27 + lower % 20
-        elif kind[0] == "N":
-            table[code] = 47
-        elif kind[0] == "Z" or chr(code).isspace():
-            table[code] = SPACE
-    for i, mark in enumerate(_PUNCTUATION):
-        table[ord(mark)] = 48 + i
-    return table.astype(np.uint8)
-
-
-def trigrams(text: str) -> np.ndarray:
-    """Trigrams of `text` as numbers, with white space before its start and after its end."""
-    codes = np.frombuffer(f"  {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = symbol_classes()[codes].astype(np.int32)
-    return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-
-
-def count_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Occurrences of each trigram per language (null is a language of its own)."""
+def ring_grams(text: str) -> Iterator[np.ndarray]:
+    """The n-grams of ORDER symbols around the ring of `text`, as numbers, in parts."""
+    codes = np.frombuffer(f"{text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    ring = np.resize(symbol_classes()[codes], len(codes) + ORDER - 1)
+    for start in range(0, len(codes), STEP):
+        part = ring[start:start + STEP + ORDER - 1].astype(np.int64)
+        size = len(part) - ORDER + 1
+        grams = part[:size]
+        for i in range(1, ORDER):
+            grams = grams * SYMBOLS + part[i:i + size]
+        yield grams
+
+
+def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Occurrences `n` of each `gram` per `lang`; null is a language of its own."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str | None, np.ndarray] = {}
         for batch in batches:
             for part in slices(batch, "text"):
+                found: dict[str | None, list[np.ndarray]] = {}
                 for language, value in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
                     if value:
-                        if language not in totals:
-                            totals[language] = np.zeros(SYMBOLS ** 3, np.int64)
-                        np.add.at(totals[language], trigrams(value), 1)
-        for language, found in totals.items():
-            used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(used), pa.string()), pa.array(used), pa.array(found[used])],
-                ["lang", "trigram", "n"])
+                        found.setdefault(language, []).extend(ring_grams(value))
+                for language, grams in found.items():
+                    distinct, n = np.unique(np.concatenate(grams).astype(np.int32), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([language] * len(n), pa.string()), pa.array(distinct.astype(np.int64)), pa.array(n)],
+                        ["lang", "gram", "n"])
 
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = rows.mapInArrow(count, "lang string, trigram long, n long")
-    return counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each trigram's last symbol after its first two.
-
-    Interpolated modified Kneser-Ney: raw counts at the top order, numbers of
-    different preceding symbols below it, three discounts per order, and an even
-    distribution under the lowest order.
-    """
-    orders = [counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in reversed(orders):
-        n = [np.count_nonzero(seen == k) for k in range(1, 5)]
-        base = n[0] / (n[0] + 2 * n[1]) if n[0] and n[1] else 0.5
-        steps = [k - (k + 1) * base * n[k] / n[k - 1] if n[k - 1] else k / 2 for k in (1, 2, 3)]
-        discount = np.array([0, *np.clip(steps, 0.1, (0.9, 1.8, 2.7))])[np.minimum(seen, 3)]
-        total = seen.sum(axis=-1, keepdims=True)
-        left = discount.sum(axis=-1, keepdims=True)
-        chance = np.where(total > 0, (seen - discount + left * chance) / np.maximum(total, 1), chance)
-    return np.log(chance).astype(np.float32).ravel()
-
-
-def fit(trusted: DataFrame, text: str = "text", lang: str = "lang") -> dict[str | None, np.ndarray]:
-    """A table of trigram log probabilities per language, from all of `trusted`.
-
-    The table under None is of all languages together; it serves those with
-    little trusted text, and rows without a language.
-    """
-    rows = count_trigrams(trusted, text, lang).toPandas()
-    models, together = {}, np.zeros(SYMBOLS ** 3, np.int64)
-    for language, own in rows.groupby("lang", dropna=False):
-        counts = np.zeros(SYMBOLS ** 3, np.int64)
-        counts[own["trigram"]] = own["n"]
-        together += counts
-        if isinstance(language, str) and counts.sum() >= LEAST_TRUSTED:
-            models[language] = kneser_ney(counts)
-    return models | {None: kneser_ney(together)}
-
-
-def add_perplexity(docs: DataFrame, models: dict[str | None, np.ndarray], text: str = "text",
-                   lang: str = "lang") -> DataFrame:
-    """`docs` with `model` (the language whose model was used, null for the shared
-    one) and `perplexity` per character, null where the text is null or empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    return rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class PerplexityModel:
+    """`weights` holds every n-gram beyond three symbols; the arrays are of fixed size."""
+
+    languages: list[str]
+    trigrams: np.ndarray
+    slots: int
+    common: np.ndarray
+    common_weights: np.ndarray
+    weights: DataFrame
+
+
+def _suffix(order: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit(SYMBOLS ** (order - 1) - 1))
+
+
+def _preceded(counts: DataFrame, order: int) -> DataFrame:
+    """Counts of the next lower order: the different symbols found before each n-gram."""
+    return counts.groupBy("model", _suffix(order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _weigh(counts: DataFrame, below: DataFrame, order: int, models: int) -> tuple[DataFrame, DataFrame]:
+    """One order of the model from its `counts` and the chances of the order `below`:
+    its n-grams with their `chance` and `weight`, and its contexts with theirs."""
+    sizes = np.zeros((models, 4), np.int64)
+    for row in counts.where("n <= 4").groupBy("model", "n").agg(F.count(F.lit(1)).alias("size")).collect():
+        sizes[row.model, row.n - 1] = row["size"]
+    cuts = F.array(*[F.array(*map(F.lit, discounts(s).tolist())) for s in sizes.tolist()])
+    cut = counts.withColumns({"context": F.shiftright("gram", 6), "suffix": _suffix(order),
+                              "cut": cuts[F.col("model")][F.least("n", F.lit(3)).cast("int") - 1]})
+    contexts = cut.groupBy("model", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
+    backed = F.col("left") * F.col("below")
+    chances = cut.join(contexts, ["model", "context"]).join(
+        below.select("model", F.col("gram").alias("suffix"), F.col("chance").alias("below")), ["model", "suffix"]).withColumn(
+        "chance", (F.col("n") - F.col("cut")) / F.col("total") + backed)
+    return (materialize(chances.select("model", "gram", "n", "chance", F.log(F.col("chance") / backed).alias("weight"))),
+            contexts.select("model", F.col("context").alias("gram"), F.col("total").alias("n"), F.log("left").alias("weight")))
+
+
+def _key(order: int) -> Column:
+    """One number for a model and an n-gram of four or five symbols."""
+    return (F.col("model") * 2 + (order - 4)) * SYMBOLS ** ORDER + F.col("gram")
+
+
+def fit(trusted: DataFrame, text: str = "text", lang: str = "lang", slots: int = SLOTS) -> PerplexityModel:
+    """Learn from all of `trusted`. Model 0 is of all languages together; it serves
+    those with little trusted text, and rows without a language."""
+    counted = materialize(count_grams(trusted, text, lang))
+    languages = sorted(r.lang for r in counted.where("lang is not null").groupBy("lang").agg(F.sum("n").alias("n"))
+                       .where(F.col("n") >= LEAST_TRUSTED).collect())
+    own = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("long")
+    top = materialize(counted.select(own.alias("model"), "gram", "n").where("model > 0").union(
+        counted.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(0).cast("long").alias("model"), "gram", "n")))
+    fours = materialize(_preceded(top, 5))
+    threes = _preceded(fours, 4).toPandas()
+
+    counts = np.zeros((len(languages) + 1, SYMBOLS ** 3), np.int64)
+    counts[threes["model"], threes["gram"]] = threes["n"]
+    trigrams = np.stack([kneser_ney(c) for c in counts])
+    chances = pd.DataFrame({"model": threes["model"], "gram": threes["gram"],
+                            "chance": np.exp(trigrams[threes["model"], threes["gram"]].astype(np.float64))})
+    below = trusted.sparkSession.createDataFrame(chances, "model long, gram long, chance double")
+    four, contexts = _weigh(fours, below, 4, len(counts))
+    five, long_contexts = _weigh(top, four, 5, len(counts))
+    short = contexts.toPandas()
+    trigrams[short["model"], short["gram"]] += short["weight"].to_numpy(np.float32)
+
+    # A four is as frequent as the context that it is; its own count is of symbols before it.
+    parts = [four.select(_key(4).alias("key"), F.lit(0).alias("n"), "weight"), long_contexts.select(_key(4), "n", "weight"),
+             five.select(_key(5), "n", "weight")]
+    weights = materialize(parts[0].union(parts[1]).union(parts[2]).groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("weight").alias("weight")))
+    common = weights.groupBy((F.col("key") % slots).alias("slot")).agg(
+        F.max(F.struct("n", "key", "weight")).alias("best")).select("best.key", "best.weight").toPandas()
+    return PerplexityModel(languages, trigrams, slots, common["key"].to_numpy(np.int64), common["weight"].to_numpy(np.float32), weights)
+
+
+def add_perplexity(docs: DataFrame, model: PerplexityModel, text: str = "text", lang: str = "lang") -> DataFrame:
+    """`docs` without its text, stored, with `model` (the language whose model was used, null
+    for the shared one) and `perplexity` per character, null where the text is null or empty."""
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.languages, model.trigrams, model.slots, model.common, model.common_weights))
 
     def start():
-        tables = shared.value
-
-        def apply(texts, languages):
-            used = [x if x in tables else None for x in languages]
-            return used, [float(np.exp(-tables[m][trigrams(t)].mean(dtype=np.float64))) if t else None
-                          for t, m in zip(texts, used)]
+        languages, trigrams, count, common, common_weights = shared.value
+        number = {name: i for i, name in enumerate(languages, 1)}
+        keys, weights = np.full(count, -1), np.zeros(count, np.float32)
+        keys[common % count], weights[common % count] = common, common_weights
+
+        def measure(value: str | None, own: int) -> tuple[int, float, np.ndarray, np.ndarray]:
+            size, total, missed = 0, 0.0, []
+            for grams in ring_grams(value) if value else ():
+                size += len(grams)
+                total += trigrams[own][grams >> 12].sum(dtype=np.float64)
+                for order, found in ((4, grams >> 6), (5, grams)):
+                    wanted = found + (own * 2 + order - 4) * SYMBOLS ** ORDER
+                    slots = wanted % count
+                    known = keys[slots] == wanted
+                    total += weights[slots[known]].sum(dtype=np.float64)
+                    missed.append(wanted[~known])
+            return size, total, *np.unique(np.concatenate(missed or [np.zeros(0, np.int64)]), return_counts=True)
+
+        def apply(texts, spoken):
+            own = [number.get(x, 0) for x in spoken]
+            return [languages[m - 1] if m else None for m in own], *zip(*map(measure, texts, own))
 
         return apply
 
-    return map_texts(docs, text, "model string, perplexity double", start, beside=(lang,))
+    added = "model string, _size long, _total double, _missed array<long>, _times array<long>"
+    seen = materialize(map_texts(docs, text, added, start, beside=(lang,)).drop(text).withColumn("_row", F.monotonically_increasing_id()))
+    # The rows of a frequent n-gram are dealt out, and its weight goes to each part.
+    wanted = seen.select("_row", F.explode(F.arrays_zip("_missed", "_times")).alias("g")).select(
+        "_row", F.col("g._missed").alias("key"), F.col("g._times").alias("times"), (F.col("_row") % SALTS).alias("salt"))
+    dealt = model.weights.select("key", "weight", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
+    joined = wanted.join(dealt, ["key", "salt"]).groupBy("_row").agg(F.sum(F.col("times") * F.col("weight")).alias("_more"))
+    total = F.col("_total") + F.coalesce("_more", F.lit(0.0))
+    return seen.join(joined, "_row", "left").withColumn(
+        "perplexity", F.when(F.col("_size") > 0, F.exp(-total / F.col("_size")))).drop(
+        "_row", "_size", "_total", "_missed", "_times", "_more")
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.999, key: str = "doc_id",
              text: str = "text", lang: str = "lang") -> DataFrame:
     """`docs` with `model`, `perplexity`, `threshold` and `accepted`.
 
-    `trusted_ids` holds the keys of documents known to be good; their text trains
-    the models, and `quantile` of their perplexities is each model's threshold. A
-    document above it is not accepted. A null or empty text has no perplexity and
-    is not accepted. Without any trusted text nothing can be judged: there is no
-    threshold, and every document with text is accepted.
+    `trusted_ids` holds the keys of documents known to be good. Four fifths of them
+    train the models. Each model's threshold is `quantile` of the perplexities of all
+    trusted documents, or of those that it has not seen, whichever is higher. A document
+    above it is not accepted. A null or empty text has no perplexity and is not accepted.
+    Without any trusted text nothing can be judged: there is no threshold, and every
+    document with text is accepted.
     """
     ids = trusted_ids.select(F.col(key).alias(key)).distinct()
     # Merging sorts text by key at every size; the ids are too many to send everywhere.
-    models = fit(docs.select(key, text, lang).join(ids.hint("merge"), key, "left_semi"), text, lang)
-    seen = add_perplexity(docs.select(key, text, lang), models, text, lang)
-    limits = {
-        row["model"]: row["threshold"]
-        for row in seen.select(key, "model", "perplexity").join(ids, key, "left_semi").groupBy("model")
-        .agg(F.percentile_approx("perplexity", quantile, 100_000).alias("threshold")).collect()
-    }
-    table = docs.sparkSession.createDataFrame([*limits.items()], "model string, threshold double")
-    rated = add_perplexity(docs.drop("threshold", "accepted"), models, text, lang).alias("d")
-    joined = rated.join(F.broadcast(table.alias("t")), F.col("d.model").eqNullSafe(F.col("t.model")), "left")
+    trusted = docs.select(key, text, lang).join(ids.where(~held_out(key)).hint("merge"), key, "left_semi")
+    same = F.xxhash64(key, text, lang)
+    rated = materialize(add_perplexity(docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.col(lang).alias("lang"),
+                                                   same.alias("_same")), fit(trusted, text, lang)).drop("lang"))
+    unseen = F.when(held_out("_key"), F.col("perplexity"))
+    limits = rated.join(ids, F.col("_key") == F.col(key), "left_semi").groupBy(F.col("model").alias("_model")).agg(
+        F.greatest(*[F.percentile_approx(c, quantile, 100_000) for c in (F.col("perplexity"), unseen)]).alias("threshold"))
+    # Copies of a row have one perplexity, and meet it once.
+    once = rated.groupBy("_key", "_same").agg(F.first("model").alias("model"), F.first("perplexity").alias("perplexity"))
+    judged = once.join(F.broadcast(limits), F.col("model").eqNullSafe(F.col("_model")), "left").drop("_model")
     accepted = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return joined.select("d.*", "threshold", accepted.alias("accepted"))
+    judged = judged.withColumn("accepted", accepted)
+    rest = docs.drop("model", "perplexity", "threshold", "accepted")
+    return rest.withColumn("_row", same).join(judged, (F.col("_row") == F.col("_same")) & F.col(key).eqNullSafe(F.col("_key")), "left").drop(
+        "_row", "_same", "_key")

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import (language, main_text, packing, perplexity, pieces, quality_rules, shards, simhash, top_k, tokens,
-                           toxicity)
+from faultline.llm import (language, letters, main_text, packing, perplexity, pieces, quality_rules, shards, simhash, top_k,
+                           tokens, toxicity)
 from faultline.llm.batches import held_out
 
 
@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of the documents not held out."""
     docs = read(spark, corpus, "documents").select("doc_id", "text")
-    table = perplexity.fit(docs.withColumn("lang", F.lit(None).cast("string")))[None]
+    table = letters.fit(docs)
     labels = read(spark, corpus, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
     model = toxicity.fit(docs, labels, table)
     return toxicity.score(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.batches import WordTable, map_texts, slices
-from faultline.llm.perplexity import SPACE, SYMBOLS, symbol_classes
+from faultline.llm.letters import SPACE, SYMBOLS, symbol_classes
 from faultline.sources.warehouse import materialize
 
 # Letters that digits and signs are commonly written for.

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from faultline.llm import language, packing, perplexity, pieces, quality_rules, shards, simhash, tokens, toxicity
+from faultline.llm import language, letters, packing, perplexity, pieces, quality_rules, shards, simhash, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, length long, path string"
 ENGLISH = "the old river runs under the stone bridge and the people of the town walk home in the evening rain".split()
@@ -193,15 +193,56 @@ def test_perplexity_accepts_clean_and_refuses_noise(spark, docs, none):
 
 
 def test_kneser_ney_is_a_distribution():
-    counts = np.bincount(perplexity.trigrams("the cat sat on the mat, the cat ran"), minlength=perplexity.SYMBOLS ** 3)
-    chance = np.exp(perplexity.kneser_ney(counts)).reshape(-1, perplexity.SYMBOLS)
+    counts = np.bincount(letters.trigrams("the cat sat on the mat, the cat ran"), minlength=letters.SYMBOLS ** 3)
+    chance = np.exp(letters.kneser_ney(counts)).reshape(-1, letters.SYMBOLS)
     assert np.allclose(chance.sum(axis=1), 1, atol=1e-4) and chance.min() > 0
 
 
+def slow_perplexity(trusted, text):
+    """Five-symbol Kneser-Ney chances one symbol at a time, from plain counts."""
+    def ring(t, n):
+        codes = [int(letters.symbol_classes()[ord(c)]) for c in t + " "]
+        return [tuple(codes[(i + k) % len(codes)] for k in range(n)) for i in range(len(codes))]
+
+    counts = {5: Counter(g for t in trusted for g in ring(t, 5))}
+    for n in (4, 3):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    threes = np.zeros((letters.SYMBOLS,) * 3, np.int64)
+    for g, n in counts[3].items():
+        threes[g] = n
+    lowest = np.exp(letters.kneser_ney(threes)).reshape(threes.shape)
+    off = {n: letters.discounts([sum(c == k for c in counts[n].values()) for k in (1, 2, 3, 4)]) for n in (4, 5)}
+
+    def chance(g):
+        if len(g) == 3:
+            return lowest[g]
+        after = [c for other, c in counts[len(g)].items() if other[:-1] == g[:-1]]
+        if not after:
+            return chance(g[1:])
+        cut = [off[len(g)][min(c, 3) - 1] for c in after]
+        n = counts[len(g)][g]
+        return (n - (off[len(g)][min(n, 3) - 1] if n else 0) + sum(cut) * chance(g[1:])) / sum(after)
+
+    return np.exp(-np.mean([np.log(chance(g)) for g in ring(text, 5)]))
+
+
+@pytest.mark.parametrize("slots", [perplexity.SLOTS, 7])
+def test_perplexity_is_that_of_plain_counts(spark, slots):
+    trusted = [sentence(ENGLISH, 12, i) for i in range(6)] + ["", None, "a"]
+    texts = [trusted[0], sentence(ENGLISH, 9, 50), "the", "x", "%$ qqq the river", "ß" * 9]
+    schema = "text string, lang string"
+    model = perplexity.fit(spark.createDataFrame([(t, "en") for t in trusted], schema), slots=slots)
+    found = perplexity.add_perplexity(spark.createDataFrame([(t, t) for t in [*texts, None, ""]], "text string, lang string"), model)
+    found = {r.lang: r.perplexity for r in found.collect()}
+    assert found.pop(None) is None and found.pop("") is None
+    plain = [t for t in trusted if t]
+    assert np.allclose([found[t] for t in texts], [slow_perplexity(plain, t) for t in texts], rtol=1e-4)
+
+
 def test_toxicity_finds_disguised_words(spark, docs, none):
     rows = [(i, sentence(ENGLISH, 30, i) + (" you grumblehead" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    grams = perplexity.fit(table.selectExpr("text", "cast(null as string) lang"))[None]
+    grams = letters.fit(table)
     model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), grams)
     plain = "the people walk home "
     texts = [plain, plain + "grumblehead", plain + "grumbl3head", plain + "g r u m b l e h e a d", plain + "gruuuumblehead", None]
