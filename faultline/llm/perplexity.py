@@ -9,7 +9,8 @@ Written as weights, the model is a sum. The log probability of a symbol is that
 the shorter context, plus a weight for the context it backs off from, plus one for the
 n-gram if it was seen; an n-gram without a weight adds nothing. Contexts up to three
 symbols have a table of fixed size. Longer n-grams are looked up in a table of fixed
-size that holds the commonest, and only those it lacks are joined.
+size that holds the commonest. The others are joined, but for those that a bit map of
+all rare n-grams shows to have no weight.
 
 Texts are read as rings, the end leading over a space to the start. Every n-gram is
 then also a context, as often as it occurs.
@@ -23,17 +24,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.batches import held_out, map_texts, slices
 from faultline.llm.letters import SYMBOLS, discounts, kneser_ney, symbol_classes
-from faultline.sources.warehouse import materialize
+from faultline.llm.storage import stored
 
 ORDER = 5
 SLOTS = 2_097_143
 """Places in the table of common n-grams, a prime number. An n-gram has one place, and
 the commonest of those that share it is kept there."""
+MARKS = 16_777_213
+"""Bits that mark which n-grams may be rare ones with a weight, a prime number. Where rare
+n-grams are very many, more of the n-grams without a weight are joined in vain."""
 STEP = 1 << 20
 """Characters of a text that are looked up at once."""
 SALTS = 16
@@ -78,14 +82,21 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
 
 @dataclass
 class PerplexityModel:
-    """`weights` holds every n-gram beyond three symbols; the arrays are of fixed size."""
+    """`rare` holds the n-grams that are not among the common ones; the arrays are of fixed size."""
 
     languages: list[str]
     trigrams: np.ndarray
     slots: int
     common: np.ndarray
     common_weights: np.ndarray
-    weights: DataFrame
+    marks: np.ndarray
+    rare: DataFrame
+
+
+def _columns(table: DataFrame) -> dict[str, np.ndarray]:
+    """A table of bounded size in the driver, at a few bytes a row."""
+    found = table.toArrow()
+    return {name: found.column(name).to_numpy() for name in found.column_names}
 
 
 def _suffix(order: int) -> Column:
@@ -106,13 +117,16 @@ def _weigh(counts: DataFrame, below: DataFrame, order: int, models: int) -> tupl
     cuts = F.array(*[F.array(*map(F.lit, discounts(s).tolist())) for s in sizes.tolist()])
     cut = counts.withColumns({"context": F.shiftright("gram", 6), "suffix": _suffix(order),
                               "cut": cuts[F.col("model")][F.least("n", F.lit(3)).cast("int") - 1]})
-    contexts = cut.groupBy("model", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
+    # At most SYMBOLS n-grams share a context.
+    alike = Window.partitionBy("model", "context")
+    shared = cut.withColumns({"total": F.sum("n").over(alike), "left": F.sum("cut").over(alike) / F.sum("n").over(alike)})
     backed = F.col("left") * F.col("below")
-    chances = cut.join(contexts, ["model", "context"]).join(
+    chances = stored(shared.join(
         below.select("model", F.col("gram").alias("suffix"), F.col("chance").alias("below")), ["model", "suffix"]).withColumn(
-        "chance", (F.col("n") - F.col("cut")) / F.col("total") + backed)
-    return (materialize(chances.select("model", "gram", "n", "chance", F.log(F.col("chance") / backed).alias("weight"))),
-            contexts.select("model", F.col("context").alias("gram"), F.col("total").alias("n"), F.log("left").alias("weight")))
+        "chance", (F.col("n") - F.col("cut")) / F.col("total") + backed).select(
+        "model", "gram", "n", "chance", F.log(F.col("chance") / backed).alias("weight"), "context", "total", "left"))
+    contexts = chances.groupBy("model", "context").agg(F.first("total").alias("n"), F.first("left").alias("left"))
+    return chances, contexts.select("model", F.col("context").alias("gram"), "n", F.log("left").alias("weight"))
 
 
 def _key(order: int) -> Column:
@@ -123,14 +137,14 @@ def _key(order: int) -> Column:
 def fit(trusted: DataFrame, text: str = "text", lang: str = "lang", slots: int = SLOTS) -> PerplexityModel:
     """Learn from all of `trusted`. Model 0 is of all languages together; it serves
     those with little trusted text, and rows without a language."""
-    counted = materialize(count_grams(trusted, text, lang))
+    counted = stored(count_grams(trusted, text, lang))
     languages = sorted(r.lang for r in counted.where("lang is not null").groupBy("lang").agg(F.sum("n").alias("n"))
                        .where(F.col("n") >= LEAST_TRUSTED).collect())
     own = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("long")
-    top = materialize(counted.select(own.alias("model"), "gram", "n").where("model > 0").union(
+    top = stored(counted.select(own.alias("model"), "gram", "n").where("model > 0").union(
         counted.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(0).cast("long").alias("model"), "gram", "n")))
-    fours = materialize(_preceded(top, 5))
-    threes = _preceded(fours, 4).toPandas()
+    fours = stored(_preceded(top, 5))
+    threes = _columns(_preceded(fours, 4))
 
     counts = np.zeros((len(languages) + 1, SYMBOLS ** 3), np.int64)
     counts[threes["model"], threes["gram"]] = threes["n"]
@@ -140,27 +154,35 @@ def fit(trusted: DataFrame, text: str = "text", lang: str = "lang", slots: int =
     below = trusted.sparkSession.createDataFrame(chances, "model long, gram long, chance double")
     four, contexts = _weigh(fours, below, 4, len(counts))
     five, long_contexts = _weigh(top, four, 5, len(counts))
-    short = contexts.toPandas()
-    trigrams[short["model"], short["gram"]] += short["weight"].to_numpy(np.float32)
+    short = _columns(contexts)
+    trigrams[short["model"], short["gram"]] += short["weight"]
 
     # A four is as frequent as the context that it is; its own count is of symbols before it.
     parts = [four.select(_key(4).alias("key"), F.lit(0).alias("n"), "weight"), long_contexts.select(_key(4), "n", "weight"),
              five.select(_key(5), "n", "weight")]
-    weights = materialize(parts[0].union(parts[1]).union(parts[2]).groupBy("key").agg(
+    weights = stored(parts[0].union(parts[1]).union(parts[2]).groupBy("key").agg(
         F.sum("n").alias("n"), F.sum("weight").alias("weight")))
-    common = weights.groupBy((F.col("key") % slots).alias("slot")).agg(
-        F.max(F.struct("n", "key", "weight")).alias("best")).select("best.key", "best.weight").toPandas()
-    return PerplexityModel(languages, trigrams, slots, common["key"].to_numpy(np.int64), common["weight"].to_numpy(np.float32), weights)
+    best = stored(weights.groupBy((F.col("key") % slots).alias("slot")).agg(
+        F.max(F.struct("n", "key", "weight")).alias("best")).select("best.key", "best.weight"))
+    rare = stored(weights.drop("n").join(best.hint("merge"), "key", "left_anti"))
+    common = _columns(best)
+    mark = F.col("key") % MARKS
+    bits = _columns(rare.groupBy(F.shiftright(mark, 6).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (mark % 64).cast("int"))).alias("bits")))
+    marks = np.zeros(MARKS // 64 + 1, np.int64)
+    marks[bits["at"]] = bits["bits"]
+    return PerplexityModel(languages, trigrams, slots, common["key"], common["weight"].astype(np.float32),
+                           marks, rare)
 
 
 def add_perplexity(docs: DataFrame, model: PerplexityModel, text: str = "text", lang: str = "lang") -> DataFrame:
     """`docs` without its text, stored, with `model` (the language whose model was used, null
     for the shared one) and `perplexity` per character, null where the text is null or empty."""
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.languages, model.trigrams, model.slots, model.common, model.common_weights))
+        (model.languages, model.trigrams, model.slots, model.common, model.common_weights, model.marks))
 
     def start():
-        languages, trigrams, count, common, common_weights = shared.value
+        languages, trigrams, count, common, common_weights, marks = shared.value
         number = {name: i for i, name in enumerate(languages, 1)}
         keys, weights = np.full(count, -1), np.zeros(count, np.float32)
         keys[common % count], weights[common % count] = common, common_weights
@@ -175,7 +197,9 @@ def add_perplexity(docs: DataFrame, model: PerplexityModel, text: str = "text",
                     slots = wanted % count
                     known = keys[slots] == wanted
                     total += weights[slots[known]].sum(dtype=np.float64)
-                    missed.append(wanted[~known])
+                    others = wanted[~known]
+                    bits = others % MARKS
+                    missed.append(others[(marks[bits >> 6] >> (bits & 63)) & 1 == 1])
             return size, total, *np.unique(np.concatenate(missed or [np.zeros(0, np.int64)]), return_counts=True)
 
         def apply(texts, spoken):
@@ -185,11 +209,11 @@ def add_perplexity(docs: DataFrame, model: PerplexityModel, text: str = "text",
         return apply
 
     added = "model string, _size long, _total double, _missed array<long>, _times array<long>"
-    seen = materialize(map_texts(docs, text, added, start, beside=(lang,)).drop(text).withColumn("_row", F.monotonically_increasing_id()))
+    seen = stored(map_texts(docs, text, added, start, beside=(lang,)).drop(text).withColumn("_row", F.monotonically_increasing_id()))
     # The rows of a frequent n-gram are dealt out, and its weight goes to each part.
     wanted = seen.select("_row", F.explode(F.arrays_zip("_missed", "_times")).alias("g")).select(
         "_row", F.col("g._missed").alias("key"), F.col("g._times").alias("times"), (F.col("_row") % SALTS).alias("salt"))
-    dealt = model.weights.select("key", "weight", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
+    dealt = model.rare.select("key", "weight", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt"))
     joined = wanted.join(dealt, ["key", "salt"]).groupBy("_row").agg(F.sum(F.col("times") * F.col("weight")).alias("_more"))
     total = F.col("_total") + F.coalesce("_more", F.lit(0.0))
     return seen.join(joined, "_row", "left").withColumn(
@@ -212,7 +236,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.999, k
     # Merging sorts text by key at every size; the ids are too many to send everywhere.
     trusted = docs.select(key, text, lang).join(ids.where(~held_out(key)).hint("merge"), key, "left_semi")
     same = F.xxhash64(key, text, lang)
-    rated = materialize(add_perplexity(docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.col(lang).alias("lang"),
+    rated = stored(add_perplexity(docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.col(lang).alias("lang"),
                                                    same.alias("_same")), fit(trusted, text, lang)).drop("lang"))
     unseen = F.when(held_out("_key"), F.col("perplexity"))
     limits = rated.join(ids, F.col("_key") == F.col(key), "left_semi").groupBy(F.col("model").alias("_model")).agg(
