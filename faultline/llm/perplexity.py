@@ -32,9 +32,9 @@ from faultline.llm.letters import SYMBOLS, discounts, kneser_ney, symbol_classes
 from faultline.llm.storage import stored
 
 ORDER = 5
-SLOTS = 2_097_143
-"""Places in the table of common n-grams, a prime number. An n-gram has one place, and
-the commonest of those that share it is kept there."""
+SLOTS = (2_097_143, 1_048_573)
+"""Places in the tables of common n-grams, prime numbers. An n-gram has one place in a
+table, and the commonest of those that share it is kept there. The others try the next."""
 MARKS = 16_777_213
 """Bits that mark which n-grams may be rare ones with a weight, a prime number. Where rare
 n-grams are very many, more of the n-grams without a weight are joined in vain."""
@@ -86,9 +86,7 @@ class PerplexityModel:
 
     languages: list[str]
     trigrams: np.ndarray
-    slots: int
-    common: np.ndarray
-    common_weights: np.ndarray
+    common: list[tuple[int, np.ndarray, np.ndarray]]  # places, n-grams and weights of each table
     marks: np.ndarray
     rare: DataFrame
 
@@ -134,7 +132,7 @@ def _key(order: int) -> Column:
     return (F.col("model") * 2 + (order - 4)) * SYMBOLS ** ORDER + F.col("gram")
 
 
-def fit(trusted: DataFrame, text: str = "text", lang: str = "lang", slots: int = SLOTS) -> PerplexityModel:
+def fit(trusted: DataFrame, text: str = "text", lang: str = "lang", slots: tuple[int, ...] = SLOTS) -> PerplexityModel:
     """Learn from all of `trusted`. Model 0 is of all languages together; it serves
     those with little trusted text, and rows without a language."""
     counted = stored(count_grams(trusted, text, lang))
@@ -162,30 +160,35 @@ def fit(trusted: DataFrame, text: str = "text", lang: str = "lang", slots: int =
              five.select(_key(5), "n", "weight")]
     weights = stored(parts[0].union(parts[1]).union(parts[2]).groupBy("key").agg(
         F.sum("n").alias("n"), F.sum("weight").alias("weight")))
-    best = stored(weights.groupBy((F.col("key") % slots).alias("slot")).agg(
-        F.max(F.struct("n", "key", "weight")).alias("best")).select("best.key", "best.weight"))
-    rare = stored(weights.drop("n").join(best.hint("merge"), "key", "left_anti"))
-    common = _columns(best)
+    common = []
+    for count in slots:
+        best = stored(weights.groupBy((F.col("key") % count).alias("slot")).agg(
+            F.max(F.struct("n", "key", "weight")).alias("best")).select("best.key", "best.weight"))
+        weights = stored(weights.join(best.hint("merge"), "key", "left_anti"))
+        found = _columns(best)
+        common.append((count, found["key"], found["weight"].astype(np.float32)))
+    rare = weights.drop("n")
     mark = F.col("key") % MARKS
     bits = _columns(rare.groupBy(F.shiftright(mark, 6).alias("at")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (mark % 64).cast("int"))).alias("bits")))
     marks = np.zeros(MARKS // 64 + 1, np.int64)
     marks[bits["at"]] = bits["bits"]
-    return PerplexityModel(languages, trigrams, slots, common["key"], common["weight"].astype(np.float32),
-                           marks, rare)
+    return PerplexityModel(languages, trigrams, common, marks, rare)
 
 
 def add_perplexity(docs: DataFrame, model: PerplexityModel, text: str = "text", lang: str = "lang") -> DataFrame:
     """`docs` without its text, stored, with `model` (the language whose model was used, null
     for the shared one) and `perplexity` per character, null where the text is null or empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.languages, model.trigrams, model.slots, model.common, model.common_weights, model.marks))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.trigrams, model.common, model.marks))
 
     def start():
-        languages, trigrams, count, common, common_weights, marks = shared.value
+        languages, trigrams, common, marks = shared.value
         number = {name: i for i, name in enumerate(languages, 1)}
-        keys, weights = np.full(count, -1), np.zeros(count, np.float32)
-        keys[common % count], weights[common % count] = common, common_weights
+        tables = []
+        for count, found, own_weights in common:
+            keys, weights = np.full(count, -1), np.zeros(count, np.float32)
+            keys[found % count], weights[found % count] = found, own_weights
+            tables.append((count, keys, weights))
 
         def measure(value: str | None, own: int) -> tuple[int, float, np.ndarray, np.ndarray]:
             size, total, missed = 0, 0.0, []
@@ -194,12 +197,13 @@ def add_perplexity(docs: DataFrame, model: PerplexityModel, text: str = "text",
                 total += trigrams[own][grams >> 12].sum(dtype=np.float64)
                 for order, found in ((4, grams >> 6), (5, grams)):
                     wanted = found + (own * 2 + order - 4) * SYMBOLS ** ORDER
-                    slots = wanted % count
-                    known = keys[slots] == wanted
-                    total += weights[slots[known]].sum(dtype=np.float64)
-                    others = wanted[~known]
-                    bits = others % MARKS
-                    missed.append(others[(marks[bits >> 6] >> (bits & 63)) & 1 == 1])
+                    for count, keys, weights in tables:
+                        slots = wanted % count
+                        known = keys[slots] == wanted
+                        total += weights[slots[known]].sum(dtype=np.float64)
+                        wanted = wanted[~known]
+                    bits = wanted % MARKS
+                    missed.append(wanted[(marks[bits >> 6] >> (bits & 63)) & 1 == 1])
             return size, total, *np.unique(np.concatenate(missed or [np.zeros(0, np.int64)]), return_counts=True)
 
         def apply(texts, spoken):

@@ -226,7 +226,7 @@ def slow_perplexity(trusted, text):
     return np.exp(-np.mean([np.log(chance(g)) for g in ring(text, 5)]))
 
 
-@pytest.mark.parametrize("slots", [perplexity.SLOTS, 7])
+@pytest.mark.parametrize("slots", [perplexity.SLOTS, (7, 5)])
 def test_perplexity_is_that_of_plain_counts(spark, slots):
     trusted = [sentence(ENGLISH, 12, i) for i in range(6)] + ["", None, "a"]
     texts = [trusted[0], sentence(ENGLISH, 9, 50), "the", "x", "%$ qqq the river", "ß" * 9]
