@@ -4,13 +4,16 @@ A noisy channel stands between the word meant and the word written: letters
 turned into look-alike digits and signs, stretched by repetition, or set apart by
 spaces and marks. Every written word is a lattice of the letters it may stand for,
 and a Viterbi search finds the likeliest under a character language model of the
-corpus. Restored words, and their beginnings, feed a logistic regression.
+corpus. In a stretch of letters that stand apart, every gap may also be the end of a
+word, and the corpus's common words count besides. Restored words, and their
+beginnings, feed a logistic regression.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -30,13 +33,21 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SUBSTITUTED, DROPPED, REPEATED, IGNORED = 1.5, 1.5, 0.5, 6.0
 """Costs, in nats, of a look-alike, of a mark between letters, of a stretched letter
 and of taking a sign that looks like a letter for a mere mark."""
+WIDE_GAP, UNKNOWN = 3.0, 2.0
+"""Costs, in nats, among letters that stand apart: of a gap of several characters inside
+a word, and of a word that is not a common one."""
+COMMON = 100_000
+"""Words whose frequency helps to tell where words begin among letters that stand apart."""
 FEATURES = 1 << 20
 SELECTED = 256
 """Features that the regression uses, the most telling first."""
 MOST_FITTED = 50_000
 """Labelled documents that the regression is fitted on; features are chosen from all."""
 
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\S)")
+# Two or more written words in a row without two letters or digits side by side.
+_APART = r"(?:(?![^\W_]{2})\S)++(?!\S)"
+_STRETCH = re.compile(rf"(?<!\S){_APART}(?:\s+{_APART})+")
+_GAP = re.compile(rf"(?:[^\w{re.escape(''.join(LOOKALIKES))}]|_)+")
 _EDGES = " \t\n.,;:!?\"'()[]{}«»…-–—*#%&/\\|<>$_~"
 
 
@@ -45,18 +56,63 @@ class Channel:
     """Restores written words under a table of trigram log probabilities."""
 
     table: np.ndarray
+    words: dict[str, float] = field(default_factory=dict)
+    """Log probabilities of common words, in the order of the words."""
     chances: list = field(init=False)
     classes: np.ndarray = field(init=False)
+    ordered: list[str] = field(init=False)
 
     def __post_init__(self):
-        self.chances, self.classes = self.table.tolist(), symbol_classes()
+        self.chances, self.classes, self.ordered = self.table.tolist(), symbol_classes(), list(self.words)
 
-    def restore(self, word: str) -> str:
-        """The likeliest word meant by `word`, in lower case. A plain word stands for itself."""
+    def restore(self, word: str) -> list[str]:
+        """The likeliest words meant by `word`, an item of `written_words`, in lower case.
+        A plain word stands for itself."""
         core = word.strip(_EDGES)
         if core.isalpha() and not _stretched(core):
-            return core
-        return "".join(c for c in self._search(word.rstrip("!?.,;:")) if c.isalpha()) if any(map(_may_be_letter, word)) else ""
+            return [core]
+        if not any(map(_may_be_letter, word)):
+            return []
+        meant = self._search_apart(word.rstrip("! ")) if " " in word else [self._search(word.rstrip("!?.,;:"))]
+        return [w for w in ("".join(filter(str.isalpha, m)) for m in meant) if w]
+
+    def _search_apart(self, letters: str) -> list[str]:
+        # Best path for each word begun: its cost, the part of that for the word's letters,
+        # the word, and the words before. Words that begin no common one differ by their end only.
+        paths = {"": (0.0, 0.0, "", None)}
+        for char, run in groupby(letters + " "):
+            length, found = len(list(run)), {}
+            for cost, spelled, word, before in paths.values():
+                if char == " ":
+                    self._keep(found, (cost + WIDE_GAP * (length > 1), spelled, word, before))
+                    if word:
+                        whole = spelled + self._price(word, " ")
+                        known = self.words.get(word)
+                        self._keep(found, (cost - spelled + (whole + UNKNOWN if known is None else -known), 0.0, "", (before, word)))
+                    continue
+                options = [(char, 0.0)]
+                if word[-1:] == char:
+                    options.append(("", REPEATED))
+                if not char.isalpha():
+                    options.append(("", IGNORED))
+                    options += [(letter, SUBSTITUTED) for letter in LOOKALIKES.get(char, "")]
+                for letter, price in options:
+                    more = self._price(word, letter) if letter else 0.0
+                    self._keep(found, (cost + price + more, spelled + more, word + letter, before))
+            paths = found
+        return _listed(paths[""][3]) if "" in paths else []
+
+    def _price(self, word: str, letter: str) -> float:
+        a, b, c = self.classes[[*map(ord, f"  {word[-2:]}{letter}"[-3:])]].tolist()
+        return -self.chances[(a * SYMBOLS + b) * SYMBOLS + c]
+
+    def _keep(self, found: dict, path: tuple) -> None:
+        word = path[2]
+        at = bisect_left(self.ordered, word)
+        begins = not word or at < len(self.ordered) and self.ordered[at].startswith(word)
+        key = word if begins else (word[-2:],)
+        if key not in found or path[0] < found[key][0]:
+            found[key] = path
 
     def _search(self, word: str) -> str:
         # Best cost and spelling for each pair of last symbols.
@@ -70,7 +126,7 @@ class Channel:
                 options.append(("", IGNORED if char in LOOKALIKES else DROPPED))
                 options += [(letter * n, SUBSTITUTED) for letter in LOOKALIKES.get(char, "") for n in {1, min(length, 2)}]
             paths = self._extend(paths, options)
-        return _spell(min(self._extend(paths, [(" ", 0.0)]).values(), key=lambda p: p[0])[1])
+        return "".join(_listed(min(self._extend(paths, [(" ", 0.0)]).values(), key=lambda p: p[0])[1]))
 
     def _extend(self, paths: dict, options: list[tuple[str, float]]) -> dict:
         found = {}
@@ -85,12 +141,12 @@ class Channel:
         return found
 
 
-def _spell(path) -> str:
-    letters = []
+def _listed(path: tuple | None) -> list[str]:
+    parts = []
     while path:
         path, last = path
-        letters.append(last)
-    return "".join(reversed(letters))
+        parts.append(last)
+    return parts[::-1]
 
 
 def _stretched(word: str) -> bool:
@@ -102,23 +158,28 @@ def _may_be_letter(char: str) -> bool:
 
 
 def written_words(text: str) -> list[str]:
-    """Lower-case words; letters that stand apart from each other are one word."""
-    return _SPACED.sub(lambda m: re.sub(r"[ .\-_*]", "", m[0]), text.lower()).split()
+    """Lower-case words in order. Letters that stand apart from each other stay together
+    as one item, with one space for a single space or mark between them and two for more."""
+    text, words, at = text.lower(), [], 0
+    for found in _STRETCH.finditer(text):
+        words += text[at:found.start()].split()
+        words.append(_GAP.sub(lambda gap: " " * min(len(gap[0]), 2), found[0]).strip())
+        at = found.end()
+    return words + text[at:].split()
 
 
-def features_of(word: str) -> tuple[int, ...]:
-    """The restored word and its beginnings of four, five and six letters, hashed."""
-    if not word:
-        return ()
-    beginnings = (f"{word[:n]}*" for n in (4, 5, 6) if len(word) > n)
-    return tuple(zlib.crc32(f.encode("utf-8", "replace")) % FEATURES for f in (word, *beginnings))
+def features_of(words: list[str]) -> tuple[int, ...]:
+    """Restored words and their beginnings of four, five and six letters, hashed."""
+    return tuple(zlib.crc32(f.encode("utf-8", "replace")) % FEATURES
+                 for word in words for f in (word, *(f"{word[:n]}*" for n in (4, 5, 6) if len(word) > n)))
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of the selected features, and the trigram table of the channel."""
+    """Weights of the selected features, and the trigrams and common words of the channel."""
 
     table: np.ndarray
+    words: dict[str, float]
     weights: dict[int, float]
     intercept: float
 
@@ -137,6 +198,13 @@ class _Known(dict):
         return found
 
 
+def common_words(texts: DataFrame) -> dict[str, float]:
+    """Log probabilities of the COMMON most frequent words in the column `text`, sorted by word."""
+    counts = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word")).where("word <> ''").groupBy("word").count()
+    found = counts.orderBy(F.desc("count"), "word").limit(COMMON).toPandas()
+    return dict(sorted(zip(found["word"], np.log(found["count"] / found["count"].sum()).tolist())))
+
+
 def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text", label: str = "toxic",
         key: str = "doc_id") -> ToxicityModel:
     """Learn from the `docs` that `labels` marks, with 1 for a toxic text and 0 for others.
@@ -147,10 +215,11 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
     """
     marked = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    words = common_words(texts)
+    shared = docs.sparkSession.sparkContext.broadcast((table, words))
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        channel = Channel(shared.value)
+        channel = Channel(*shared.value)
         known = _Known(lambda word: features_of(channel.restore(word)))
         counts = np.zeros((2, FEATURES + 1), np.int64)
         for batch in batches:
@@ -170,14 +239,14 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
     total = counts.where(F.col("feature") == FEATURES).first()
     if total is None or not total.toxic or not total.clean:
         share = 0.5 if total is None else total.toxic / (total.toxic + total.clean)
-        return ToxicityModel(table, {}, {0.0: -20.0, 0.5: 0.0, 1.0: 20.0}[share])
+        return ToxicityModel(table, words, {}, {0.0: -20.0, 0.5: 0.0, 1.0: 20.0}[share])
     expected = (F.col("toxic") + F.col("clean")) * (total.toxic / (total.toxic + total.clean))
     telling = counts.where(F.col("feature") != FEATURES).orderBy(
         F.desc((F.col("toxic") - expected) / F.sqrt(expected + 1)), "feature").limit(SELECTED)
     chosen = [r.feature for r in telling.select("feature").collect()]
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        channel, column = Channel(shared.value), {f: i for i, f in enumerate(chosen)}
+        channel, column = Channel(*shared.value), {f: i for i, f in enumerate(chosen)}
         known = _Known(lambda word: tuple(column[f] for f in features_of(channel.restore(word)) if f in column))
         for batch in batches:
             for part in slices(batch, "text"):
@@ -193,10 +262,10 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
     fitted = texts.join(F.broadcast(sample), "key").select("text", "label").mapInArrow(
         occurrences, "label int, found binary").toPandas()
     if fitted.empty:
-        return ToxicityModel(table, {}, float(np.log(total.toxic / total.clean)))
+        return ToxicityModel(table, words, {}, float(np.log(total.toxic / total.clean)))
     x = np.frombuffer(b"".join(fitted["found"]), np.uint8).reshape(-1, len(chosen))
     weights, intercept = logistic_regression(x, (fitted["label"] == 1).to_numpy(np.float64))
-    return ToxicityModel(table, dict(zip(chosen, weights.tolist())), intercept)
+    return ToxicityModel(table, words, dict(zip(chosen, weights.tolist())), intercept)
 
 
 def logistic_regression(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 25) -> tuple[np.ndarray, float]:
@@ -224,7 +293,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 
     def start():
         m = shared.value
-        channel, weight = Channel(m.table), m.weights
+        channel, weight = Channel(m.table, m.words), m.weights
 
         def describe(words: list[str]) -> np.ndarray:
             return np.array([[sum(weight.get(f, 0.0) for f in features_of(channel.restore(w)))] for w in words]).reshape(-1, 1)

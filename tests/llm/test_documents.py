@@ -253,6 +253,20 @@ def test_toxicity_finds_disguised_words(spark, docs, none):
     assert toxicity.score(docs, untaught).where("score <> 0.5").count() == 0
 
 
+def test_toxic_words_set_apart_anywhere_in_a_sentence(spark):
+    # Labelled sentences and insults are made up for the test.
+    ends = [" what a loser", " you idiot", " you scum", " what shit", *[" what a day", " you know"] * 4]
+    rows = [(i, sentence(ENGLISH, 30, i) + ends[i % 12], int(i % 12 < 4)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), letters.fit(table))
+    toxic = ["the i d i o t.", "what a l o s e r", "what a l o s e r in the town", "s h ! t", "the s c u m. and rain", "an i-d-i-o-t, a  s c u m"]
+    clean = ["what a r i v e r", "a b r i d g e.", "what a - a day", "1 2 3 4 5"]
+    found = {r.text: r.predicted for r in toxicity.score(spark.createDataFrame([(t,) for t in toxic + clean], "text string"), model).collect()}
+    assert [t for t in found if found[t]] == [t for t in found if t in toxic]
+    channel = toxicity.Channel(model.table, model.words)
+    assert [w for item in toxicity.written_words("What a l o s e r.") for w in channel.restore(item)] == ["what", "a", "loser"]
+
+
 def best_pieces(codec, text):
     best = [(0.0, ())] + [None] * len(text)
     for end in range(1, len(text) + 1):
