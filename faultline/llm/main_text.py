@@ -4,7 +4,9 @@ The pages of a host are merged into one tree of elements. An element matters if
 what it holds differs from page to page: its presentation (the elements inside)
 or its content (the text). Both are measured by their entropy over the site's
 different pages. A branch in which nothing matters is a template and is removed
-from every page that has it. What a page itself marks as furniture (menus,
+from every page that has it. Elements that look alike side by side, such as the
+paragraphs of a story, are besides merged by what they say, so that a repeated one is a
+branch of its own. What a page itself marks as furniture (menus,
 headers, footers, forms, adverts and the like) matters on no site.
 """
 
@@ -48,9 +50,11 @@ _FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumb
 
 @dataclass
 class Element:
-    """An open element: its path from the root, and whether it is page furniture."""
+    """An open element: its number on the page, its path from the root, and whether it is
+    page furniture."""
 
     tag: str
+    number: int
     path: int
     furniture: bool
     article: bool
@@ -59,9 +63,10 @@ class Element:
 
 @dataclass
 class Block:
-    """Text between two block boundaries, and the paths of the elements around it."""
+    """Text between two block boundaries, and the numbers and paths of the elements around it."""
 
     text: str
+    elements: tuple[int, ...]
     paths: tuple[int, ...]
     furniture: bool
     article: bool
@@ -70,7 +75,7 @@ class Block:
 def parse(page: str) -> tuple[list[Block], dict[int, str]]:
     """Text blocks of a page in order, and the presentation of each element path
     (the elements found directly inside). Markup may be broken in any way."""
-    root = Element("", 0, False, False)
+    root = Element("", 0, 0, False, False)
     stack, blocks, text = [root], [], []
     shapes: dict[int, list[str]] = {}
 
@@ -78,7 +83,7 @@ def parse(page: str) -> tuple[list[Block], dict[int, str]]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            blocks.append(Block(words, tuple(e.path for e in stack[1:]), stack[-1].furniture, stack[-1].article))
+            blocks.append(Block(words, tuple(e.number for e in stack[1:]), tuple(e.path for e in stack[1:]), stack[-1].furniture, stack[-1].article))
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -107,7 +112,7 @@ def parse(page: str) -> tuple[list[Block], dict[int, str]]:
             article = above.article or tag in ("article", "main")
             furniture = above.furniture or tag in _FURNITURE or bool(names & _FURNITURE_NAMES) or (tag == "header" and not article)
             if tag not in _VOID and not token[4].endswith("/"):
-                stack.append(Element(tag, path, furniture, article))
+                stack.append(Element(tag, token.start() + 1, path, furniture, article))
     text.append(page[at:] if "<" not in page[at:] else page[at:page.rindex("<")])
     flush()
     return blocks, {path: " ".join(inside) for path, inside in shapes.items()}
@@ -120,17 +125,36 @@ def _close_before(stack: list[Element], tag: str) -> None:
         stack.pop()
 
 
+def worded_nodes(blocks: list[Block]) -> tuple[dict[int, int], set[int]]:
+    """For the number of each element outside furniture, a hash of its path and text; and
+    the hashes of those that have an alike element beside them."""
+    texts: dict[int, list[str]] = {}
+    paths: dict[int, int] = {}
+    beside: dict[tuple[int, int], set[int]] = {}
+    for b in blocks:
+        if not b.furniture:
+            paths.update(zip(b.elements, b.paths))
+            for above, element in zip((0, *b.elements), b.elements):
+                texts.setdefault(element, []).append(b.text)
+                beside.setdefault((above, paths[element]), set()).add(element)
+    nodes = {e: xxhash.xxh64_intdigest("\n".join(t).encode("utf-8", "surrogatepass"), paths[e]) >> 1 for e, t in texts.items()}
+    return nodes, {nodes[e] for alike in beside.values() if len(alike) > 1 for e in alike}
+
+
 def main_blocks(blocks: list[Block], templates: set[int]) -> list[str]:
     """Texts of the blocks outside furniture and `templates`. Where a page marks its
     article, only text inside it counts."""
     marked = any(b.article and not b.furniture for b in blocks)
-    return [b.text for b in blocks if not b.furniture and b.article >= marked and not templates.intersection(b.paths)]
+    nodes = worded_nodes(blocks)[0] if templates else {}
+    return [b.text for b in blocks if not b.furniture and b.article >= marked
+            and templates.isdisjoint(b.paths) and templates.isdisjoint(map(nodes.get, b.elements))]
 
 
 def site_elements(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """The elements of every page outside furniture: `host`, `page` (hash of the whole
     page), `path` and `above` (the element around it), with hashes of its `style` and
-    of its `content`."""
+    of its `content`. An element with alike ones beside it is there once more, with a path
+    that stands for its text and thus with one style and content."""
     source = pages.select(host_of(url).alias("host"), F.col(page).alias("html")).where("html is not null")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +174,7 @@ def site_elements(pages: DataFrame, url: str = "url", page: str = "html") -> Dat
                     rows += [(host, own, path, above[path], xxhash.xxh64_intdigest(shapes[path]) >> 1,
                               xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "surrogatepass")) >> 1)
                              for path, texts in inside.items()]
+                    rows += [(host, own, node, 0, 0, 0) for node in worded_nodes(blocks)[1]]
                 if rows:
                     host, *numbers = zip(*rows)
                     yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), *(pa.array(n, pa.int64()) for n in numbers)],

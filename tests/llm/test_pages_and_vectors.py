@@ -29,6 +29,18 @@ def test_a_text_on_every_page_of_a_site_is_removed(spark):
     assert all(texts[i] == f"Story {i} is new." for i in range(20)) and texts[100] == "Only text"
 
 
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_a_repeated_text_among_alike_ones_is_removed(spark, tag):
+    def page(i):
+        story = [f"Part {n} of story {i}." for n in range(1 + i % 4)]
+        texts = [*story[:i % 3], "Read more on our site.", *story[i % 3:]]
+        return "<body><article>" + "".join(f"<{tag}>{t}</{tag}>" for t in texts) + "</article></body>", "\n".join(story)
+
+    rows = [(i, f"https://site.example/{i}", page(i)[0]) for i in range(40)]
+    texts = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: page(i)[1] for i in range(40)}
+
+
 @pytest.mark.parametrize("k", [1, 5, 500])
 def test_search_matches_a_full_comparison(spark, k):
     rng = np.random.default_rng(4)
