@@ -11,6 +11,7 @@ beginnings, feed a logistic regression.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from bisect import bisect_left
@@ -39,10 +40,9 @@ a word, and of a word that is not a common one."""
 COMMON = 100_000
 """Words whose frequency helps to tell where words begin among letters that stand apart."""
 FEATURES = 1 << 20
-SELECTED = 256
-"""Features that the regression uses, the most telling first."""
 MOST_FITTED = 50_000
-"""Labelled documents that the regression is fitted on; features are chosen from all."""
+"""Labelled documents that the regression is fitted on. Features are chosen from all, and
+their weights start from the counts of all."""
 
 # Two or more written words in a row without two letters or digits side by side.
 _APART = r"(?:(?![^\W_]{2})\S)++(?!\S)"
@@ -210,7 +210,9 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
     """Learn from the `docs` that `labels` marks, with 1 for a toxic text and 0 for others.
 
     Rows with a null text or label are left out. Features are chosen from all labelled
-    documents, the regression is fitted on at most MOST_FITTED of them. Without both
+    documents: each that toxic texts hold more often than chance explains, so that about
+    one is chosen wrongly. The regression is fitted on at most MOST_FITTED documents, and
+    a feature that is rare among them keeps the weight that all documents give it. Without both
     labels present, every text scores the share of toxic ones (a half if there are none).
     """
     marked = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
@@ -240,10 +242,16 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
     if total is None or not total.toxic or not total.clean:
         share = 0.5 if total is None else total.toxic / (total.toxic + total.clean)
         return ToxicityModel(table, words, {}, {0.0: -20.0, 0.5: 0.0, 1.0: 20.0}[share])
-    expected = (F.col("toxic") + F.col("clean")) * (total.toxic / (total.toxic + total.clean))
-    telling = counts.where(F.col("feature") != FEATURES).orderBy(
-        F.desc((F.col("toxic") - expected) / F.sqrt(expected + 1)), "feature").limit(SELECTED)
-    chosen = [r.feature for r in telling.select("feature").collect()]
+    # Twice the log likelihood ratio of a feature's own share of toxic texts and the common one.
+    found, share = F.col("toxic") + F.col("clean"), total.toxic / (total.toxic + total.clean)
+    surprise = sum(2 * F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (found * s)) for c, s in (("toxic", share), ("clean", 1 - share)))
+    telling = counts.where((F.col("feature") != FEATURES) & (F.col("toxic") > found * share)
+                           & (surprise > 2 * math.log(counts.count()))).orderBy("feature").toPandas()
+    chosen = telling["feature"].tolist()
+    odds = math.log(total.toxic / total.clean)
+    # Counts add what the documents outside the sample tell.
+    outside = 1 - min(1, MOST_FITTED / (total.toxic + total.clean))
+    start = np.append(outside * (np.log((telling["toxic"] + share) / (telling["clean"] + 1 - share)) - odds), odds)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         channel, column = Channel(*shared.value), {f: i for i, f in enumerate(chosen)}
@@ -252,38 +260,56 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
             for part in slices(batch, "text"):
                 counted = []
                 for value in part.column("text").to_pylist():
-                    found = np.zeros(len(chosen), np.int64)
-                    for columns in filter(None, map(known.__getitem__, written_words(value))):
-                        found[[*columns]] += 1
-                    counted.append(np.minimum(found, 255).astype(np.uint8).tobytes())
-                yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), pa.array(counted)], ["label", "found"])
+                    counted.append([c for columns in map(known.__getitem__, written_words(value)) for c in columns])
+                yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), pa.array(counted, pa.list_(pa.int32()))],
+                                                 ["label", "found"])
 
     sample = marked.orderBy(F.xxhash64("key"), "key", "label").limit(MOST_FITTED)
     fitted = texts.join(F.broadcast(sample), "key").select("text", "label").mapInArrow(
-        occurrences, "label int, found binary").toPandas()
-    if fitted.empty:
-        return ToxicityModel(table, words, {}, float(np.log(total.toxic / total.clean)))
-    x = np.frombuffer(b"".join(fitted["found"]), np.uint8).reshape(-1, len(chosen))
-    weights, intercept = logistic_regression(x, (fitted["label"] == 1).to_numpy(np.float64))
-    return ToxicityModel(table, words, dict(zip(chosen, weights.tolist())), intercept)
-
-
-def logistic_regression(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 25) -> tuple[np.ndarray, float]:
-    """Weights and intercept by Newton's method, with a ridge penalty on the weights."""
-    beta = np.zeros(x.shape[1] + 1)
-    penalty = np.append(np.full(x.shape[1], ridge), 1e-6)
+        occurrences, "label int, found array<int>").toArrow()
+    found = fitted.column("found").combine_chunks()
+    rows = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
+    toxic = fitted.column("label").to_numpy() == 1
+    weights = logistic_regression(rows, found.flatten().to_numpy(), toxic.astype(np.float64), start)
+    return ToxicityModel(table, words, dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
+
+
+def logistic_regression(rows: np.ndarray, columns: np.ndarray, y: np.ndarray, start: np.ndarray, ridge: float = 0.1,
+                        rounds: int = 25) -> np.ndarray:
+    """Weights and, last, the intercept by Newton's method, with a ridge penalty on how far
+    the weights move from `start`. Each pair of `rows` and `columns` is one occurrence of a
+    feature in a text."""
+    size = len(start)
+    penalty = np.append(np.full(size - 1, ridge), 1e-6)
+
+    def scores(beta: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, beta[columns], len(y)) + beta[-1]
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, values[rows], size - 1), values.sum())
+
+    beta = start.copy()
     for _ in range(rounds):
-        gradient, hessian = penalty * beta, np.diag(penalty)
-        for k in range(0, len(x), 4096):
-            part = np.column_stack([x[k:k + 4096], np.ones(len(x[k:k + 4096]))])
-            chance = 1 / (1 + np.exp(-np.clip(part @ beta, -30, 30)))
-            gradient = gradient + part.T @ (chance - y[k:k + 4096])
-            hessian = hessian + (part * (chance * (1 - chance))[:, None]).T @ part
-        step = np.linalg.solve(hessian, gradient)
+        chance = 1 / (1 + np.exp(-np.clip(scores(beta), -30, 30)))
+        spread = chance * (1 - chance)
+        # Conjugate gradients solve for the step, as the matrix of all pairs of features is too large.
+        step, left = np.zeros(size), penalty * (beta - start) + summed(chance - y)
+        scale = 1 / (penalty + summed(spread))
+        along, size_left = scale * left, left @ (scale * left)
+        # A rough step will do, as the next round corrects it.
+        enough = 1e-3 * size_left
+        for _ in range(size):
+            if size_left <= enough:
+                break
+            curved = penalty * along + summed(spread * scores(along))
+            far = size_left / (along @ curved)
+            step, left = step + far * along, left - far * curved
+            before, size_left = size_left, left @ (scale * left)
+            along = scale * left + size_left / before * along
         beta = beta - step * min(1, 5 / (np.abs(step).max() + 1e-12))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    return beta[:-1], float(beta[-1])
+    return beta
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
