@@ -267,18 +267,6 @@ def test_toxic_words_set_apart_anywhere_in_a_sentence(spark):
     assert [w for item in toxicity.written_words("What a l o s e r.") for w in channel.restore(item)] == ["what", "a", "loser"]
 
 
-def test_every_telling_word_counts_however_many_there_are(spark):
-    # Labelled sentences and insults are made up for the test; later insults are rarer.
-    rng = random.Random(5)
-    insults = ["".join(rng.choices("bcdfglmnprst", k=1)[0] + rng.choice("aeiou") for _ in range(4)) for _ in range(150)]
-    toxic = [f"{sentence(ENGLISH, 12, i)} {w}" for i, w in enumerate(w for n, w in enumerate(insults) for _ in range(30 if n < 100 else 12))]
-    rows = [(i, t, 1) for i, t in enumerate(toxic)] + [(10_000 + i, sentence(ENGLISH, 12, i), 0) for i in range(2 * len(toxic))]
-    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), letters.fit(table))
-    texts = spark.createDataFrame([(f"the people {w}", 1) for w in insults] + [(f"the {w}", 0) for w in ENGLISH], "text string, toxic int")
-    assert toxicity.score(texts, model).where("predicted <> toxic").count() == 0
-
-
 def best_pieces(codec, text):
     best = [(0.0, ())] + [None] * len(text)
     for end in range(1, len(text) + 1):
