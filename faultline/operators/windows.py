@@ -6,6 +6,9 @@ single core. `occurrence_number` splits each group into blocks of the numeric
 ordering column, numbers rows inside each (key, block) window, and adds the
 count of the key's rows in earlier blocks, taken from a small per-block count
 table. No window partition holds more rows than one block's range of values.
+
+`number_in_order` numbers all rows, in blocks that hold about as many rows each
+whatever values the order has.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.sources.warehouse import materialize
+
 DEFAULT_BLOCK = 1 << 20
 UNORDERED = (1 << 63) - 1
 """Block of rows without an ordering value, behind all others."""
@@ -54,18 +59,38 @@ def occurrence_number(
     )
 
 
-def number_rows(
-    df: DataFrame, order_by: Column | str, tiebreak: str, name: str = "row_number", block: int = DEFAULT_BLOCK
-) -> DataFrame:
+def number_in_order(df: DataFrame, *order_by: Column, name: str = "row_number", blocks: int | None = None) -> DataFrame:
+    """Add `name`: 1, 2, 3 ... over all rows in the order of the columns `order_by`.
+
+    Rows are dealt to `blocks` ranges of that order (by default one per shuffle
+    partition), cut at quantiles that Spark samples, and sorted there. A row's number is
+    its place in its block after the rows of earlier blocks. The order takes in every
+    column given, so a value that many rows share is cut as well, wherever a later
+    column tells those rows apart.
+    """
+    blocks = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The upper bits of this id number the partition, the lower 33 the row in it.
+    placed = materialize(df.repartitionByRange(blocks, *order_by).sortWithinPartitions(*order_by).withColumn(
+        "_place", F.monotonically_increasing_id()))
+    block = F.shiftright("_place", 33)
+    # One row per block, so neither the window nor the broadcast grows with the rows.
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(block.alias("_block")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), block == F.col("_block")).withColumn(
+        name, F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1).select(*[c for c in df.columns if c != name], name)
+
+
+def number_rows(df: DataFrame, order_by: Column | str, tiebreak: str, name: str = "row_number", block: int | None = None) -> DataFrame:
     """ROW_NUMBER() over the whole DataFrame (the ROWNUM of other dialects): 1, 2, 3 ...
     ascending by the integer `order_by` (NULLs last), then by `tiebreak`.
 
-    `Window.orderBy` without a partition would sort every row in one task; here
-    rows are numbered per block of `order_by` values and offset by the counts of
-    earlier blocks, so the work spreads over as many tasks as there are blocks.
+    `Window.orderBy` without a partition would sort every row in one task; here the
+    rows are numbered in blocks of about `block` rows (see `number_in_order`).
     """
-    keyed = df.withColumn("_everything", F.lit(0))
-    return occurrence_number(keyed, "_everything", order_by, tiebreak, name, block).drop("_everything")
+    order = (F.col(order_by) if isinstance(order_by, str) else order_by).cast("bigint")
+    blocks = None if block is None else -(-df.count() // block) or 1
+    return number_in_order(df, order.asc_nulls_last(), F.col(tiebreak), name=name, blocks=blocks)
 
 
 def running_total(
