@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import (language, letters, main_text, packing, perplexity, pieces, quality_rules, shards, simhash, top_k,
-                           tokens, toxicity)
+from faultline.llm import (collocations, language, letters, main_text, mixing, packing, perplexity, pieces, quality_rules,
+                           shards, simhash, top_k, tokens, toxicity)
 from faultline.llm.batches import held_out
 
 
@@ -94,3 +94,14 @@ def rule_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's counts and the verdict of the adaptive quality rules."""
     docs = read(spark, corpus, "documents").select("doc_id", "text", "lang", "source")
     return quality_rules.judge(quality_rules.add_counts(docs).drop("text"))
+
+
+def common_phrases(spark: SparkSession, corpus: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.collocations(read(spark, corpus, "documents"), least=100, longest=5, top=2000)
+
+
+def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
+    """How many words of every document a mix takes that repeats sources up to twice."""
+    mixed = mixing.mix_sources(read(spark, corpus, "documents"), percent=150, most=2, weights=(3, 1, 2))
+    return mixed.select("doc_id", "size", "source_size", "target", (mixed.copies * mixed["size"]).alias("taken"))
