@@ -6,11 +6,11 @@ stripes answers all questions. An entry is the count of a longer phrase, the sum
 stripe is the count of its prefix, and the greatest entries say whether a phrase
 occurs outside a longer one.
 
-Most word sequences are rare, and their stripes would outgrow the text. A first pass
-therefore counts single words and pairs by hash. It can only count too many, so what it
-finds below the least count is rare for sure. Every block of text gets back the frequent
-hashes that occur in it, and the second pass counts the real words of sequences that
-hold nothing rare. No step needs a table of all frequent words in one place.
+Most word sequences are rare, and their stripes would outgrow the text. So words and pairs
+are first counted by hash, then longer sequences of frequent pairs. This can only count
+too many: what it finds below the least count is rare for sure. Every block of text gets
+back the frequent hashes that occur in it, and only their real words are put into
+stripes. No step needs a table of all frequent words in one place.
 """
 
 from __future__ import annotations
@@ -72,24 +72,27 @@ class _Numbers(dict):
 class Sequence:
     """The words of one block of texts as numbers, 0 wherever a piece of text ends."""
 
-    def __init__(self, langs: list[str], texts: list[bytes]):
+    def __init__(self, table: pa.Table, longest: int):
         by_lang: dict[str, list[bytes]] = {}
-        for lang, value in zip(langs, texts):
+        for lang, value in zip(table.column("lang").to_pylist(), table.column("text").to_pylist()):
             by_lang.setdefault(lang, []).append(value)
-        self.words: list[tuple[str, bytes]] = [("", REST)]
-        parts = []
+        self.block, self.words, parts = table.column("block")[0].as_py(), [("", REST)], []
         for lang, values in by_lang.items():
             number = _Numbers(self.words, lang)
             written = b".".join(values).translate(_LOWER).replace(b".", b" . ").split()
             parts += [np.fromiter(map(number.__getitem__, written), np.int64, len(written)), np.zeros(1, np.int64)]
-        self.codes = np.concatenate([*parts, np.zeros(1, np.int64)])
-        hashes = np.array([xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in self.words], np.uint64)
-        self.word_hashes = hashes
-        first = hashes[self.codes[:-1]] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.codes[1:]]
-        first ^= first >> np.uint64(29)
-        self.pair_hashes = first * np.uint64(0xBF58476D1CE4E5B9)
-        """Of each word and the next; without meaning where either is 0."""
-        self.paired = (self.codes[:-1] > 0) & (self.codes[1:] > 0)
+        self.codes = np.concatenate([*parts, np.zeros(longest, np.int64)])
+        self.hashes = np.array([xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in self.words], np.uint64)
+
+    def further(self, at: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the `size` words from each place `at`, from the hashes of all but the last."""
+        found = hashes * np.uint64(0x9E3779B97F4A7C15) + self.hashes[self.codes[at + size - 1]]
+        return (found ^ found >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places where two words follow each other, and the hashes of the pairs."""
+        at = np.flatnonzero((self.codes[:-1] > 0) & (self.codes[1:] > 0))
+        return at, self.further(at, self.hashes[self.codes[at]], 2)
 
 
 def _shares(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -101,64 +104,107 @@ def _low(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(0xFFFFFFFF)).astype("<u4")
 
 
-def frequent_hashes(blocks: DataFrame, ranges: int, least: int) -> DataFrame:
-    """`block`, `share` and the `hashes` of its words and pairs that all blocks together
-    hold at least `least` times, or that share their hash with such ones."""
-    # Counts are only compared with `least`, so a block's own need not go beyond it.
-    kind = np.uint8 if least < 256 else np.uint32
+class Frequent:
+    """The frequent hashes that a block was sent, out of `ranges` ranges."""
+
+    def __init__(self, table: pa.Table, ranges: int):
+        self.ranges = ranges
+        self.known = np.sort(np.concatenate([np.zeros(1, np.uint64), *(
+            np.frombuffer(held, "<u4").astype(np.uint64) | np.uint64(share << 32)
+            for share, held in zip(table.column("share").to_pylist(), table.column("hashes").to_pylist()))]))
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        sought = _shares(hashes, self.ranges) << np.uint64(32) | _low(hashes)
+        return self.known[np.minimum(np.searchsorted(self.known, sought), len(self.known) - 1)] == sought
+
+
+def _by_share(block: int, hashes: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], counts[order]
+    edges = np.searchsorted(_shares(hashes, ranges), np.arange(ranges + 1))
+    low = _low(hashes)
+    rows = [(k, low[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    share, held, times = zip(*rows) if rows else ((), (), ())
+    return pa.table({"block": pa.array([block] * len(rows), pa.int64()), "share": pa.array(share, pa.int32()),
+                     "hashes": pa.array(held, pa.binary()), "counts": pa.array(times, pa.binary())})
+
+
+COUNTED = "block long, share int, hashes binary, counts binary"
+FREQUENT = "block long, share int, hashes binary"
+
+
+def _kind(least: int) -> type:
+    """Counts are only compared with `least`, so a block's own need not go beyond it."""
+    return np.uint8 if least < 256 else np.uint32
+
+
+def count_pairs(blocks: DataFrame, ranges: int, least: int) -> DataFrame:
+    """How often every block holds each word and each pair of words, by hash."""
 
     def count(table: pa.Table) -> pa.Table:
-        found = Sequence(table.column("lang").to_pylist(), table.column("text").to_pylist())
-        pairs, many = np.unique(found.pair_hashes[found.paired], return_counts=True)
-        hashes = np.concatenate([found.word_hashes[1:], pairs])
-        counts = np.minimum(np.concatenate([np.bincount(found.codes, minlength=len(found.words))[1:], many]), least).astype(kind)
-        order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order]
-        edges = np.searchsorted(_shares(hashes, ranges), np.arange(ranges + 1))
-        low = _low(hashes)
-        rows = [(k, low[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-        share, held, times = zip(*rows) if rows else ((), (), ())
-        return pa.table({"block": pa.array([table.column("block")[0].as_py()] * len(rows), pa.int64()), "share": pa.array(share, pa.int32()),
-                         "hashes": pa.array(held, pa.binary()), "counts": pa.array(times, pa.binary())})
+        found = Sequence(table, 1)
+        pairs, many = np.unique(found.pairs()[1], return_counts=True)
+        counts = np.concatenate([np.bincount(found.codes, minlength=len(found.words))[1:], many])
+        return _by_share(found.block, np.concatenate([found.hashes[1:], pairs]), np.minimum(counts, least).astype(_kind(least)), ranges)
+
+    return blocks.groupBy("block").applyInArrow(count, COUNTED)
+
+
+def count_longer(blocks: DataFrame, frequent: DataFrame, ranges: int, least: int, longest: int) -> DataFrame:
+    """How often every block holds each sequence of three to `longest` words in which all
+    pairs are frequent, by hash."""
+
+    def count(texts: pa.Table, kept: pa.Table) -> pa.Table:
+        if not len(texts) or not len(kept):
+            return _by_share(0, np.zeros(0, np.uint64), np.zeros(0, _kind(least)), ranges)
+        found, is_frequent = Sequence(texts, longest), Frequent(kept, ranges)
+        at, hashes = found.pairs()
+        common = is_frequent(hashes)
+        at, hashes = at[common], hashes[common]
+        linked = np.zeros(len(found.codes), bool)
+        linked[at] = True
+        parts = []
+        for size in range(3, longest + 1):
+            on = linked[at + size - 2]
+            at, hashes = at[on], found.further(at[on], hashes[on], size)
+            parts.append(hashes)
+        held, counts = np.unique(np.concatenate([*parts, np.zeros(0, np.uint64)]), return_counts=True)
+        return _by_share(found.block, held, np.minimum(counts, least).astype(_kind(least)), ranges)
+
+    return blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(count, COUNTED)
+
+
+def frequent_hashes(counted: DataFrame, least: int) -> DataFrame:
+    """Of each block's hashes those that all blocks together hold at least `least` times."""
 
     def compare(table: pa.Table) -> pa.Table:
         held = [np.frombuffer(h, "<u4") for h in table.column("hashes").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, kind) for c in table.column("counts").to_pylist()])
+        counts = np.concatenate([np.frombuffer(c, _kind(least)) for c in table.column("counts").to_pylist()])
         _, place = np.unique(np.concatenate(held), return_inverse=True)
         enough = (np.bincount(place, counts) >= least)[place]
         kept = [h[e].tobytes() for h, e in zip(held, np.split(enough, np.cumsum([*map(len, held)])[:-1]))]
         return pa.table({"block": table.column("block"), "share": table.column("share"), "hashes": pa.array(kept, pa.binary())})
 
-    counted = blocks.groupBy("block").applyInArrow(count, "block long, share int, hashes binary, counts binary")
-    return counted.groupBy("share").applyInArrow(compare, "block long, share int, hashes binary").where("length(hashes) > 0")
+    return counted.groupBy("share").applyInArrow(compare, FREQUENT).where("length(hashes) > 0")
 
 
 def count_stripes(blocks: DataFrame, frequent: DataFrame, ranges: int, longest: int) -> DataFrame:
-    """Every block's stripes for prefixes of up to `longest` - 1 words without a rare word
-    or pair. The empty prefix has the number of all words."""
+    """Every block's stripes for prefixes of up to `longest` - 1 words whose hash is frequent.
+    The empty prefix has the number of all words."""
 
     def count(texts: pa.Table, kept: pa.Table) -> pa.Table:
-        found = Sequence(texts.column("lang").to_pylist(), texts.column("text").to_pylist())
-        codes = np.concatenate([found.codes, np.zeros(longest, np.int64)])
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
-            np.frombuffer(h, "<u4").astype(np.uint64) | np.uint64(share << 32)
-            for share, h in zip(kept.column("share").to_pylist(), kept.column("hashes").to_pylist()))]))
-
-        def is_frequent(hashes: np.ndarray) -> np.ndarray:
-            sought = _shares(hashes, ranges) << np.uint64(32) | _low(hashes)
-            return known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought if len(known) else np.zeros(len(hashes), bool)
-
+        found, is_frequent = Sequence(texts, longest), Frequent(kept, ranges)
+        codes = found.codes
         words = pa.array([word for _, word in found.words], pa.binary())
         langs = pa.array([lang for lang, _ in found.words])
-        linked = np.zeros(len(codes), bool)
-        linked[:len(found.paired)] = found.paired & is_frequent(found.pair_hashes)
-        often = is_frequent(found.word_hashes)
+        often = is_frequent(found.hashes)
         often[0] = False
         at = np.flatnonzero(often[codes])
-        prefix = codes[at]
+        prefix, hashes = codes[at], found.hashes[codes[at]]
         parts = [_all_words(found)]
         for size in range(1, longest):
-            after = np.where(linked[at + size - 1], codes[at + size], 0)
+            hashes = found.further(at, hashes, size + 1)
+            after = np.where(is_frequent(hashes), codes[at + size], 0)
             entries, first, place, n = np.unique(prefix * len(words) + after, return_index=True, return_inverse=True, return_counts=True)
             starts = np.flatnonzero(np.diff(entries // len(words), prepend=-1))
             heads = at[first[starts]]
@@ -167,10 +213,9 @@ def count_stripes(blocks: DataFrame, frequent: DataFrame, ranges: int, longest:
             parts.append([langs.take(pa.array(codes[heads])), text, pa.ListArray.from_arrays(ends, words.take(pa.array(entries % len(words)))),
                           pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int64)))])
             on = after > 0
-            at, prefix = at[on], place[on]
+            at, prefix, hashes = at[on], place[on], hashes[on]
         columns = [pa.concat_arrays(c) for c in zip(*parts)]
-        block = texts.column("block")[0].as_py()
-        return pa.table([pa.array(np.full(len(columns[0]), block)), *columns], names=["block", "lang", "prefix", "next", "n"])
+        return pa.table([pa.array(np.full(len(columns[0]), found.block)), *columns], names=["block", "lang", "prefix", "next", "n"])
 
     return blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(count, STRIPES)
 
@@ -235,8 +280,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     blocks = stored(in_blocks(docs, text, lang))
     number = blocks.select("block").distinct().count()
     ranges = min(max(number, 8), 1 << 14)
-    frequent = frequent_hashes(blocks, ranges, least)
-    stripes = stored(merge_stripes(count_stripes(blocks, frequent, ranges, longest), max(number, 8), least))
+    frequent = stored(frequent_hashes(count_pairs(blocks, ranges, least), least))
+    longer = frequent_hashes(count_longer(blocks, frequent, ranges, least, longest), least)
+    stripes = stored(merge_stripes(count_stripes(blocks, frequent.union(longer), ranges, longest), max(number, 8), least))
     return rank_phrases(stripes, least, subsumed_percent, top)
 
 
