@@ -150,12 +150,13 @@ def build_tickets(raw: DataFrame) -> DataFrame:
     without a number count as one); copies share their flag. The optional repeat_gate
     of the raw rows must hold as well.
     """
-    first = raw.groupBy("customer_no").agg(F.min("ticket_no").alias("_first_no")).withColumnRenamed("customer_no", "_customer_no")
-    repeat = ~F.coalesce(F.col("ticket_no") == F.col("_first_no"), F.lit(False))
+    rounded = raw.withColumn("resolution_time_hours", F.round(F.col("resolution_time_hours").cast("double"), 1))
+    # Joined by ticket as well as customer, so one customer's many tickets spread over all tasks.
+    first = raw.groupBy(F.col("customer_no").alias("_customer_no")).agg(F.min("ticket_no").alias("_first_no"))
+    flagged = rounded.join(first, (F.col("ticket_no") == F.col("_first_no")) & F.col("customer_no").eqNullSafe(F.col("_customer_no")), "left")
+    repeat = F.col("_first_no").isNull()
     if "repeat_gate" in raw.columns:
         repeat &= F.col("repeat_gate")
-    rounded = raw.withColumn("resolution_time_hours", F.round(F.col("resolution_time_hours").cast("double"), 1))
-    flagged = rounded.join(first, F.col("customer_no").eqNullSafe(F.col("_customer_no")))
     return flagged.select(
         ticket_key("ticket_no").alias("ticket_id"),
         customer_key("customer_no").alias("customer_id"),

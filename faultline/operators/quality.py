@@ -38,29 +38,62 @@ RESULT_SCHEMA = "check string, table_name string, column_name string, problem_ro
 
 
 CALENDAR = "dim_date"
-BY_KEY = "key"
+PARENT_COUNT = "parent_count"
+
+# Prefix and least number of digits of every table's keys.
+KEY_FORMS = {"dim_customers": ("CUST", 5), "dim_engineers": ("ENG", 4), "dim_exchanges": ("EXC", 3), "fact_orders": ("ORD", 6),
+             "fact_fault_tickets": ("TCK", 6), "fact_engineer_visits": ("VIS", 6)}
+
+
+def key_number(key: Column, table: str) -> Column:
+    """The number in a key of `table` that has the standard form, where number and text
+    stand for each other; NULL for any other text."""
+    prefix, width = KEY_FORMS[table]
+    standard = key.rlike(rf"^{prefix}([0-9]{{{width}}}|[1-9][0-9]{{{width},17}})$")
+    return F.when(standard, F.substring(key, len(prefix) + 1, 18).cast("bigint"))
+
+
+def _referring(parent: str) -> list[tuple[str, str]]:
+    """(table, column) of every reference to `parent`."""
+    return [(fact, column) for fact, column, p in REFERENCES if p == parent] or (
+        list(DAY_KEYS) if parent == CALENDAR else [])
 
 
 def _cells(table: DataFrame, name: str) -> DataFrame:
-    """Every value of `table` that the checks compare: (parent, role, value as text).
+    """Every value of `table` that must meet others: (parent, slot, number, other).
 
-    The table's own key has the role 'key' under its own name. A reference, and a day
-    key, has its column's name under the table it refers to, and is left out if NULL.
-    A visit without exactly one parent gives one cell without a value.
+    Slot 0 is a table's own key, under its own name. The others are references to the
+    parent, in the order of `_referring`, and are left out if NULL. Keys in standard form
+    and day keys are numbers, any other text stays as it is.
     """
-    def cell(parent: str, role: str, value: Column) -> Column:
-        return F.struct(F.lit(parent).alias("parent"), F.lit(role).alias("role"), value.cast("string").alias("value"))
+    parents = {*(parent for _, _, parent in REFERENCES), CALENDAR}
+    held = [(name, 0, KEYS[name])] if name in parents else []
+    held += [(parent, slot, column) for parent in sorted(parents) for slot, (fact, column) in enumerate(_referring(parent), 1) if fact == name]
+    numbers = [F.col(column) if parent == CALENDAR else key_number(F.col(column), parent) for parent, _, column in held]
+    # Numbers are columns of their own first, so that every key is looked at once.
+    split = table.select(*{column for *_, column in held}, *[n.alias(f"_n{i}") for i, n in enumerate(numbers)])
 
-    refers = [(parent, column) for fact, column, parent in REFERENCES if fact == name]
-    refers += [(CALENDAR, column) for fact, column in DAY_KEYS if fact == name]
-    cells = [cell(name, BY_KEY, F.col(KEYS[name]))]
-    cells += [F.when(F.col(column).isNotNull(), cell(parent, f"{name}.{column}", F.col(column))) for parent, column in refers]
-    if name == "fact_engineer_visits":
-        cells.append(F.when(F.col("order_id").isNull() == F.col("ticket_id").isNull(), cell("", PARENT_COUNT, F.lit(None))))
-    return table.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*")
+    def cell(i: int, parent: str, slot: int, column: str) -> Column:
+        number = F.col(f"_n{i}")
+        found = F.struct(F.lit(parent).alias("parent"), F.lit(slot).alias("slot"), number.alias("number"),
+                         F.when(number.isNull(), F.col(column).cast("string")).alias("other"))
+        return F.when(F.col(column).isNotNull(), found) if slot else found
 
+    return split.select(F.explode(F.array_compact(F.array(*[cell(i, *of) for i, of in enumerate(held)]))).alias("cell")).select("cell.*")
 
-PARENT_COUNT = "parent_count"
+
+def surplus_rows(table: DataFrame, name: str) -> DataFrame:
+    """Rows of `table` less its distinct keys, as `surplus`.
+
+    Keys in standard form are marked in bitmaps of 32,768 numbers each, which tasks build
+    on their own and merge, so no key is shuffled. Only other texts are counted one by one.
+    """
+    key = F.col(KEYS[name])
+    keys = table.select(key_number(key, name).alias("number"), key.alias("key"))
+    marked = keys.groupBy(F.bitmap_bucket_number("number").alias("bucket"), F.when(F.col("number").isNull(), F.col("key")).alias("other")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("number"))).alias("numbers"))
+    distinct = F.when(F.col("bucket").isNotNull(), F.col("numbers")).otherwise(F.col("other").isNotNull().cast("bigint"))
+    return marked.agg(F.coalesce(F.sum(F.col("rows") - distinct), F.lit(0)).alias("surplus"))
 
 
 def key_integrity(tables: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
@@ -69,28 +102,38 @@ def key_integrity(tables: dict[str, DataFrame], calendar: DataFrame) -> DataFram
 
     Reports problems only; no row is rejected or changed. NULL is never an orphan.
 
-    Each table is read once. All keys and references to them meet in one aggregation
-    by (parent, value), which counts how often every column holds the value: a
-    reference whose value no key has is an orphan, and surplus keys are repeats.
+    Keys and references to them meet in one aggregation by (parent, value), which counts
+    how often every column holds the value: a reference whose value no key has is an
+    orphan, and surplus keys are repeats. Keys that nothing refers to stay out of it.
     """
+    parents = sorted({*(parent for _, _, parent in REFERENCES), CALENDAR})
+    slots = range(1 + max(len(_referring(parent)) for parent in parents))
     cells = reduce(DataFrame.unionByName, [_cells(df, name) for name, df in {**tables, CALENDAR: calendar}.items()
                                            if name in SOURCE_TABLES or name == CALENDAR])
-    roles = [f"{fact}.{column}" for fact, column, _ in REFERENCES] + [f"{fact}.{column}" for fact, column in DAY_KEYS]
-    counted = cells.groupBy("parent", "value").agg(
-        *[F.count_if(F.col("role") == role).alias(role) for role in (BY_KEY, PARENT_COUNT, *roles)])
-    unknown, surplus = F.col(BY_KEY) == 0, F.col(BY_KEY) - F.when(F.col("value").isNull(), 0).otherwise(1)
-
-    def result(check: str, table: str, column: str, rows: Column) -> tuple[str, str, str, Column]:
-        return check, table, column, F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
-
-    checks = [result("orphan", f, c, F.when(unknown, F.col(f"`{f}.{c}`"))) for f, c, _ in REFERENCES]
-    checks += [result("repeated_key", t, KEYS[t], F.when((F.col("parent") == t) & ~unknown, surplus)) for t in SOURCE_TABLES]
-    checks.append(result(PARENT_COUNT, "fact_engineer_visits", "order_id,ticket_id", F.col(PARENT_COUNT)))
-    checks += [result("outside_calendar", f, c, F.when(unknown, F.col(f"`{f}.{c}`"))) for f, c in DAY_KEYS]
-    totals = counted.agg(*[rows.alias(f"n{i}") for i, (*_, rows) in enumerate(checks)])
-    rows = [F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                     F.col(f"n{i}").alias("problem_rows")) for i, (check, table, column, _) in enumerate(checks)]
-    return totals.select(F.explode(F.array(*rows)).alias("row")).select("row.*")
+    counted = cells.groupBy("parent", "number", "other").agg(*[F.count_if(F.col("slot") == i).alias(f"n{i}") for i in slots])
+    is_null = F.col("number").isNull() & F.col("other").isNull()
+    by_parent = counted.groupBy("parent").agg(
+        F.sum(F.when(F.col("n0") > 0, F.col("n0") - F.when(is_null, 0).otherwise(1))).alias("surplus"),
+        *[F.sum(F.when(F.col("n0") == 0, F.col(f"n{i}"))).alias(f"orphans{i}") for i in slots if i])
+
+    def row(check: str, table: str, column: str, rows: Column) -> Column:
+        return F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                        F.coalesce(rows, F.lit(0)).cast("bigint").alias("problem_rows"))
+
+    found = []
+    for parent in parents:
+        kind = "outside_calendar" if parent == CALENDAR else "orphan"
+        found += [row(kind, fact, column, F.max(F.when(F.col("parent") == parent, F.col(f"orphans{slot}"))))
+                  for slot, (fact, column) in enumerate(_referring(parent), 1)]
+        if parent != CALENDAR:
+            found.append(row("repeated_key", parent, KEYS[parent], F.max(F.when(F.col("parent") == parent, F.col("surplus")))))
+    parts = [by_parent.agg(F.array(*found).alias("rows"))]
+    parts += [surplus_rows(tables[name], name).select(F.array(row("repeated_key", name, KEYS[name], F.col("surplus"))).alias("rows"))
+              for name in SOURCE_TABLES if name not in parents]
+    visits = tables["fact_engineer_visits"]
+    parts.append(visits.agg(F.array(row(PARENT_COUNT, "fact_engineer_visits", "order_id,ticket_id", F.count_if(
+        F.col("order_id").isNull() == F.col("ticket_id").isNull()))).alias("rows")))
+    return reduce(DataFrame.union, parts).select(F.inline("rows"))
 
 
 def _in_domain(column: str, domain: tuple) -> Column:

@@ -87,7 +87,9 @@ def calendar_with_orders(calendar: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 OVERDUE_ORDERS_DUCKDB = """
-WITH o AS (SELECT DISTINCT *, CAST(try_strptime(CAST(order_date_id AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM fact_orders)
+WITH parsed AS (SELECT DISTINCT *, CAST(try_strptime(CAST(order_date_id AS VARCHAR), '%Y%m%d') AS DATE) AS named FROM fact_orders),
+-- 2024011 would be read as 1 January, but names no day.
+o AS (SELECT *, CASE WHEN strftime(named, '%Y%m%d') = CAST(order_date_id AS VARCHAR) THEN named END AS day FROM parsed)
 SELECT order_id, order_type, region, engineer_id, CAST(day + CAST(sla_target_days AS INTEGER) AS DATE) AS due_date,
        date_diff('day', day, DATE '2025-12-31') - sla_target_days AS days_overdue
 FROM o LEFT JOIN (SELECT DISTINCT customer_id, region FROM dim_customers) USING (customer_id)

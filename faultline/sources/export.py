@@ -6,6 +6,7 @@ or of another type fails the read instead of being inferred or cast.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultline.schemas import SOURCE_TABLES, WAREHOUSE_TABLES, SchemaMismatch, schema_problems
+from faultline.sources.warehouse import checkpoint_dir
 
 
 def table_path(location: str, name: str) -> str:
@@ -65,15 +67,20 @@ def _missing_or_wrong(stored: T.StructType, declared: T.StructType) -> list[str]
 # Part-file problems already looked for, by path, a fingerprint of the files and the schema.
 _CHECKED: dict[tuple, list[str]] = {}
 UNREADABLE = "unreadable"
+FILES_PER_TASK = 64
 
 
 def part_file_problems(spark: SparkSession, path: str, declared: T.StructType) -> list[str]:
     """Problems of single part files, which Spark would read as NULL columns.
 
     Spark takes a table's schema from one of its files. Here the footers of all of
-    them are read, by tasks that return only what is wrong.
+    them are read, by tasks that return only what is wrong. That is done once for a
+    table as it is stored: tables found right are noted in the session's checkpoint
+    folder, and later sessions read none of their footers until a file changes.
     """
     key = (path, _fingerprint(spark, path), declared.json())
+    if key not in _CHECKED and _noted(spark, key):
+        _CHECKED[key] = []
     if key[1] is None or key not in _CHECKED:
         files = spark.read.schema(declared).parquet(path).inputFiles()
 
@@ -93,15 +100,29 @@ def part_file_problems(spark: SparkSession, path: str, declared: T.StructType) -
 
         problems = []
         if len(files) > 1:
-            listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+            listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(-(-len(files) // FILES_PER_TASK))
             for file, problem in listed.mapInArrow(check, "file string, problem string").collect():
                 # A store that only Spark can open: its own reader tells the schema.
                 found = _missing_or_wrong(spark.read.parquet(file).schema, declared) if problem == UNREADABLE else [problem]
                 problems += [f"{file}: {p}" for p in found]
+            if not problems:
+                _noted(spark, key, note=True)
         _CHECKED[key] = problems
     return _CHECKED[key]
 
 
+def _noted(spark: SparkSession, key: tuple, note: bool = False) -> bool:
+    """Whether a table, known by its path, files and schema, is noted as checked; `note` notes it."""
+    if key[1] is None:
+        return False
+    name = hashlib.sha256(repr(key).encode()).hexdigest()
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark).rstrip('/')}/faultline/checked/{name}")
+    fs = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+    if note:
+        fs.create(mark, True).close()
+    return note or fs.exists(mark)
+
+
 def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Every row of table `name` with its declared column names, order and types.
 
