@@ -85,8 +85,11 @@ class WordEncoder:
 
 
 def _core(word: str) -> str:
-    """`word` without a final comma or full stop after a letter, which is always a
-    token of its own, and in lower case if it is plain Latin letters."""
-    if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+    """`word` without a final comma or full stop after one of the letters a to z, which
+    is always a token of its own, and in lower case if it is plain Latin letters.
+
+    Other letters may become a letter and a mark when the tokenizer normalises them, and
+    it joins the mark to the punctuation."""
+    if word[-1:] in (",", ".") and word[-2:-1].isascii() and word[-2:-1].isalpha():
         word = word[:-1]
     return word.lower() if word.isascii() and word.isalpha() else word

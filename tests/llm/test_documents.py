@@ -78,6 +78,14 @@ def test_pieces_fill_sequences_without_gaps(docs, none, library):
     assert packing.pack(packing.cut_into_pieces(none, tokens.tokenizer_file())).count() == 0
 
 
+def test_letters_before_punctuation_match_the_library(library):
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha()]
+    words = ["ŞİMDİ.", "a" + "\u0300.", *(f"a{c}{mark}" for c in letters for mark in ".,")]
+    expected = library.encode_batch(words, add_special_tokens=False)
+    found = tokens.WordEncoder(tokens.tokenizer_file()).encode(words)
+    assert [w for w, ids, e in zip(words, found, expected) if ids.tolist() != [*e.ids, tokens.END]] == []
+
+
 def test_two_pieces_replace_a_loose_one():
     # 6 leaves a gap of 4; 5 and 5 fill the bin that 6 alone does not.
     assert packing.plan_bins({6: 1, 5: 2}, 10)[0] == (1, [5, 5])
