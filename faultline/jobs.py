@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.functions import dialect
 from faultline.operators import hierarchy, quality, rederive
 from faultline.operators.calendar import REPORTING_END, REPORTING_START, build_calendar
-from faultline.plans import dashboard, extract, findings, operations, refresh, standard, views
+from faultline.plans import dashboard, extract, findings, operations, refresh, service, standard, views
 from faultline.sources.export import describe_columns, read_export, read_table, table_path
 from faultline.sources.warehouse import Warehouse, default_location, stable_name
 from faultline.streaming.rollups import IncrementalView, fact_stream
@@ -369,6 +369,23 @@ def engineer_fault_performance_stream(spark: SparkSession, export_dir: str) -> D
     return run_incremental_view(spark, export_dir, "engineer_fault_performance_stream")
 
 
+# --- customers and planning ------------------------------------------------------------
+
+def customer_service_record(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Orders, faults and visits of every customer, to answer complaints."""
+    return service.customer_service_record(*_tables(spark, export_dir, "dim_customers", "fact_orders", "fact_fault_tickets", "fact_engineer_visits"))
+
+
+def open_order_ages(spark: SparkSession, export_dir: str, as_of: dt.date = REPORTING_END) -> DataFrame:
+    """Number, median age and highest age of open orders per region and order type."""
+    return service.open_order_ages(*_tables(spark, export_dir, "fact_orders", "dim_customers"), as_of)
+
+
+def order_demand_forecast(spark: SparkSession, export_dir: str, last_day: dt.date = dt.date(2025, 9, 30), horizon: int = 92) -> DataFrame:
+    """Daily orders to expect per region and order type after `last_day`, to plan engineers."""
+    return service.order_demand_forecast(*_tables(spark, export_dir, "fact_orders", "dim_customers"), REPORTING_START, last_day, horizon)
+
+
 # --- notes mapped to Spark -------------------------------------------------------------
 
 def hierarchy_walk(spark: SparkSession, export_dir: str) -> DataFrame:

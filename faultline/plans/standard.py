@@ -41,6 +41,11 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     return best.select(*[F.col(c) if c == key else F.col(f"row.{c}").alias(c) for c in df.columns])
 
 
+def with_standard_values(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` of table `name` with standard values in its category columns, NULL for others."""
+    return rows.withColumns({c: standard_value(c, domain) for c, domain in CATEGORIES[name].items()})
+
+
 def standardised_load(warehouse: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
     """Replace the warehouse's tables with the standardised rows of `tables`, and its
     table of rejected values (table, row key, column and delivered text).
@@ -52,7 +57,7 @@ def standardised_load(warehouse: Warehouse, tables: dict[str, DataFrame]) -> Dat
     for name, delivered in tables.items():
         key, domains = KEYS[name], CATEGORIES[name]
         rows = materialize(one_row_per_key(delivered, key))
-        warehouse.write(name, rows.withColumns({c: standard_value(c, domain) for c, domain in domains.items()}))
+        warehouse.write(name, with_standard_values(rows, name))
         values = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("delivered_value"),
                      standard_value(c, domain).alias("standard_value"))

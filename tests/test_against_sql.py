@@ -7,7 +7,7 @@ import pytest
 from faultline import jobs
 from faultline.functions import dialect
 from faultline.operators import hierarchy, quality, rederive
-from faultline.plans import dashboard, findings, operations, standard, views
+from faultline.plans import dashboard, findings, operations, service, standard, views
 from tests.conftest import assert_matches_sql, export_dirs
 
 CASES = {
@@ -59,6 +59,8 @@ CASES = {
     "first_visit_fix_rate": (jobs.first_visit_fix_rate, operations.FIRST_VISIT_FIX_RATE_DUCKDB),
     "fault_backlog_by_day": (jobs.fault_backlog_by_day, operations.FAULT_BACKLOG_BY_DAY_DUCKDB),
     "calendar_dimension": (jobs.calendar_dimension, operations.CALENDAR_DIMENSION_DUCKDB),
+    "customer_service_record": (jobs.customer_service_record, service.CUSTOMER_SERVICE_RECORD_DUCKDB),
+    "open_order_ages": (jobs.open_order_ages, service.OPEN_ORDER_AGES_DUCKDB),
     "standardised_load": (jobs.standardised_load, standard.STANDARDISED_LOAD_DUCKDB),
 }
 
