@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -37,7 +36,10 @@ WIDE_GAP, UNKNOWN = 3.0, 2.0
 """Costs, in nats, among letters that stand apart: of a gap of several characters inside
 a word, and of a word that is not a common one."""
 COMMON = 100_000
-"""Words whose frequency helps to tell where words begin among letters that stand apart."""
+"""At most so many words help, by their frequency, to tell where words begin among letters
+that stand apart."""
+NUMBERS = 8
+"""So many items in a row without a letter, among letters that stand apart, are numbers."""
 FEATURES = 1 << 20
 SELECTED = 256
 """Features that the regression uses, the most telling first."""
@@ -59,11 +61,13 @@ class Channel:
     words: dict[str, float] = field(default_factory=dict)
     """Log probabilities of common words, in the order of the words."""
     chances: list = field(init=False)
-    classes: np.ndarray = field(init=False)
-    ordered: list[str] = field(init=False)
+    classes: bytes = field(init=False)
+    begun: set[str] = field(init=False)
+    """Every beginning of a common word."""
 
     def __post_init__(self):
-        self.chances, self.classes, self.ordered = self.table.tolist(), symbol_classes(), list(self.words)
+        self.chances, self.classes = self.table.tolist(), symbol_classes().tobytes()
+        self.begun = {word[:n] for word in self.words for n in range(len(word) + 1)} | {""}
 
     def restore(self, word: str) -> list[str]:
         """The likeliest words meant by `word`, an item of `written_words`, in lower case.
@@ -73,7 +77,10 @@ class Channel:
             return [core]
         if not any(map(_may_be_letter, word)):
             return []
-        meant = self._search_apart(word.rstrip("! ")) if " " in word else [self._search(word.rstrip("!?.,;:"))]
+        if " " in word:
+            meant = [w for part in _without_numbers(word.rstrip("! ")) for w in self._search_apart(part)]
+        else:
+            meant = [self._search(word.rstrip("!?.,;:"))]
         return [w for w in ("".join(filter(str.isalpha, m)) for m in meant) if w]
 
     def _search_apart(self, letters: str) -> list[str]:
@@ -103,14 +110,12 @@ class Channel:
         return _listed(paths[""][3]) if "" in paths else []
 
     def _price(self, word: str, letter: str) -> float:
-        a, b, c = self.classes[[*map(ord, f"  {word[-2:]}{letter}"[-3:])]].tolist()
+        a, b, c = [self.classes[ord(char)] for char in f"  {word[-2:]}{letter}"[-3:]]
         return -self.chances[(a * SYMBOLS + b) * SYMBOLS + c]
 
     def _keep(self, found: dict, path: tuple) -> None:
         word = path[2]
-        at = bisect_left(self.ordered, word)
-        begins = not word or at < len(self.ordered) and self.ordered[at].startswith(word)
-        key = word if begins else (word[-2:],)
+        key = word if word in self.begun else (word[-2:],)
         if key not in found or path[0] < found[key][0]:
             found[key] = path
 
@@ -133,7 +138,7 @@ class Channel:
         for (before, last), (cost, spelling) in paths.items():
             for letters, price in options:
                 a, b, total = before, last, cost + price
-                for c in self.classes[[*map(ord, letters)]].tolist() if letters else ():
+                for c in [self.classes[ord(char)] for char in letters]:
                     total -= self.chances[(a * SYMBOLS + b) * SYMBOLS + c]
                     a, b = b, c
                 if (a, b) not in found or total < found[a, b][0]:
@@ -141,6 +146,18 @@ class Channel:
         return found
 
 
+def _without_numbers(letters: str) -> list[str]:
+    """The parts of a stretch of letters that stand apart, cut where numbers lie between."""
+    parts, kept = [], []
+    for has_letter, items in groupby(letters.split(" "), lambda item: not item or any(map(str.isalpha, item))):
+        items = [*items]
+        if has_letter or len(items) < NUMBERS:
+            kept += items
+        elif kept:
+            parts, kept = [*parts, " ".join(kept)], []
+    return [part for part in (*parts, " ".join(kept)) if part.strip()]
+
+
 def _listed(path: tuple | None) -> list[str]:
     parts = []
     while path:
@@ -198,11 +215,22 @@ class _Known(dict):
         return found
 
 
-def common_words(texts: DataFrame) -> dict[str, float]:
-    """Log probabilities of the COMMON most frequent words in the column `text`, sorted by word."""
-    counts = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word")).where("word <> ''").groupBy("word").count()
-    found = counts.orderBy(F.desc("count"), "word").limit(COMMON).toPandas()
-    return dict(sorted(zip(found["word"], np.log(found["count"] / found["count"].sum()).tolist())))
+def common_words(texts: DataFrame, most: int = COMMON) -> dict[str, float]:
+    """Log probabilities of the most frequent words in the column `text`, sorted by word.
+
+    Words as frequent as each other are taken together or not at all, so that there are
+    at most `most`."""
+    counts = materialize(texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word")).where(
+        "word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    # How many words there are of each frequency says where to stop, so only words taken are sent.
+    least, taken = 1, 0
+    for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most + 1).collect():
+        taken += row.words
+        if taken > most:
+            least = row.n + 1
+            break
+    found = counts.where(F.col("n") >= least).toPandas()
+    return dict(sorted(zip(found["word"], np.log(found["n"] / found["n"].sum()).tolist())))
 
 
 def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text", label: str = "toxic",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -275,6 +276,24 @@ def test_toxic_words_set_apart_anywhere_in_a_sentence(spark):
     assert [w for item in toxicity.written_words("What a l o s e r.") for w in channel.restore(item)] == ["what", "a", "loser"]
 
 
+def test_long_rows_of_digits_hold_no_task_up(spark, docs):
+    words = toxicity.common_words(docs)
+    channel = toxicity.Channel(letters.fit(docs), words)
+    rng = random.Random(1)
+    digits = " ".join(rng.choices("0123456789", k=100_000))
+    mixed = " ".join(rng.choices("0134578abcdeilst", k=3_000))
+    began = time.process_time()
+    assert [w for item in toxicity.written_words(digits) for w in channel.restore(item)] == []
+    assert [w for item in toxicity.written_words(f"{digits} b r i d g e {digits}") for w in channel.restore(item)] == ["bridge"]
+    assert [w for item in toxicity.written_words(mixed) for w in channel.restore(item)]
+    assert time.process_time() - began < 20
+
+
+def test_common_words_are_taken_by_frequency(spark):
+    table = spark.createDataFrame([("A a a b b, c c",), ("d e f",)], "text string")
+    assert [[*toxicity.common_words(table, most)] for most in (1, 2, 3, 5, 9)] == [["a"], ["a"], ["a", "b", "c"], ["a", "b", "c"], [*"abcdef"]]
+
+
 def best_pieces(codec, text):
     best = [(0.0, ())] + [None] * len(text)
     for end in range(1, len(text) + 1):
