@@ -35,6 +35,8 @@ LEAST_IMPORTANCE = 0.3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
                     r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# A tag that the end of the page cuts off. Any other < is text.
+_OPEN_TAG = re.compile(r"<[a-zA-Z/!?][^<]*\Z")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
@@ -46,6 +48,11 @@ _FURNITURE = set("head nav footer aside form button select dialog menu iframe ob
 _FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer "
                        "header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
                        "sponsor sponsored subscribe widget".split())
+# Words that only say where a named element stands or what holds it.
+_PLACES = set("area bar block bottom box container desktop global inner left list main mobile outer page panel primary right secondary "
+              "section site slot sticky top unit wrap wrapper".split())
+# Elements that hold the story itself, whatever they are called.
+_NEVER_FURNITURE = set("html body main article".split())
 
 
 @dataclass
@@ -104,20 +111,29 @@ def parse(page: str) -> tuple[list[Block], dict[int, str]]:
         else:
             _close_before(stack, tag)
             above = stack[-1]
-            names = {w for m in _NAMES.finditer(token[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
+            written = [w for m in _NAMES.finditer(token[4]) for w in (m[1] or m[2] or m[3] or "").lower().split()]
+            names = {part for w in written for part in re.split(r"[^a-z]+", w) if part}
             label = ".".join([tag, *sorted(names)])
             path = xxhash.xxh64_intdigest(label, above.path) >> 1
             shapes.setdefault(above.path, []).append(label)
             shapes.setdefault(path, [])
             article = above.article or tag in ("article", "main")
-            furniture = above.furniture or tag in _FURNITURE or bool(names & _FURNITURE_NAMES) or (tag == "header" and not article)
+            furniture = above.furniture or tag in _FURNITURE or (tag == "header" and not article) or (
+                tag not in _NEVER_FURNITURE and any(map(_names_furniture, written)))
             if tag not in _VOID and not token[4].endswith("/"):
                 stack.append(Element(tag, token.start() + 1, path, furniture, article))
-    text.append(page[at:] if "<" not in page[at:] else page[at:page.rindex("<")])
+    text.append(_OPEN_TAG.sub("", page[at:]))
     flush()
     return blocks, {path: " ".join(inside) for path, inside in shapes.items()}
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a class, id or role is a furniture word as a whole, such as "site-header";
+    "social-housing" is not."""
+    parts = {part for part in re.split(r"[^a-z]+", name) if part}
+    return bool(parts & _FURNITURE_NAMES) and parts <= _FURNITURE_NAMES | _PLACES
+
+
 def _close_before(stack: list[Element], tag: str) -> None:
     """Close what a new element ends without an end tag: a paragraph, or a sibling."""
     ended = _SIBLINGS.get(tag, set())

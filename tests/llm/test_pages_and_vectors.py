@@ -22,6 +22,17 @@ def test_main_text_of_a_marked_article(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body class='single has-sidebar'><p>Story</p></body>", "Story"),
+    ("<article class='post comments-open'><p>Story</p></article>", "Story"),
+    ("<main id=widget><h2 id='social-housing'>Homes</h2><p id='share-prices'>Up</p></main>", "Homes\nUp"),
+    ("<div class='article-header'><h1>Title</h1></div><p>Story</p>", "Title\nStory"),
+    ("<p>Story</p><div class='site-header'>x</div><div id='ad-slot-3'>x</div><div class='wide Cookie_Banner'>x</div><div role=navigation>x</div>", "Story"),
+    ("<p>5 < 6 is true", "5 < 6 is true"), ("<p>a < b and c<d</p>", "a < b and c"), ("<p>cut off <a href='x", "cut off"), ("1 <2", "1 <2")])
+def test_names_of_elements_lose_no_article_text(page, text):
+    assert "\n".join(main_text.main_blocks(main_text.parse(page)[0], set())) == text
+
+
 def test_a_text_on_every_page_of_a_site_is_removed(spark):
     rows = [(i, "https://Site.example/%d" % i, f"<body><div><p>Story {i} is new.</p></div><section>Read more on our site</section></body>") for i in range(20)]
     rows += [(100 + i, "https://small.example/", "<body><section>Only text</section></body>") for i in range(3)]
