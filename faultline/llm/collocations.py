@@ -38,7 +38,9 @@ REST = b""
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_BREAKS))
 
-STRIPES = "block long, lang string, prefix binary, next array<binary>, n array<long>"
+STRIPES = "lang string, prefix binary, next array<binary>, n array<long>"
+BUNDLES = "block long, part long, stripes binary"
+"""Stripes on their way to others of the same prefixes travel as one compressed table for each part."""
 
 
 def in_blocks(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -188,9 +190,9 @@ def frequent_hashes(counted: DataFrame, least: int) -> DataFrame:
     return counted.groupBy("share").applyInArrow(compare, FREQUENT).where("length(hashes) > 0")
 
 
-def count_stripes(blocks: DataFrame, frequent: DataFrame, ranges: int, longest: int) -> DataFrame:
-    """Every block's stripes for prefixes of up to `longest` - 1 words whose hash is frequent.
-    The empty prefix has the number of all words."""
+def count_stripes(blocks: DataFrame, frequent: DataFrame, ranges: int, longest: int, parts: int) -> DataFrame:
+    """Every block's stripes for prefixes of up to `longest` - 1 words whose hash is frequent,
+    in `parts` bundles. The empty prefix has the number of all words."""
 
     def count(texts: pa.Table, kept: pa.Table) -> pa.Table:
         found, is_frequent = Sequence(texts, longest), Frequent(kept, ranges)
@@ -201,7 +203,7 @@ def count_stripes(blocks: DataFrame, frequent: DataFrame, ranges: int, longest:
         often[0] = False
         at = np.flatnonzero(often[codes])
         prefix, hashes = codes[at], found.hashes[codes[at]]
-        parts = [_all_words(found)]
+        stripes = [_all_words(found)]
         for size in range(1, longest):
             hashes = found.further(at, hashes, size + 1)
             after = np.where(is_frequent(hashes), codes[at + size], 0)
@@ -210,14 +212,30 @@ def count_stripes(blocks: DataFrame, frequent: DataFrame, ranges: int, longest:
             heads = at[first[starts]]
             text = pc.binary_join_element_wise(*[words.take(pa.array(codes[heads + k])) for k in range(size)], b" ")
             ends = pa.array(np.append(starts, len(entries)).astype(np.int32))
-            parts.append([langs.take(pa.array(codes[heads])), text, pa.ListArray.from_arrays(ends, words.take(pa.array(entries % len(words)))),
+            stripes.append([langs.take(pa.array(codes[heads])), text, pa.ListArray.from_arrays(ends, words.take(pa.array(entries % len(words)))),
                           pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int64)))])
             on = after > 0
             at, prefix, hashes = at[on], place[on], hashes[on]
-        columns = [pa.concat_arrays(c) for c in zip(*parts)]
-        return pa.table([pa.array(np.full(len(columns[0]), found.block)), *columns], names=["block", "lang", "prefix", "next", "n"])
+        columns = [pa.concat_arrays(c) for c in zip(*stripes)]
+        return _bundled(pa.table(columns, names=["lang", "prefix", "next", "n"]), found.block, parts)
 
-    return blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(count, STRIPES)
+    return blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(count, BUNDLES)
+
+
+def _bundled(stripes: pa.Table, block: int, parts: int) -> pa.Table:
+    """`stripes` dealt by their prefixes to `parts` bundles."""
+    part = np.fromiter(map(xxhash.xxh64_intdigest, stripes.column("prefix").to_pylist()), np.uint64, len(stripes)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    stripes, numbers = stripes.take(pa.array(order)), part[order]
+    edges = [*np.flatnonzero(np.diff(numbers, prepend=-1.0)).tolist(), len(numbers)]
+    held = []
+    for start, end in zip(edges, edges[1:]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, stripes.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as bundle:
+            bundle.write_table(stripes.slice(start, end - start).combine_chunks())
+        held.append(sink.getvalue().to_pybytes())
+    return pa.table({"block": pa.array([block] * len(held), pa.int64()), "part": pa.array(numbers[edges[:-1]].astype(np.int64)),
+                     "stripes": pa.array(held, pa.binary())})
 
 
 def _all_words(found: Sequence) -> list[pa.Array]:
@@ -229,24 +247,21 @@ def _all_words(found: Sequence) -> list[pa.Array]:
             pa.array([[REST]] * len(totals), pa.list_(pa.binary())), pa.array([[n] for n in totals.values()], pa.list_(pa.int64()))]
 
 
-def merge_stripes(stripes: DataFrame, groups: int, least: int) -> DataFrame:
+def merge_stripes(bundles: DataFrame, groups: int, least: int) -> DataFrame:
     """One stripe for every prefix found at least `least` times, its counters added up.
 
     Stripes of a common prefix come from every block. They are added in two steps, at
-    first in as many places as there are groups, so that no task gets all of them.
+    first in several places for each part, so that no task gets all of them.
     """
-    side = isqrt(groups) + 1
-    key = F.xxhash64("lang", "prefix")
-    partly = stripes.withColumns({"_a": F.pmod(key, F.lit(side)), "_b": F.pmod(F.xxhash64("block"), F.lit(side))})
-    partly = partly.groupBy("_a", "_b").applyInArrow(lambda table: _added(table, 0), STRIPES)
-    return partly.withColumn("_a", F.pmod(key, F.lit(groups))).groupBy("_a").applyInArrow(
-        lambda table: _added(table, least), STRIPES).drop("block")
+    partly = bundles.groupBy("part", F.pmod(F.xxhash64("block"), F.lit(isqrt(groups) + 1)).alias("_place")).applyInArrow(
+        lambda table: _bundled(_added(table, 0), table.column("block")[0].as_py(), groups), BUNDLES)
+    return partly.groupBy("part").applyInArrow(lambda table: _added(table, least), STRIPES)
 
 
-def _added(table: pa.Table, least: int) -> pa.Table:
+def _added(bundles: pa.Table, least: int) -> pa.Table:
     """Stripes with one row per language and prefix. From `least` on, entries below it
     go to the rest, and rare prefixes are left out."""
-    table = table.combine_chunks()
+    table = pa.concat_tables(pa.ipc.open_stream(held).read_all() for held in bundles.column("stripes").to_pylist()).combine_chunks()
     row = pc.list_parent_indices(table.column("next"))
     entries = pa.table({"lang": table.column("lang").take(row), "prefix": table.column("prefix").take(row),
                         "next": pc.list_flatten(table.column("next")), "n": pc.list_flatten(table.column("n"))})
@@ -258,8 +273,7 @@ def _added(table: pa.Table, least: int) -> pa.Table:
     merged = entries.group_by(keys[:2]).aggregate([("next", "list"), ("n", "list"), ("n", "sum")])
     if least:
         merged = merged.filter(pc.or_(pc.greater_equal(merged.column("n_sum"), least), pc.equal(merged.column("prefix"), b"")))
-    return pa.table({"block": pa.array(np.zeros(len(merged), np.int64)), "lang": merged.column("lang"), "prefix": merged.column("prefix"),
-                     "next": merged.column("next_list"), "n": merged.column("n_list")})
+    return merged.select(["lang", "prefix", "next_list", "n_list"]).rename_columns(["lang", "prefix", "next", "n"])
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, longest: int = 5,
@@ -282,7 +296,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     ranges = min(max(number, 8), 1 << 14)
     frequent = stored(frequent_hashes(count_pairs(blocks, ranges, least), least))
     longer = frequent_hashes(count_longer(blocks, frequent, ranges, least, longest), least)
-    stripes = stored(merge_stripes(count_stripes(blocks, frequent.union(longer), ranges, longest), max(number, 8), least))
+    groups = max(number, 8)
+    bundles = count_stripes(blocks, frequent.union(longer), ranges, longest, isqrt(groups) + 1)
+    stripes = stored(merge_stripes(bundles, groups, least))
     return rank_phrases(stripes, least, subsumed_percent, top)
 
 
