@@ -1,10 +1,12 @@
 """Encoding text as vocabulary pieces by a streaming Viterbi search, and decoding it.
 
-The best way to write a text as pieces maximises the sum of their scores. The search
-keeps back-pointers only for the positions that the longest piece can still reach.
-As soon as all of them lead back to one boundary, the pieces before it can no
-longer change: their ids are committed and forgotten, so a text of any length takes
-the same memory.
+A vocabulary of merged pieces allows one piece after another only if merging the two
+together, best score first, leaves them as they are. Of all paths through the pieces
+of a text, those that keep to this rule at every step are the encodings of its
+beginnings, one for each length. The search keeps back-pointers only for the positions
+that the longest piece can still reach. As soon as all of them lead back to one
+boundary, the pieces before it can no longer change: their ids are committed and
+forgotten, so a text of any length takes the same memory.
 """
 
 from __future__ import annotations
@@ -20,9 +22,6 @@ from faultline.llm.batches import ids_crc32, map_texts
 
 SPACE = "▁"
 PIECE_MODEL = "piece_bpe_32k.model"
-UNREACHED = float("-inf")
-UNKNOWN_COST = 10.0
-"""How much a character that is no piece scores below the worst piece, per byte."""
 CHECK_EVERY = 64
 """Characters between two looks for a boundary that all paths share."""
 
@@ -32,7 +31,7 @@ class PieceCodec:
 
     def __init__(self, model_file: str, limit: int = 600_000):
         sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        pieces, scores, self.bytes = {}, [], {}
+        pieces, self.scores, self.bytes = {}, {}, {}
         self.text_of: list[bytes] = []
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
@@ -40,42 +39,58 @@ class PieceCodec:
             if sp.is_byte(i):
                 self.bytes[int(piece[3:-1], 16)] = i
             if plain:
-                pieces[piece] = ((i,), sp.get_score(i))
-                scores.append(sp.get_score(i))
+                pieces[piece] = (i,)
+                self.scores[piece] = sp.get_score(i)
             self.text_of.append(bytes([int(piece[3:-1], 16)]) if sp.is_byte(i) else piece.replace(SPACE, " ").encode() if plain else b"")
         self.longest = max(map(len, pieces))
         # Every beginning of a piece; where it is no piece itself, without an id.
-        self.begins = {p[:n]: ((), 0.0) for p in pieces for n in range(1, len(p))} | pieces
-        self.unknown = min(scores) - UNKNOWN_COST
+        self.begins = {p[:n]: () for p in pieces for n in range(1, len(p))} | pieces
         self.spans_words = any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
+
+    def merge(self, text: str) -> list[str]:
+        """The pieces of a short `text`, found by merging its characters, best score first."""
+        parts = [*text]
+        while True:
+            scored = [(self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not scored:
+                return parts
+            i = -max(scored)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
+    def _may_follow(self, last: str, piece: str) -> bool:
+        found = self.apart.get((last, piece))
+        if found is None:
+            if len(self.apart) >= self.limit:
+                self.apart.clear()
+            found = self.apart[last, piece] = self.merge(last + piece) == ([last, piece] if last else [piece])
+        return found
 
     def search(self, text: str) -> Iterator[list[int]]:
-        """Committed ids of `text`, in which spaces are marked, part by part. Equal
-        scores go to the longer last piece."""
-        # By position from `base` on: best score, and where and as what its last piece began.
-        base, scores, backs = 0, [0.0], [(0, ())]
+        """Committed ids of `text`, in which spaces are marked, part by part."""
+        # By position from `base` on: where the last piece up to there began, its ids, and the piece.
+        base, backs = 0, [(0, (), "")]
         begins, longest, size = self.begins.get, self.longest, len(text)
         for start in range(size):
-            here, at = scores[start - base], start - base
+            last, at = backs[start - base][2], start - base
             for end in range(start + 1, min(size, start + longest) + 1):
                 at += 1
-                if at == len(scores):
-                    scores.append(UNREACHED)
+                if at == len(backs):
                     backs.append(None)
-                found = begins(text[start:end])
-                if found is None:
+                piece = text[start:end]
+                ids = begins(piece)
+                if ids is None:
                     break
-                piece, score = found
-                if piece and here + score > scores[at]:
-                    scores[at], backs[at] = here + score, (start, piece)
-            if scores[start + 1 - base] == UNREACHED:
+                if ids and backs[at] is None and self._may_follow(last, piece):
+                    backs[at] = (start, ids, piece)
+            if backs[start + 1 - base] is None:  # a character outside the vocabulary
                 ids = tuple(self.bytes[b] for b in text[start].encode("utf-8", "replace"))
-                scores[start + 1 - base], backs[start + 1 - base] = here + self.unknown * len(ids), (start, ids)
+                backs[start + 1 - base] = (start, ids, text[start])
             if start % CHECK_EVERY == CHECK_EVERY - 1 and (shared := self._shared_boundary(start, base, backs)) > base:
                 yield self._ids_between(base, shared, backs)
-                scores, backs, base = scores[shared - base:], backs[shared - base:], shared
+                backs, base = backs[shared - base:], shared
         yield self._ids_between(base, size, backs)
 
     def _shared_boundary(self, start: int, base: int, backs: list) -> int:
@@ -91,29 +106,34 @@ class PieceCodec:
     def _ids_between(self, base: int, end: int, backs: list) -> list[int]:
         parts = []
         while end > base:
-            end, ids = backs[end - base]
+            end, ids, _ = backs[end - base]
             parts.append(ids)
         return [i for ids in reversed(parts) for i in ids]
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text. Null counts as empty, which has no ids."""
+        """Ids of a whole text. Null counts as empty, which has no ids. The character that
+        marks spaces in pieces is written as bytes where a text itself holds it."""
         if not text:
             return np.zeros(0, "<u4")
-        marked = SPACE + text.replace(" ", SPACE)
+        first, *others = (part.replace(" ", SPACE) for part in text.split(SPACE))
+        own_mark = np.array([self.bytes[b] for b in SPACE.encode()], "<u4").tobytes()
+        return np.frombuffer(own_mark.join(map(self._marked, [SPACE + first, *others])), "<u4")
+
+    def _marked(self, marked: str) -> bytes:
         if self.spans_words:
-            return np.array([i for part in self.search(marked) for i in part], "<u4")
+            return self._word(marked)
         # No piece goes on behind a space mark, so every path has a boundary before
         # the first mark of a run, and words between runs can be kept.
-        found = []
-        marks = ""
-        for word in marked.split(SPACE)[1:]:
+        first, *words = marked.split(SPACE)
+        found, marks = [self._word(first)] if first else [], ""
+        for word in words:
             marks += SPACE
             if word:
                 found.append(self._word(marks + word))
                 marks = ""
         if marks:
             found.append(self._word(marks))
-        return np.frombuffer(b"".join(found), "<u4")
+        return b"".join(found)
 
     def _word(self, word: str) -> bytes:
         ids = self.known.get(word)
@@ -137,25 +157,17 @@ def codec(model_file: str) -> PieceCodec:
 
 
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """`docs` with `piece_ids`, the ids of each whole text; null and empty texts have none."""
-    def start():
-        words = codec(model_file)
-        return lambda texts: [[words.encode(t).astype(np.int32) for t in texts]]
-
-    return map_texts(docs, text, "piece_ids array<int>", start)
-
-
-def check_round_trip(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """`docs` with `n_pieces`, `ids_crc32` and `restored`: whether decoding the ids of
-    a text gives the same text again (an empty one for null)."""
+    """`docs` with the `piece_ids` of each whole text, their number `n_pieces` and checksum
+    `ids_crc32`, and `restored`: whether decoding them gives the same text again. Null and
+    empty texts have no ids, and are restored as an empty text."""
     def start():
         words = codec(model_file)
 
         def apply(texts):
             encoded = [words.encode(t) for t in texts]
-            return ([len(ids) for ids in encoded], [ids_crc32(ids) for ids in encoded],
+            return ([ids.astype(np.int32) for ids in encoded], [len(ids) for ids in encoded], [ids_crc32(ids) for ids in encoded],
                     [words.decode(ids) == (t or "") for ids, t in zip(encoded, texts)])
 
         return apply
 
-    return map_texts(docs, text, "n_pieces long, ids_crc32 long, restored boolean", start)
+    return map_texts(docs, text, "piece_ids array<int>, n_pieces long, ids_crc32 long, restored boolean", start)

@@ -3,8 +3,8 @@
 Each text gets a few base counts. In place of fixed cutoffs, a document is
 compared with others of its language and source: a feature far outside the middle
 half of its group is refused. The quartiles come from mergeable sketches, so a
-group of any size costs a few kilobytes, and a group too small to judge by uses
-the merged sketch of its language, or of the whole corpus.
+group of any size costs a few kilobytes. The limits of a small group lean on those of
+its language, and these on the whole corpus's, the less the more documents it has.
 
 Everything runs on built-in functions. The arrays of one text are bound to names
 by `_let`, as a higher-order function would otherwise compute them once per element.
@@ -23,8 +23,8 @@ SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 LEAST_WORDS = 50
-LEAST_GROUP = 200
-"""Documents a group needs for limits of its own."""
+HALFWAY = 30
+"""Documents with which a group's own limits count as much as those it leans on."""
 REACH = 3.0
 """How many times the width of the middle half a feature may lie beyond it."""
 SLACK = {"symbol_share": 0.02, "duplicate_lines": 0.1, "repeated_words": 0.1, "word_length": 1.0}
@@ -93,15 +93,37 @@ def _features() -> dict[str, Column]:
             "repeated_words": F.col("n_repeat_words") / n, "word_length": F.col("word_chars") / n}
 
 
-def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """Least and greatest allowed value of each feature per group, from its quartiles."""
-    quartile = {(f, q): F.kll_sketch_get_quantile_double(f, F.lit(q)) for f in SLACK for q in (0.25, 0.75)}
-    bounds = []
+def features_of(counted: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+    """The features of each row, with its group as `_lang` and `_source`."""
+    return counted.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"),
+                          *[c.cast("double").alias(f) for f, c in _features().items()])
+
+
+def _own_limits() -> list[Column]:
+    """Least and greatest allowed value of each feature, from the quartiles in its sketch."""
+    limits = []
     for f, slack in SLACK.items():
-        low, high = quartile[f, 0.25], quartile[f, 0.75]
-        bounds += [(low - REACH * (high - low) - slack).alias(f"{f}_low"), (high + REACH * (high - low) + slack).alias(f"{f}_high")]
-    enough = F.kll_sketch_get_n_double(next(iter(SLACK))) >= LEAST_GROUP
-    return sketches.where(enough | F.lit(not keys)).select(*keys, F.struct(*bounds).alias("limits_" + "_".join(keys)))
+        low, high = (F.kll_sketch_get_quantile_double(f, F.lit(q)) for q in (0.25, 0.75))
+        limits += [low - REACH * (high - low) - slack, high + REACH * (high - low) + slack]
+    return limits
+
+
+def _leaning_on(above: Column) -> Column:
+    n = F.kll_sketch_get_n_double(next(iter(SLACK)))
+    return F.array(*[(n * own + HALFWAY * above[i]) / (n + HALFWAY) for i, own in enumerate(_own_limits())]).alias("limits")
+
+
+def limits_by_group(valued: DataFrame) -> DataFrame:
+    """The `limits` of every group in `valued`, a result of `features_of`: the least and the
+    greatest allowed value of each feature in the order of SLACK."""
+    by_source = materialize(valued.groupBy("_lang", "_source").agg(*[F.kll_sketch_agg_double(f).alias(f) for f in SLACK]))
+    merged = [F.kll_merge_agg_double(f).alias(f) for f in SLACK]
+    # An empty sketch has no quartiles.
+    some = F.kll_sketch_get_n_double(next(iter(SLACK))) > 0
+    corpus = by_source.agg(*merged).where(some).select(F.array(*_own_limits())).first()
+    by_lang = by_source.groupBy("_lang").agg(*merged).select(
+        F.col("_lang").alias("_of"), _leaning_on(F.array(*map(F.lit, corpus[0] if corpus else [0.0] * 2 * len(SLACK)))).alias("_above"))
+    return by_source.join(by_lang, F.col("_lang").eqNullSafe(F.col("_of"))).select("_lang", "_source", _leaning_on(F.col("_above")))
 
 
 def judge(counted: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -113,21 +135,9 @@ def judge(counted: DataFrame, lang: str = "lang", source: str = "source") -> Dat
     """
     counted = materialize(counted.drop("base_failed", "kept").withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
-    features = _features()
-    valued = counted.where(~F.col("base_failed")).select(
-        F.col(lang).alias("_lang"), F.col(source).alias("_source"), *[c.cast("double").alias(f) for f, c in features.items()])
-    by_source = materialize(valued.groupBy("_lang", "_source").agg(*[F.kll_sketch_agg_double(f).alias(f) for f in SLACK]))
-    merged = [F.kll_merge_agg_double(f).alias(f) for f in SLACK]
-    levels = [(by_source, ["_lang", "_source"]), (by_source.groupBy("_lang").agg(*merged), ["_lang"]), (by_source.agg(*merged), [])]
-    judged = counted.withColumns({"_lang": F.col(lang), "_source": F.col(source)})
-    for sketches, keys in levels:
-        limits = _limits(sketches, keys).withColumnsRenamed({k: f"{k}_of" for k in keys})
-        same = F.lit(True)
-        for k in keys:
-            same &= F.col(k).eqNullSafe(F.col(f"{k}_of"))
-        judged = judged.join(limits if keys else F.broadcast(limits), same, "left").drop(*[f"{k}_of" for k in keys])
-    limits = F.coalesce(*["limits_" + "_".join(keys) for _, keys in levels])
+    limits = limits_by_group(features_of(counted.where(~F.col("base_failed")), lang, source))
+    same = F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source"))
     within = ~F.col("base_failed")
-    for f, value in features.items():
-        within &= F.coalesce(value.between(limits[f"{f}_low"], limits[f"{f}_high"]), F.lit(True))
-    return judged.select(*counted.columns, within.alias("kept"))
+    for i, value in enumerate(_features().values()):
+        within &= value.between(F.col("limits")[2 * i], F.col("limits")[2 * i + 1])
+    return counted.join(limits, same, "left").select(*counted.columns, within.alias("kept"))

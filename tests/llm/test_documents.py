@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from faultline.llm import language, letters, packing, perplexity, pieces, quality_rules, shards, simhash, tokens, toxicity
@@ -294,33 +295,22 @@ def test_common_words_are_taken_by_frequency(spark):
     assert [[*toxicity.common_words(table, most)] for most in (1, 2, 3, 5, 9)] == [["a"], ["a"], ["a", "b", "c"], ["a", "b", "c"], [*"abcdef"]]
 
 
-def best_pieces(codec, text):
-    best = [(0.0, ())] + [None] * len(text)
-    for end in range(1, len(text) + 1):
-        for start in range(max(0, end - codec.longest), end):
-            found = codec.begins.get(text[start:end])
-            if found and found[0]:
-                ids, score = found
-            elif end - start == 1:
-                ids = tuple(codec.bytes[b] for b in text[start].encode())
-                score = codec.unknown * len(ids)
-            else:
-                continue
-            if best[end] is None or best[start][0] + score > best[end][0]:
-                best[end] = (best[start][0] + score, best[start][1] + ids)
-    return list(best[-1][1])
-
-
-def test_streamed_pieces_equal_the_whole_search(docs, none):
-    codec = pieces.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_MODEL))
+def test_streamed_pieces_are_those_of_the_library(docs, none):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_MODEL)
+    codec, library = pieces.PieceCodec(model_file), SentencePieceProcessor(model_file=model_file)
     rng = random.Random(2)
-    for _ in range(60):
-        text = "".join(rng.choices(["the", "ing", " ", "  ", "é", "\n", "x1", "🙂", ".", "tion", "▁"], k=rng.randint(1, 120)))
+    texts = ["Hello", " ", " " * 100, "ab" * 5000, *filter(None, ODD)]
+    for _ in range(600):
+        parts = rng.choice([["the", "ing", " ", "  ", "é", "\n", "x1", "🙂", ".", "tion"], [*"ab  "], [*"there is"]])
+        texts.append("".join(rng.choices(parts, k=rng.randint(1, 120))))
+    for text in texts:
         marked = "▁" + text.replace(" ", "▁")
-        assert [i for part in codec.search(marked) for i in part] == codec.encode(text).tolist() == best_pieces(codec, marked)
-    model_file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_MODEL)
-    assert pieces.check_round_trip(docs, model_file).where("restored").count() == docs.count()
-    assert pieces.check_round_trip(none, model_file).count() == 0
+        assert [i for part in codec.search(marked) for i in part] == codec.encode(text).tolist() == library.encode(text)
+    assert all(codec.decode(codec.encode(text)) == text for text in ("▁", "a▁b ▁▁ c▁", "▁ ▁"))
+    rows = pieces.encode_texts(docs, model_file).collect()
+    assert len(rows) == docs.count() and all(r.restored and r.n_pieces == len(r.piece_ids) for r in rows)
+    assert all(r.piece_ids == library.encode(r.text or "") for r in rows)
+    assert pieces.encode_texts(none, model_file).count() == 0
 
 
 def test_quality_counts_match_plain_python(docs, none):
@@ -349,3 +339,14 @@ def test_quality_limits_follow_the_group(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     kept = {r.doc_id: r.kept for r in quality_rules.judge(quality_rules.add_counts(table)).collect()}
     assert not kept.pop(5000) and all(kept.values())
+
+
+def test_limits_of_a_small_group_move_gradually(spark):
+    # Every other source has plain words; the words of source b are longer by far.
+    def table(n):
+        rows = [("en", "a", 5.0)] * 3000 + [("en", "b", 30.0)] * n
+        return spark.createDataFrame(rows, "lang string, source string, size double").selectExpr(
+            "lang", "source", "100L as n_words", "cast(100 * size as long) as word_chars", "0L as n_symbols", "0L as n_dup_lines", "0L as n_repeat_words")
+
+    limits = [quality_rules.limits_by_group(quality_rules.features_of(table(n))).where("_source = 'b'").first().limits[-1] for n in (1, 100, 199, 201, 5000)]
+    assert limits == sorted(limits) and 6 < limits[0] < 7 and 31 < limits[-1] < 32 and limits[3] - limits[2] < 0.1
