@@ -102,7 +102,8 @@ class Warehouse:
         """Newest committed version of `name`, or None when it was never loaded."""
         return next((v for v in self._versions(name) if self.is_committed(name, v)), None)
 
-    def _version_path(self, name: str, version: int) -> str:
+    def version_path(self, name: str, version: int) -> str:
+        """Folder of one version of `name`, committed or not."""
         return f"{self.location}/{name}/v{version:09d}"
 
     def path(self, name: str) -> str:
@@ -110,7 +111,7 @@ class Warehouse:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.location}")
-        return self._version_path(name, version)
+        return self.version_path(name, version)
 
     def read(self, name: str) -> DataFrame:
         """Current content of table `name` (with its declared schema when it has one)."""
@@ -120,7 +121,7 @@ class Warehouse:
 
     def is_committed(self, name: str, version: int) -> bool:
         """Whether `version` of `name` has committed."""
-        return self._fs.exists(self._Path(self._version_path(name, version), COMMIT_MARKER))
+        return self._fs.exists(self._Path(self.version_path(name, version), COMMIT_MARKER))
 
     def latest_before(self, name: str, version: int) -> int | None:
         """Newest committed version of `name` below `version`."""
@@ -128,7 +129,7 @@ class Warehouse:
 
     def read_version(self, name: str, version: int, session: SparkSession | None = None) -> DataFrame:
         """Content of one committed version of `name`, read in `session` (default: the warehouse's)."""
-        return (session or self.spark).read.parquet(self._version_path(name, version))
+        return (session or self.spark).read.parquet(self.version_path(name, version))
 
     def write(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Write `df` as the next version of `name` (or as the given version, which
@@ -146,7 +147,7 @@ class Warehouse:
             version = (existing[0] if existing else 0) + 1
         observation = Observation(f"rows_{name}_{version}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").parquet(self._version_path(name, version))
+        counted.write.mode("errorifexists").parquet(self.version_path(name, version))
         self._register(name, version, declared or df.schema)
         self._expire(name, version)
         return int(observation.get["rows"])
@@ -156,7 +157,7 @@ class Warehouse:
         written = self._written.setdefault(name, [])
         written.append(version)
         while self.keep is not None and len(written) > self.keep:
-            self._fs.delete(self._Path(self._version_path(name, written.pop(0))), True)
+            self._fs.delete(self._Path(self.version_path(name, written.pop(0))), True)
 
     def _register(self, name: str, version: int, schema: T.StructType) -> None:
         """Point the table's catalog entry at `version`. An entry with the same columns is
@@ -165,12 +166,12 @@ class Warehouse:
         if self.spark.catalog.tableExists(qualified):
             columns = [(f.name, f.dataType) for f in self.spark.table(qualified).schema]
             if columns == [(f.name, f.dataType) for f in schema]:
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{self._version_path(name, version)}'")
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{self.version_path(name, version)}'")
                 self.spark.catalog.refreshTable(qualified)
                 return
             self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(
-            f"{self.database}.{name}", path=self._version_path(name, version), source="parquet", schema=schema
+            f"{self.database}.{name}", path=self.version_path(name, version), source="parquet", schema=schema
         )
 
     def sync_catalog(self) -> None:
@@ -184,7 +185,7 @@ class Warehouse:
                 version = self.current_version(name)
                 if version is not None:
                     schema = WAREHOUSE_TABLES.get(name) or self.spark.read.parquet(
-                        self._version_path(name, version)).schema
+                        self.version_path(name, version)).schema
                     self._register(name, version, schema)
 
     def table_name(self, name: str) -> str:
