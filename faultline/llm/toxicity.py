@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -41,10 +42,9 @@ that stand apart."""
 NUMBERS = 8
 """So many items in a row without a letter, among letters that stand apart, are numbers."""
 FEATURES = 1 << 20
-SELECTED = 256
-"""Features that the regression uses, the most telling first."""
 MOST_FITTED = 50_000
-"""Labelled documents that the regression is fitted on; features are chosen from all."""
+"""Labelled documents that the regression is fitted on. Features are chosen from all, and
+their weights start from the counts of the others."""
 
 # Two or more written words in a row without two letters or digits side by side.
 _APART = r"(?:(?![^\W_]{2})\S)++(?!\S)"
@@ -237,9 +237,9 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
         key: str = "doc_id") -> ToxicityModel:
     """Learn from the `docs` that `labels` marks, with 1 for a toxic text and 0 for others.
 
-    Rows with a null text or label are left out. Features are chosen from all labelled
-    documents, the regression is fitted on at most MOST_FITTED of them. Without both
-    labels present, every text scores the share of toxic ones (a half if there are none).
+    Rows with a null text or label are left out. A feature has a weight if toxic texts hold
+    it more often than chance explains, in all labelled documents; by chance about one gets in.
+    The regression is fitted on at most MOST_FITTED of them. Without both labels present, every text scores the share of toxic ones (a half if there are none).
     """
     marked = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
@@ -268,50 +268,77 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, text: str = "text
     if total is None or not total.toxic or not total.clean:
         share = 0.5 if total is None else total.toxic / (total.toxic + total.clean)
         return ToxicityModel(table, words, {}, {0.0: -20.0, 0.5: 0.0, 1.0: 20.0}[share])
-    expected = (F.col("toxic") + F.col("clean")) * (total.toxic / (total.toxic + total.clean))
-    telling = counts.where(F.col("feature") != FEATURES).orderBy(
-        F.desc((F.col("toxic") - expected) / F.sqrt(expected + 1)), "feature").limit(SELECTED)
-    chosen = [r.feature for r in telling.select("feature").collect()]
+    # Twice the log likelihood ratio of a feature's own share of toxic texts and the common one.
+    held, share = F.col("toxic") + F.col("clean"), total.toxic / (total.toxic + total.clean)
+    surprise = sum(2 * F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (held * s)) for c, s in (("toxic", share), ("clean", 1 - share)))
+    telling = counts.where((F.col("feature") != FEATURES) & (F.col("toxic") > held * share)
+                           & (surprise > 2 * np.log(counts.count()))).orderBy("feature").toPandas()
+    chosen = telling["feature"].tolist()
+    odds = np.log(total.toxic / total.clean)
+    outside = 1 - min(1, MOST_FITTED / (total.toxic + total.clean))
+    start = np.append(outside * (np.log((telling["toxic"] + share) / (telling["clean"] + 1 - share)) - odds), odds)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         channel, column = Channel(*shared.value), {f: i for i, f in enumerate(chosen)}
         known = _Known(lambda word: tuple(column[f] for f in features_of(channel.restore(word)) if f in column))
         for batch in batches:
             for part in slices(batch, "text"):
-                counted = []
-                for value in part.column("text").to_pylist():
-                    found = np.zeros(len(chosen), np.int64)
-                    for columns in filter(None, map(known.__getitem__, written_words(value))):
-                        found[[*columns]] += 1
-                    counted.append(np.minimum(found, 255).astype(np.uint8).tobytes())
-                yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), pa.array(counted)], ["label", "found"])
+                counted = [[c for columns in map(known.__getitem__, written_words(value)) for c in columns]
+                           for value in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), *_as_counts(counted)], ["label", "found", "times"])
 
     sample = marked.orderBy(F.xxhash64("key"), "key", "label").limit(MOST_FITTED)
     fitted = texts.join(F.broadcast(sample), "key").select("text", "label").mapInArrow(
-        occurrences, "label int, found binary").toPandas()
-    if fitted.empty:
-        return ToxicityModel(table, words, {}, float(np.log(total.toxic / total.clean)))
-    x = np.frombuffer(b"".join(fitted["found"]), np.uint8).reshape(-1, len(chosen))
-    weights, intercept = logistic_regression(x, (fitted["label"] == 1).to_numpy(np.float64))
-    return ToxicityModel(table, words, dict(zip(chosen, weights.tolist())), intercept)
-
-
-def logistic_regression(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 25) -> tuple[np.ndarray, float]:
-    """Weights and intercept by Newton's method, with a ridge penalty on the weights."""
-    beta = np.zeros(x.shape[1] + 1)
-    penalty = np.append(np.full(x.shape[1], ridge), 1e-6)
+        occurrences, "label int, found array<int>, times array<int>").toArrow()
+    found, times = (fitted.column(c).combine_chunks() for c in ("found", "times"))
+    rows = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
+    toxic = fitted.column("label").to_numpy() == 1
+    weights = logistic_regression(rows, found.flatten().to_numpy(), times.flatten().to_numpy().astype(np.float64), toxic.astype(np.float64), start)
+    return ToxicityModel(table, words, dict(zip(chosen, weights[:-1].tolist())), float(weights[-1]))
+
+
+def _as_counts(lists: list[list[int]]) -> tuple[pa.Array, pa.Array]:
+    """The different numbers in each list, and how often each is there."""
+    counts = [Counter(numbers) for numbers in lists]
+    return tuple(pa.array([[*of(c)] for c in counts], pa.list_(pa.int32())) for of in (dict.keys, dict.values))
+
+
+def logistic_regression(rows: np.ndarray, columns: np.ndarray, times: np.ndarray, y: np.ndarray, start: np.ndarray,
+                        ridge: float = 1.0, rounds: int = 20, steps: int = 40) -> np.ndarray:
+    """Weights and, last, the intercept by Newton's method, with a ridge penalty on how far
+    the weights move from `start`. A text in `rows` holds a feature in `columns` so many `times`.
+
+    Each of the `rounds` solves for its step by at most `steps` conjugate gradients, as a
+    matrix of all pairs of features would be too large.
+    """
+    penalty = np.append(np.full(len(start) - 1, ridge), 1e-6)
+
+    def scores(beta: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, beta[columns] * times, len(y)) + beta[-1]
+
+    def summed(values: np.ndarray, times: np.ndarray = times) -> np.ndarray:
+        return np.append(np.bincount(columns, values[rows] * times, len(start) - 1), values.sum())
+
+    beta = start.astype(np.float64)
     for _ in range(rounds):
-        gradient, hessian = penalty * beta, np.diag(penalty)
-        for k in range(0, len(x), 4096):
-            part = np.column_stack([x[k:k + 4096], np.ones(len(x[k:k + 4096]))])
-            chance = 1 / (1 + np.exp(-np.clip(part @ beta, -30, 30)))
-            gradient = gradient + part.T @ (chance - y[k:k + 4096])
-            hessian = hessian + (part * (chance * (1 - chance))[:, None]).T @ part
-        step = np.linalg.solve(hessian, gradient)
+        chance = 1 / (1 + np.exp(-np.clip(scores(beta), -30, 30)))
+        spread = chance * (1 - chance)
+        step, left = np.zeros(len(start)), penalty * (beta - start) + summed(chance - y)
+        scale = 1 / (penalty + summed(spread, times ** 2))
+        along, size = scale * left, left @ (scale * left)
+        enough = 1e-6 * size
+        for _ in range(steps):
+            if size <= enough:
+                break
+            curved = penalty * along + summed(spread * scores(along))
+            far = size / (along @ curved)
+            step, left = step + far * along, left - far * curved
+            before, size = size, left @ (scale * left)
+            along = scale * left + size / before * along
         beta = beta - step * min(1, 5 / (np.abs(step).max() + 1e-12))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    return beta[:-1], float(beta[-1])
+    return beta
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -263,6 +263,28 @@ def test_toxicity_finds_disguised_words(spark, docs, none):
     assert toxicity.score(docs, untaught).where("score <> 0.5").count() == 0
 
 
+def test_every_toxic_word_has_a_weight(spark, docs):
+    # Hundreds of insults, made up for the test, each in a few texts.
+    insults = ["".join(random.Random(i).choices("bdgklmnprstvz", k=2)) + f"{random.Random(-i).choice('aeiou')}k" + "".join(
+        random.Random(i + 999).choices("aeioumnrst", k=5)) for i in range(400)]
+    rows = [(i, sentence(ENGLISH, 20, i) + (f" {insults[i // 2 % 400]}" if i % 2 else ""), i % 2) for i in range(12_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), letters.fit(docs))
+    texts = spark.createDataFrame([(f"the people {w}",) for w in insults] + [("the people walk",)], "text string")
+    found = [r.predicted for r in toxicity.score(texts, model).collect()]
+    assert sum(found[:-1]) == 400 and not found[-1]
+
+
+def test_regression_reaches_the_least_loss():
+    rng = np.random.default_rng(5)
+    x = rng.poisson(0.5, (400, 6)).astype(float)
+    y = (rng.random(400) < 1 / (1 + np.exp(-(x @ [2, -1, 0, 1, 0.5, 0] - 1)))).astype(float)
+    rows, columns = np.nonzero(x)
+    found = toxicity.logistic_regression(rows, columns, x[rows, columns], y, np.zeros(7))
+    slope = np.column_stack([x, np.ones(400)]).T @ (1 / (1 + np.exp(-(x @ found[:-1] + found[-1]))) - y) + [*found[:-1], 0]
+    assert np.abs(slope).max() < 1e-2
+
+
 def test_toxic_words_set_apart_anywhere_in_a_sentence(spark):
     # Labelled sentences and insults are made up for the test.
     ends = [" what a loser", " you idiot", " you scum", " what shit", *[" what a day", " you know"] * 4]
