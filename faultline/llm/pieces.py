@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from operator import add
+from struct import pack
 
 import numpy as np
 import sentencepiece
@@ -31,7 +33,7 @@ class PieceCodec:
 
     def __init__(self, model_file: str, limit: int = 600_000):
         sp = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        pieces, self.scores, self.bytes = {}, {}, {}
+        self.pieces, self.scores, self.bytes = {}, {}, {}
         self.text_of: list[bytes] = []
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
@@ -39,16 +41,24 @@ class PieceCodec:
             if sp.is_byte(i):
                 self.bytes[int(piece[3:-1], 16)] = i
             if plain:
-                pieces[piece] = (i,)
+                self.pieces[i] = piece
                 self.scores[piece] = sp.get_score(i)
             self.text_of.append(bytes([int(piece[3:-1], 16)]) if sp.is_byte(i) else piece.replace(SPACE, " ").encode() if plain else b"")
-        self.longest = max(map(len, pieces))
-        # Every beginning of a piece; where it is no piece itself, without an id.
-        self.begins = {p[:n]: () for p in pieces for n in range(1, len(p))} | pieces
-        self.spans_words = any(SPACE in p.lstrip(SPACE) for p in pieces)
+        self.outside = len(self.text_of)
+        """Stands for a character outside the vocabulary, and for the start of a text."""
+        # By character: the piece that ends with it, if any, and the characters that go on from it.
+        self.begins: dict[str, tuple] = {}
+        numbers = {piece: i for i, piece in self.pieces.items()}
+        places = {"": self.begins}
+        for begin in sorted({piece[:n] for piece in numbers for n in range(1, len(piece) + 1)}):
+            places[begin] = {}
+            places[begin[:-1]][begin[-1]] = (numbers.get(begin), places[begin])
+        self.joined = {piece[n:n + 2] for piece in numbers for n in range(len(piece) - 1)}
+        """Neighbouring characters that some piece holds together."""
+        self.spans_words = any(SPACE in p.lstrip(SPACE) for p in numbers)
         self.limit = limit
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short `text`, found by merging its characters, best score first."""
@@ -60,55 +70,66 @@ class PieceCodec:
             i = -max(scored)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    def _may_follow(self, last: str, piece: str) -> bool:
-        found = self.apart.get((last, piece))
-        if found is None:
-            if len(self.apart) >= self.limit:
-                self.apart.clear()
-            found = self.apart[last, piece] = self.merge(last + piece) == ([last, piece] if last else [piece])
+    def _may_follow(self, last: int, piece: int) -> bool:
+        """Whether merging leaves `piece` as it is behind `last`."""
+        if len(self.apart) >= self.limit:
+            self.apart.clear()
+        before = [self.pieces[last]] if last != self.outside else []
+        found = self.merge("".join([*before, self.pieces[piece]])) == [*before, self.pieces[piece]]
+        self.apart[last * self.outside + piece] = found
         return found
 
     def search(self, text: str) -> Iterator[list[int]]:
         """Committed ids of `text`, in which spaces are marked, part by part."""
-        # By position from `base` on: where the last piece up to there began, its ids, and the piece.
-        base, backs = 0, [(0, (), "")]
-        begins, longest, size = self.begins.get, self.longest, len(text)
-        for start in range(size):
-            last, at = backs[start - base][2], start - base
-            for end in range(start + 1, min(size, start + longest) + 1):
-                at += 1
-                if at == len(backs):
-                    backs.append(None)
-                piece = text[start:end]
-                ids = begins(piece)
-                if ids is None:
+        # By position from `base` on: where the last piece up to there began, and that piece.
+        base, starts, lasts = 0, [0], [self.outside]
+        known, outside = self.apart.get, self.outside
+        for start in range(len(text)):
+            at = start - base
+            row, follows, end = lasts[at] * outside, self.begins, at
+            for n in range(start, len(text)):
+                found = follows.get(text[n])
+                if found is None:
                     break
-                if ids and backs[at] is None and self._may_follow(last, piece):
-                    backs[at] = (start, ids, piece)
-            if backs[start + 1 - base] is None:  # a character outside the vocabulary
-                ids = tuple(self.bytes[b] for b in text[start].encode("utf-8", "replace"))
-                backs[start + 1 - base] = (start, ids, text[start])
-            if start % CHECK_EVERY == CHECK_EVERY - 1 and (shared := self._shared_boundary(start, base, backs)) > base:
-                yield self._ids_between(base, shared, backs)
-                backs, base = backs[shared - base:], shared
-        yield self._ids_between(base, size, backs)
-
-    def _shared_boundary(self, start: int, base: int, backs: list) -> int:
+                piece, follows = found
+                end += 1
+                if end == len(lasts):
+                    starts.append(None)
+                    lasts.append(None)
+                if piece is not None and lasts[end] is None:
+                    fits = known(row + piece)
+                    if fits or fits is None and self._may_follow(lasts[at], piece):
+                        starts[end], lasts[end] = start, piece
+            if at + 1 == len(lasts):
+                starts.append(None)
+                lasts.append(None)
+            if lasts[at + 1] is None:  # a character outside the vocabulary
+                starts[at + 1], lasts[at + 1] = start, outside
+            if start % CHECK_EVERY == CHECK_EVERY - 1 and (shared := self._shared_boundary(start, base, starts)) > base:
+                yield self._ids_between(text, base, shared, starts, lasts)
+                starts, lasts, base = starts[shared - base:], lasts[shared - base:], shared
+        yield self._ids_between(text, base, len(text), starts, lasts)
+
+    def _shared_boundary(self, start: int, base: int, starts: list) -> int:
         """The last boundary on the best paths to all positions behind `start`, one of
         which the text's best path passes."""
-        alive = {i + base for i in range(start + 1 - base, len(backs)) if backs[i]}
+        alive = {i + base for i in range(start + 1 - base, len(starts)) if starts[i] is not None}
         while len(alive) > 1:
             last = max(alive)
             alive.remove(last)
-            alive.add(backs[last - base][0])
+            alive.add(starts[last - base])
         return alive.pop()
 
-    def _ids_between(self, base: int, end: int, backs: list) -> list[int]:
-        parts = []
+    def _ids_between(self, text: str, base: int, end: int, starts: list, lasts: list) -> list[int]:
+        ids = []
         while end > base:
-            end, ids, _ = backs[end - base]
-            parts.append(ids)
-        return [i for ids in reversed(parts) for i in ids]
+            piece, end = lasts[end - base], starts[end - base]
+            if piece == self.outside:
+                ids += [self.bytes[b] for b in reversed(text[end].encode("utf-8", "replace"))]
+            else:
+                ids.append(piece)
+        ids.reverse()
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text. Null counts as empty, which has no ids. The character that
@@ -138,13 +159,29 @@ class PieceCodec:
     def _word(self, word: str) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            ids = np.array([i for part in self.search(word) for i in part], "<u4").tobytes()
-            if len(word) <= 64:
-                if len(self.known) >= self.limit:
-                    self.known.clear()
-                self.known[word] = ids
+            # Every path has a boundary between characters that no piece holds together.
+            cuts = [n for n, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self.joined]
+            if cuts:
+                ids = b"".join([self._part(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)])])
+                self._keep(word, ids)
+            else:
+                ids = self._part(word)
         return ids
 
+    def _part(self, part: str) -> bytes:
+        ids = self.known.get(part)
+        if ids is None:
+            found = [i for ids in self.search(part) for i in ids]
+            ids = pack(f"<{len(found)}I", *found)
+            self._keep(part, ids)
+        return ids
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        if len(word) <= 64:
+            if len(self.known) >= self.limit:
+                self.known.clear()
+            self.known[word] = ids
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that `encode` was given. The space it puts in front is taken away."""
         return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]

@@ -88,6 +88,14 @@ def test_letters_before_punctuation_match_the_library(library):
     assert [w for w, ids, e in zip(words, found, expected) if ids.tolist() != [*e.ids, tokens.END]] == []
 
 
+def test_neighbours_that_no_piece_joins_are_searched_apart():
+    codec = pieces.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_MODEL))
+    searched, search = [], codec.search
+    codec.search = lambda part: searched.append(part) or search(part)
+    codec.encode("there### there\nthere$$$")
+    assert searched.count("\u2581there") == 1
+
+
 def test_two_pieces_replace_a_loose_one():
     # 6 leaves a gap of 4; 5 and 5 fill the bin that 6 alone does not.
     assert packing.plan_bins({6: 1, 5: 2}, 10)[0] == (1, [5, 5])
