@@ -34,7 +34,7 @@ def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's place and checksum in binary token shards, read back from them."""
     folder = shards.write_shards(read(spark, corpus, "documents"), tokens.tokenizer_file())
-    return shards.number_documents(shards.read_shards(spark, folder).drop("ids"))
+    return shards.number_documents(shards.read_shards(spark, folder, with_ids=False))
 
 
 def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:

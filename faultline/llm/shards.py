@@ -185,9 +185,10 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str | None = None, key
     return folder
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+def read_shards(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """One row per stored document: `doc_id`, `start` (ids of all documents before
-    it), `n_tokens`, `ids_crc32` and `ids`, each found through its shard's index."""
+    it), `n_tokens`, `ids_crc32` and, unless left out, `ids`, each found through its
+    shard's index."""
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,15 +203,19 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                     at = positions[k:k + 1000]
                     documents = [shard.document(p) for p in at]
                     ends = np.cumsum([0, *map(len, documents)], dtype=np.int32)
-                    yield pa.RecordBatch.from_arrays([
+                    columns = [
                         pa.array([path.as_py()] * len(at)),
                         pa.array([None if p < unkeyed else int(shard.keys[p - unkeyed]) for p in at], pa.int64()),
                         pa.array(shard.starts[at]), pa.array(np.diff(ends).astype(np.int64)),
                         pa.array(map(ids_crc32, documents), pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(documents).astype(np.int32))),
-                    ], ["path", "doc_id", "start", "n_tokens", "ids_crc32", "ids"])
-
-    return files.mapInArrow(read, "path string, doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+                    ]
+                    if with_ids:
+                        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(documents).astype(np.int32))))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "path string, doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
+    names = [column.split()[0] for column in schema.split(", ")]
+    return files.mapInArrow(read, schema)
 
 
 def number_documents(stored: DataFrame) -> DataFrame:

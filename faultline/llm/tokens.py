@@ -8,13 +8,17 @@ while a task runs, which spares the tokenizer most of its work.
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
+from operator import add
 from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PUNCTUATION = ".,;:!?#$%&*"
+WESTERN = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
 END = 1
 """Id that ends every document."""
 
@@ -39,6 +43,9 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # How the vocabulary spells letters of western languages.
+        prepare, spell = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): spell(prepare(c))[0][0] for c in map(chr, range(ord("À"), ord("ÿ") + 1)) if c.isalpha()}
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
@@ -58,18 +65,19 @@ class WordEncoder:
         """Encode new words by way of their cores, which many of them share."""
         self.known[""] = b""
         cores = [*map(_core, words)]
-        new = {*cores, ",", "."} - self.known.keys()
-        # Plain Latin letters need no normalising, so the tokenizer's model can take them.
-        plain = [w for w in new if w.isascii() and w.isalpha()]
-        tokenize = self.tokenizer.model.tokenize
-        self.known.update((w, pack(f"<{len(found)}I", *[t.id for t in found])) for w in plain if (found := tokenize(w)))
-        letters = [w for w in new if w.isalpha() and not w.isascii()]
+        ends = [word[len(core):] for word, core in zip(words, cores)]
+        new = {*cores, *ends} - self.known.keys()
+        # Western letters are normalised one by one, so the tokenizer's model can take them.
+        tokenize, western, spelling = self.tokenizer.model.tokenize, WESTERN.fullmatch, self.spelling
+        self.known.update((w, pack(f"<{len(found)}I", *[t.id for t in found])) for w in new if western(w)
+                          and (found := tokenize(w if w.isascii() else w.translate(spelling))))
+        new -= self.known.keys()
+        letters = [w for w in new if w.isalpha()]
         for k in range(0, len(letters), 1000):
             self._learn_letters(letters[k:k + 1000])
         self._learn_each([w for w in new if w not in self.known])
-        for word, core in zip(words, cores):
-            if word != core:
-                self.known[word] = self.known[core] + (self.known[word[-1]] if len(core) < len(word) else b"")
+        get = self.known.__getitem__
+        self.known.update(zip(words, map(add, map(get, cores), map(get, ends))))
 
     def _learn_letters(self, words: list[str]) -> None:
         """Encode words of letters in one go and cut the ids where a word ends."""
@@ -85,11 +93,13 @@ class WordEncoder:
 
 
 def _core(word: str) -> str:
-    """`word` without a final comma or full stop after one of the letters a to z, which
-    is always a token of its own, and in lower case if it is plain Latin letters.
-
-    Other letters may become a letter and a mark when the tokenizer normalises them, and
-    it joins the mark to the punctuation."""
-    if word[-1:] in (",", ".") and word[-2:-1].isascii() and word[-2:-1].isalpha():
-        word = word[:-1]
+    """`word` without the punctuation behind its last letter, which the tokenizer always
+    encodes apart from it, and in lower case if it is plain Latin letters.
+
+    Only signs that no special token ends with are taken off, and only behind letters that
+    stay one letter when the tokenizer normalises them. Others may become a letter and a
+    mark, and it joins the mark to the punctuation."""
+    core = word.rstrip(PUNCTUATION)
+    if core != word and core[-1:].isalpha() and core[-1] <= "ÿ":
+        word = core
     return word.lower() if word.isascii() and word.isalpha() else word

@@ -88,6 +88,14 @@ def test_letters_before_punctuation_match_the_library(library):
     assert [w for w, ids, e in zip(words, found, expected) if ids.tolist() != [*e.ids, tokens.END]] == []
 
 
+def test_words_learned_by_their_cores_match_the_library(library):
+    rng = random.Random(4)
+    words = ["x<|endoftext|>", "don't!!", "A", "\u00c9T\u00c9.!!", *("".join(rng.choices("aEs\u00e9\u00c0\u00df\u00ff\u0130\u01320'_.,!?#$%&*|>\u0301", k=rng.randint(1, 8))) for _ in range(20000))]
+    found = tokens.WordEncoder(tokens.tokenizer_file()).encode(words)
+    expected = library.encode_batch(words, add_special_tokens=False)
+    assert [w for w, ids, e in zip(words, found, expected) if ids.tolist() != [*e.ids, tokens.END]] == []
+
+
 def test_neighbours_that_no_piece_joins_are_searched_apart():
     codec = pieces.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], pieces.PIECE_MODEL))
     searched, search = [], codec.search
