@@ -1,11 +1,12 @@
 """Exact top-k search by inner product with pivot-table elimination.
 
-The distances from every vector to a set of pivots are computed once. By the
-triangle inequality the greatest difference between a query's and a candidate's
-distance to any pivot is a lower bound of their own distance, and so, with their
-lengths, an upper bound of their inner product. Candidates are evaluated in order
-of that bound, and the search stops as soon as the next bound cannot reach the
-k-th best score: nothing after it can either.
+The distances from every vector to a set of pivots are computed once and stored with
+it, and vectors near the same pivot lie together in groups. By the triangle inequality
+the gap between a query's distance to any pivot and those of a group is a lower bound
+of its distance to each of the group's vectors, and so, with their lengths, an upper
+bound of their inner products. Groups are evaluated in order of that bound, for all
+queries of a block at once, and a query leaves out every group whose bound cannot reach
+its k-th best score so far.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from faultline.sources.warehouse import materialize
 
 PIVOTS = 16
-BLOCK = 4096
-STEP = 512
-"""Candidates evaluated between two looks at the bound."""
+BLOCK = 2048
+GROUP = 128
+"""Vectors that share a bound."""
 
 
 def scaled_blocks(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", scale: int = 64) -> DataFrame:
@@ -64,20 +65,59 @@ def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.sqrt(((x - p) ** 2).sum(axis=1)) for p in pivots], axis=1)
 
 
-def search_block(query: np.ndarray, own: int, keys: np.ndarray, x: np.ndarray, bounds: np.ndarray, k: int) -> list[tuple[float, int]]:
-    """The k best (score, key) of a block for one query, ties to the smaller key.
-    `bounds` are upper bounds of the scores; the row with key `own` takes no part."""
-    order = np.argsort(-bounds, kind="stable")
-    scores, ids = np.zeros(0), np.zeros(0, np.int64)
-    for at in range(0, len(order), STEP):
-        if len(scores) == k and bounds[order[at]] < scores[-1]:
-            break
-        rows = order[at:at + STEP]
-        rows = rows[keys[rows] != own]
-        scores, ids = np.concatenate([scores, x[rows] @ query]), np.concatenate([ids, keys[rows]])
-        best = np.lexsort((ids, -scores))[:k]
-        scores, ids = scores[best], ids[best]
-    return list(zip(scores.tolist(), ids.tolist()))
+def pivot_table(blocks: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Blocks with the packed `distances` of their vectors to the pivots of their
+    length, ordered by the nearest pivot and the distance to it."""
+    shared = blocks.sparkSession.sparkContext.broadcast(pivots)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, *packed in zip(*(batch.column(c) for c in ("dimensions", "keys", "components"))):
+                keys, x = _arrays(*packed)
+                distances = _pivot_distances(x, shared.value.get(width.as_py(), np.zeros((1, 0))))
+                order = np.lexsort((distances.min(axis=1), distances.argmin(axis=1)))
+                yield pa.RecordBatch.from_arrays([pa.array([width.as_py()]), *(
+                    pa.array([m[order].tobytes()], pa.binary()) for m in (keys, x, distances))],
+                    ["dimensions", "keys", "components", "distances"])
+
+    return blocks.mapInArrow(measure, "dimensions long, keys binary, components binary, distances binary")
+
+
+def group_bounds(queries: np.ndarray, of_queries: np.ndarray, x: np.ndarray, of_rows: np.ndarray) -> np.ndarray:
+    """Upper bounds of the inner products of each query with the vectors of each group in `x`."""
+    starts = np.arange(0, len(x), GROUP)
+    low, high = np.minimum.reduceat(of_rows, starts), np.maximum.reduceat(of_rows, starts)
+    gap = np.zeros((len(queries), len(starts)))
+    for distance, near, far in zip(of_queries.T, low.T, high.T):
+        gap = np.maximum(gap, np.maximum(near - distance[:, None], distance[:, None] - far))
+    total = (queries ** 2).sum(axis=1)[:, None] + np.maximum.reduceat((x ** 2).sum(axis=1), starts)
+    return (total - gap ** 2) / 2 + 1e-9 * total + 1e-6  # room for rounding
+
+
+def search_block(queries: np.ndarray, own: np.ndarray, keys: np.ndarray, x: np.ndarray, bounds: np.ndarray,
+                 best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, key and score of all pairs in a block that can be among a query's best.
+
+    `best` holds each query's best scores so far and is brought up to date. A row with a
+    query's `own` key takes no part in its search.
+    """
+    k, found = best.shape[1], []
+    for group in np.argsort(-bounds.max(axis=0), kind="stable"):
+        rows = slice(group * GROUP, (group + 1) * GROUP)
+        least = best.min(axis=1)
+        open_ = np.flatnonzero(bounds[:, group] >= least)
+        scores = queries[open_] @ x[rows].T
+        scores[own[open_, None] == keys[rows]] = -np.inf
+        hits = (scores >= least[open_, None]) & (scores > -np.inf)
+        some = hits.any(axis=1)
+        if some.any():
+            better = np.concatenate([best[open_[some]], scores[some]], axis=1)
+            best[open_[some]] = np.partition(better, -k, axis=1)[:, -k:]
+            query, row = np.nonzero(hits)
+            found.append((open_[query], keys[rows][row], scores[query, row]))
+    query, key, score = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    last = score >= best.min(axis=1)[query]
+    return own[query[last]], key[last], score[last]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
@@ -89,38 +129,33 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id"
     with others of the same length; scores are exact up to 2 ** 53. Keys should be
     distinct: a repeated key names several vectors that never meet each other.
     """
-    blocks = materialize(scaled_blocks(vectors, key, vector, scale))
-    queries = materialize(scaled_blocks(vectors.where(is_query), key, vector, scale))
+    blocks = scaled_blocks(vectors, key, vector, scale)
     sample = blocks.select(F.expr(f"substring(components, 1, {PIVOTS} * 8 * dimensions)").alias("first"), "dimensions")
     pivots = {r.dimensions: np.frombuffer(r.first).reshape(-1, r.dimensions)
               for r in sample.groupBy("dimensions").agg(F.min("first").alias("first")).collect() if r.dimensions}
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    # Every query goes to every part of the vectors. The number of tasks is fixed, as Spark
-    # would join small partitions that take long to search.
-    count = max(1, blocks.rdd.getNumPartitions())
-    parts, tasks = F.sequence(F.lit(0), F.lit(count - 1)), (2 * count, "dimensions", "part")
-    sent = queries.select("dimensions", F.explode(parts).alias("part"), F.col("keys").alias("query_keys"),
-                          F.col("components").alias("query_components"))
-    pairs = sent.repartition(*tasks).join(
-        blocks.withColumn("part", F.spark_partition_id()).repartition(*tasks), ["dimensions", "part"])
+    table = materialize(pivot_table(blocks, pivots))
+    queries = materialize(pivot_table(scaled_blocks(vectors.where(is_query), key, vector, scale), pivots)
+                          .withColumn("block", F.monotonically_increasing_id()))
+    # Every block of queries meets every block of vectors. Both are dealt out evenly, and a
+    # task takes all pairs of one part of each.
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    pairs = table.repartitionByRange(tasks, "keys").crossJoin(
+        queries.select("block", *(F.col(c).alias(f"query_{c}") for c in table.columns)).hint("shuffle_replicate_nl"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {}
         for batch in batches:
-            for width, *packed in zip(*(batch.column(c) for c in ("dimensions", "query_keys", "query_components", "keys", "components"))):
-                (query_keys, queries), (keys, x) = _arrays(*packed[:2]), _arrays(*packed[2:])
-                points = shared.value.get(width.as_py(), np.zeros((1, 0)))
-                of_queries, of_rows = _pivot_distances(queries, points), _pivot_distances(x, points)
-                lengths = (x ** 2).sum(axis=1)
-                found = []
-                for q, own, distances in zip(queries, query_keys, of_queries):
-                    nearest = np.abs(of_rows - distances).max(axis=1)
-                    total = lengths + q @ q
-                    bounds = (total - nearest ** 2) / 2 + 1e-9 * total + 1e-6  # room for rounding
-                    found += [(own, key, score) for score, key in search_block(q, own, keys, x, bounds, k)]
-                if found:
-                    query, partner, score = zip(*found)
-                    yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(partner, pa.int64()),
-                                                      pa.array(np.array(score).astype(np.int64))], ["query_id", "partner", "score"])
+            for block, width, query_width, *packed in zip(*(batch.column(c) for c in (
+                    "block", "dimensions", "query_dimensions", "query_keys", "query_components", "query_distances",
+                    "keys", "components", "distances"))):
+                if width != query_width:
+                    continue
+                (own, queries), (keys, x) = _arrays(*packed[:2]), _arrays(*packed[3:5])
+                of_queries, of_rows = (_arrays(*packed[i:i + 3:2])[1] for i in (0, 3))
+                so_far = best.setdefault(block.as_py(), np.full((len(own), k), -np.inf))
+                query, partner, score = search_block(queries, own, keys, x, group_bounds(queries, of_queries, x, of_rows), so_far)
+                yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(partner, pa.int64()),
+                                                  pa.array(score.astype(np.int64))], ["query_id", "partner", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "partner")
     ranked = pairs.mapInArrow(search, "query_id long, partner long, score long").withColumn("rank", F.row_number().over(best))

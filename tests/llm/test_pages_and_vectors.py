@@ -67,3 +67,17 @@ def test_search_matches_a_full_comparison(spark, k):
         scores = sorted((-int(v @ whole[query]), i) for i, v in whole.items() if i != query)[:k]
         assert sorted(found) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores)]
     assert top_k.top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_search_leaves_out_groups_that_cannot_reach_the_best():
+    rng = np.random.default_rng(5)
+    near, far = rng.normal(50, 1, (top_k.GROUP, 8)), rng.normal(-50, 1, (top_k.GROUP, 8))
+    x, queries = np.floor(np.concatenate([near, far])), np.floor(near[:3])
+    keys, pivots = np.arange(len(x)), x[:1]
+    distances = [np.sqrt(((m - pivots) ** 2).sum(axis=1))[:, None] for m in (queries, x)]
+    bounds = top_k.group_bounds(queries, distances[0], x, distances[1])
+    products = queries @ x.T
+    assert (bounds >= products.reshape(3, 2, -1).max(axis=2)).all()
+    x[top_k.GROUP:] = 1e6  # would win if it were looked at
+    found = top_k.search_block(queries, np.arange(3), keys, x, bounds, np.full((3, 5), -np.inf))
+    assert len(found[0]) >= 15 and found[1].max() < top_k.GROUP
