@@ -4,9 +4,10 @@ A row is loaded once every key that it names is loaded: customers, exchanges and
 engineers from the dimensions, orders and tickets from this load itself. Until then it
 is held, and the first delivery that completes its references releases it.
 
-Each delivery is one version of one warehouse table: the rows that it loads and all rows
-on hold after it, of all fact tables. So a stop leaves the facts as before the delivery
-or as after it, and never a visit without its order.
+Each delivery is one version of two warehouse tables, with the rows that it loads and all
+rows on hold after it: first orders and tickets, then visits. It counts once the second is
+written. So a stop leaves the facts as before the delivery or as after it, and never a
+visit without its order.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ from pyspark.sql import types as T
 from faultline.schemas import FACTS, KEYS, WAREHOUSE_TABLES, check_schema
 from faultline.sources.warehouse import Warehouse
 
-TABLE = "fact_deliveries"
+NAMED, TABLE = "fact_deliveries_named", "fact_deliveries"
+PARTS = {NAMED: ("fact_orders", "fact_fault_tickets"), TABLE: ("fact_engineer_visits",)}
+"""Stored tables of a delivery and the fact tables in them, in the order of writing. Visits
+come last, as they name orders and tickets."""
+MANY = ("dim_customers", "fact_orders", "fact_fault_tickets")
+"""Tables with too many keys to send them all to every task."""
 PARENTS = {"customer_id": "dim_customers", "exchange_id": "dim_exchanges", "engineer_id": "dim_engineers",
            "order_id": "fact_orders", "ticket_id": "fact_fault_tickets"}
 
@@ -53,10 +59,13 @@ class DeliveryLoad:
                 self.versions[first.delivery] = version
             version = store.latest_before(TABLE, version)
 
-    def _read(self, versions: list[int]) -> DataFrame:
+    def _read(self, versions: list[int], *parts: str) -> DataFrame:
         if not versions:
             return self.store.spark.createDataFrame([], SCHEMA)
-        return self.store.spark.read.schema(SCHEMA).parquet(*[self.store.version_path(TABLE, v) for v in versions])
+        # Deliveries of the former layout have all their rows in one table.
+        paths = dict.fromkeys(self.store.version_path(part if self.store.is_committed(part, v) else TABLE, v)
+                              for part in parts or PARTS for v in versions)
+        return self.store.spark.read.schema(SCHEMA).parquet(*paths)
 
     def _newest(self) -> DataFrame:
         return self._read(sorted(self.versions.values())[-1:])
@@ -77,29 +86,35 @@ class DeliveryLoad:
         """
         if delivery in self.versions:
             return False
-        before, waiting = self._read([*self.versions.values()]), self._newest()
-        keys = {name: df.select(F.col(KEYS[name]).alias("_key")) for name, df in self.dimensions.items()}
-        parts = []
-        for name in FACTS:  # visits come last, as they name orders and tickets
+        for name in FACTS:
             check_schema(facts[name].schema, WAREHOUSE_TABLES[name], f"delivery of {name}")
-            new = facts[name].select(*WAREHOUSE_TABLES[name].fieldNames()).distinct().withColumn("arrived", F.lit(delivery))
-            rows = new.unionByName(_rows_of(waiting, name, ~F.col("ready"), "arrived"))
-            ready = F.lit(True)
-            for column in references(name):
-                known = keys[PARENTS[column]].where("_key IS NOT NULL").distinct().withColumn(f"_{column}", F.lit(True))
-                rows = rows.join(known, rows[column] == known["_key"], "left").drop("_key")
-                ready &= F.col(column).isNull() | F.col(f"_{column}").isNotNull()
-            rows = rows.select(F.lit(delivery).alias("delivery"), F.lit(name).alias("table_name"), "arrived", ready.alias("ready"),
-                               *WAREHOUSE_TABLES[name].fieldNames())
-            parts.append(rows)
-            if name in PARENTS.values():
-                loaded = before.where((F.col("table_name") == name) & F.col("ready"))
-                keys[name] = loaded.select(F.col(KEYS[name]).alias("_key")).union(rows.where("ready").select(KEYS[name]))
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        self.store.write(TABLE, rows.select(*SCHEMA.fieldNames()))
-        self.versions[delivery] = self.store.current_version(TABLE)
+        version, waiting = self.store.next_version(*PARTS), self._newest()
+        keys = {name: df.select(F.col(KEYS[name]).alias("_key")) for name, df in self.dimensions.items()}
+        for part, names in PARTS.items():
+            if part == TABLE:
+                loaded = self._read([*self.versions.values(), version], NAMED).where("ready")
+                keys |= {name: loaded.where(F.col("table_name") == name).select(F.col(KEYS[name]).alias("_key")) for name in PARTS[NAMED]}
+            rows = [self._checked(delivery, name, facts[name], waiting, keys) for name in names]
+            self.store.write(part, reduce(DataFrame.union, rows), version)
+        self.versions[delivery] = version
         return True
 
+    def _checked(self, delivery: str, name: str, new: DataFrame, waiting: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+        """New and waiting rows of fact table `name`, and whether all keys that they name are in `keys`."""
+        columns = WAREHOUSE_TABLES[name].fieldNames()
+        rows = new.select(*columns).distinct().withColumn("arrived", F.lit(delivery)).unionByName(
+            _rows_of(waiting, name, ~F.col("ready"), "arrived"))
+        ready = F.lit(True)
+        for column in references(name):
+            known = keys[PARENTS[column]].where("_key IS NOT NULL")
+            if PARENTS[column] in MANY:
+                known = known.hint("shuffle_hash")
+            # A row without this reference needs no match. It looks for its own key, so that such rows don't all meet in one task.
+            rows = rows.withColumn(f"_{column}", F.coalesce(column, KEYS[name]).isin(known))
+            ready &= F.col(column).isNull() | F.col(f"_{column}")
+        values = {"delivery": F.lit(delivery), "table_name": F.lit(name), "arrived": F.col("arrived"), "ready": ready, **{c: F.col(c) for c in columns}}
+        return rows.select(*[values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in SCHEMA])
+
     def report(self) -> DataFrame:
         """Rows delivered, loaded at once, released and still on hold, per delivery and fact table."""
         arrived, ready = F.col("arrived") == F.col("delivery"), F.col("ready")

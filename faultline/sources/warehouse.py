@@ -127,6 +127,10 @@ class Warehouse:
         """Newest committed version of `name` below `version`."""
         return next((v for v in self._versions(name) if v < version and self.is_committed(name, v)), None)
 
+    def next_version(self, *names: str) -> int:
+        """The first version that none of the tables `names` has, nor any above it, committed or not."""
+        return max((v for name in names for v in self._versions(name)), default=0) + 1
+
     def read_version(self, name: str, version: int, session: SparkSession | None = None) -> DataFrame:
         """Content of one committed version of `name`, read in `session` (default: the warehouse's)."""
         return (session or self.spark).read.parquet(self.version_path(name, version))
@@ -143,8 +147,7 @@ class Warehouse:
             check_schema(df.schema, declared, f"load of {name}")
             df = df.select(*declared.fieldNames())
         if version is None:
-            existing = self._versions(name)
-            version = (existing[0] if existing else 0) + 1
+            version = self.next_version(name)
         observation = Observation(f"rows_{name}_{version}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(self.version_path(name, version))
